@@ -43,6 +43,19 @@ def may_match_in_sentences(text: Column, rules: list[Rule]) -> Column:
     return any_rule_matches(text, rules)
 
 
+def rule_occurs(text: Column, rule: Rule) -> Column:
+    """True when the rule's pattern occurs in ``text``.
+
+    A plain ``contains`` test of a substring every match needs runs first; the
+    regular expression runs only on texts that pass it.
+    """
+    lits = rule.literals
+    found = text.rlike(rule.pattern)
+    if lits is None:
+        return found
+    return reduce(lambda a, b: a | b, [text.contains(x) for x in lits]) & found
+
+
 def any_rule_matches(text: Column, rules: list[Rule]) -> Column:
     """True when some rule's pattern occurs in ``text``; false for null text or no rules.
 
@@ -50,7 +63,7 @@ def any_rule_matches(text: Column, rules: list[Rule]) -> Column:
     """
     if not rules:
         return F.lit(False)
-    hit = reduce(lambda a, b: a | b, [text.rlike(r.pattern) for r in rules])
+    hit = reduce(lambda a, b: a | b, [rule_occurs(text, r) for r in rules])
     return F.coalesce(hit, F.lit(False))
 
 
@@ -58,7 +71,7 @@ def matched_rule_ids(text: Column, rules: list[Rule]) -> Column:
     """Array of the ids of the rules whose pattern occurs in ``text`` (empty for null text)."""
     if not rules:
         return F.array().cast("array<int>")
-    ids = F.array(*[F.when(text.rlike(r.pattern), F.lit(r.rule_id)) for r in rules])
+    ids = F.array(*[F.when(rule_occurs(text, r), F.lit(r.rule_id)) for r in rules])
     return F.filter(ids, lambda x: x.isNotNull())
 
 
@@ -78,7 +91,7 @@ def rule_hits(text: Column, rules: list[Rule]) -> Column:
             F.regexp_extract_all(text, F.lit(r.pattern), F.lit(0)).alias("hits"),
             F.transform(F.split(text, r.pattern, -1), lambda g: F.length(g)).alias("gaps"),
         )
-        items.append(F.when(text.rlike(r.pattern), found))
+        items.append(F.when(rule_occurs(text, r), found))
     return F.filter(F.array(*items), lambda x: x.isNotNull())
 
 

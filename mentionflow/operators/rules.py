@@ -26,6 +26,115 @@ class Rule:
     pattern: str
     category: str
 
+    @property
+    def literals(self) -> tuple[str, ...] | None:
+        """Plain substrings one of which every match contains, if they can be read off the pattern."""
+        return required_literals(self.pattern)
+
+
+_QUANTIFIERS = "?*+{"
+_ZERO_WIDTH_OR_CLASS = set("bBAzZGdDwWsSpPhHvVRXNkQE0123456789")
+
+
+_PLAIN = regex.compile(r"[^\\.^$|?*+()\[\]{}]+")
+
+
+def required_literals(pattern: str) -> tuple[str, ...] | None:
+    """Plain substrings of which every match of ``pattern`` must contain at least one.
+
+    Candidates are top-level runs of plain characters (one required string) and
+    top-level, non-optional groups whose alternatives are all plain (any one of
+    them).  Groups, classes, escapes such as ``\\d``, zero-width assertions and
+    quantified characters end a run.  The candidate with the longest shortest
+    string wins.  Returns None for a top-level alternation, inline flags, or when
+    nothing is found.  Used as a cheap ``contains`` test before the expression runs.
+    """
+    runs: list[tuple[str, ...]] = []
+    run = ""
+    i, n = 0, len(pattern)
+
+    def close():
+        nonlocal run
+        if run:
+            runs.append((run,))
+        run = ""
+
+    while i < n:
+        c = pattern[i]
+        if c == "\\" and i + 1 < n:
+            nxt = pattern[i + 1]
+            i += 2
+            if nxt.isalnum() or nxt in _ZERO_WIDTH_OR_CLASS:
+                close()
+                continue
+            atom = nxt
+        elif c == "(":
+            if pattern.startswith("(?", i) and i + 2 < n and pattern[i + 2] not in ":=!<>":
+                return None  # inline flags may change how text is compared
+            depth, j, in_class = 0, i, False
+            while j < n:
+                ch = pattern[j]
+                if ch == "\\":
+                    j += 2
+                    continue
+                if in_class:
+                    in_class = ch != "]"
+                elif ch == "[":
+                    in_class = True
+                elif ch == "(":
+                    depth += 1
+                elif ch == ")":
+                    depth -= 1
+                    if depth == 0:
+                        break
+                j += 1
+            body = pattern[i + 1:j]
+            body = body[2:] if body.startswith("?:") else body
+            i = j + 1
+            close()
+            optional = i < n and (pattern[i] in "?*" or pattern.startswith("{0", i))
+            alts = body.split("|")
+            if not optional and j < n and all(a and _PLAIN.fullmatch(a) for a in alts):
+                runs.append(tuple(alts))
+            continue
+        elif c == "[":
+            j = i + 1
+            if j < n and pattern[j] == "^":
+                j += 1
+            if j < n and pattern[j] == "]":
+                j += 1
+            while j < n and pattern[j] != "]":
+                j += 2 if pattern[j] == "\\" else 1
+            i = j + 1
+            close()
+            continue
+        elif c == "|":
+            return None
+        elif c in ".^$":
+            i += 1
+            close()
+            continue
+        elif c in _QUANTIFIERS:
+            # a quantifier makes the previous atom optional or repeated: drop it from the run
+            run = run[:-1]
+            close()
+            if c == "{":
+                j = pattern.find("}", i)
+                i = n if j < 0 else j + 1
+            else:
+                i += 1
+            while i < n and pattern[i] in "?+":
+                i += 1
+            continue
+        else:
+            atom = c
+            i += 1
+        run += atom
+    close()
+    if not runs:
+        return None
+    return max(runs, key=lambda alts: min(len(a) for a in alts))
+
 
 def parse_rule_line(line_no: int, line: str | None) -> tuple[Rule | None, str | None]:
     """Parse one raw line; return (rule, None) or (None, reason).
