@@ -279,3 +279,133 @@ def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ensemble_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.ensemble_scores(Tables(spark, tables_dir).model_runs, weight=0.5)
+
+
+# --- features and classifiers --------------------------------------------------------------------
+
+def _gold(t: Tables) -> DataFrame:
+    return evaluation.gold_labels(t.examples)
+
+
+def tfidf_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from mentionflow.operators.features import tfidf_features as tfidf
+
+    return tfidf(_gold(Tables(spark, tables_dir)))
+
+
+def word2vec_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from mentionflow.operators.features import word2vec_features as w2v
+
+    return w2v(_gold(Tables(spark, tables_dir)))
+
+
+def encoder_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from mentionflow.operators.features import encoder_features as enc
+
+    return enc(_gold(Tables(spark, tables_dir)))
+
+
+def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from mentionflow.operators.features import assemble_features as assemble
+
+    return assemble(_gold(Tables(spark, tables_dir)), "embedding_term_template")
+
+
+def svm_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from mentionflow.operators.training import svm_classifier as svm
+
+    return svm(_gold(Tables(spark, tables_dir)), "embedding_term_template")
+
+
+def tfidf_svm_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from mentionflow.operators.training import tfidf_svm_classifier as svm
+
+    return svm(_gold(Tables(spark, tables_dir)))
+
+
+def mlp_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from mentionflow.operators.training import mlp_classifier as mlp
+
+    return mlp(_gold(Tables(spark, tables_dir)), "embedding_term_template")
+
+
+# --- jobs: batch runs, sinks, the funnel and classifier scoring ------------------------------------
+
+def filter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from mentionflow.plans.filter_job import run_filter_job
+    from mentionflow.session import new_work_path
+    from mentionflow.sources.ledger import seed_ledger
+
+    t = Tables(spark, tables_dir)
+    ledger, out = new_work_path(spark, "screen-ledger"), new_work_path(spark, "matched-ids")
+    seed_ledger(t.run_log, ledger)
+    return run_filter_job(spark, t.cohort, t.notes, t.rule_lines, ledger, out)
+
+
+def write_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from mentionflow.plans.predict_job import run_predict_job, stored_scores
+    from mentionflow.session import new_work_path
+
+    t = Tables(spark, tables_dir)
+    scores = scoring.all_class_scores(scoring.apply_activation(t.logits, t.model_labels))
+    ledger, out = new_work_path(spark, "classify-ledger"), new_work_path(spark, "predictions")
+    return run_predict_job(spark, t.cohort, t.notes, t.rule_lines, stored_scores(scores, "ends_usage_v3"), ledger, out)
+
+
+def _trained_scorer(t: Tables):
+    from mentionflow.operators.inference import SparkModelScorer
+    from mentionflow.operators.training import train_context_classifier
+
+    return SparkModelScorer(train_context_classifier(evaluation.gold_labels(t.examples)))
+
+
+def predict_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Filtered cohort notes numbered from 1, then instances scored by a classifier trained on the examples."""
+    from mentionflow.plans.predict_job import model_scores, run_predict_job
+    from mentionflow.session import new_work_path
+
+    t = Tables(spark, tables_dir)
+    rules = _rules(t)
+    work = batches.assign_row_ids(t.cohort, notes_ops.spread_by_doc(t.notes), rules)
+    ledger, out = new_work_path(spark, "classify-ledger"), new_work_path(spark, "predictions")
+    return run_predict_job(spark, work, t.notes, t.rule_lines, model_scores(_trained_scorer(t)), ledger, out)
+
+
+def funnel_instances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from mentionflow.plans.funnel import write_funnel_instances
+    from mentionflow.session import new_work_path
+    from mentionflow.sources.tables import table_path
+
+    return write_funnel_instances(
+        spark, table_path(tables_dir, "notes"), table_path(tables_dir, "key_terms"),
+        table_path(tables_dir, "rule_lines"), new_work_path(spark, "funnel-instances"))
+
+
+def end_to_end_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from mentionflow.plans.funnel import end_to_end_predictions as e2e
+    from mentionflow.plans.predict_job import model_scores
+
+    t = Tables(spark, tables_dir)
+    scored = e2e(t.notes, t.key_terms, t.rule_lines, model_scores(_trained_scorer(t)))
+    keep = ["instance_id", "doc_id", "span_start", "span_end", "term", "prediction"]
+    return scored.select(*keep, *[c for c in scored.columns if c.startswith("prob_")])
+
+
+def score_contexts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    inst = instances.extract_instances(_current(t), _rules(t))
+    return _trained_scorer(t).logits(inst.select("instance_id", "context")).select("instance_id", "logits")
+
+
+def tokenize_contexts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token ids of each instance context under a word tokenizer learned from the annotated contexts."""
+    from mentionflow.operators.features import tokens
+    from mentionflow.operators.inference import tokenize_contexts as tok, word_tokenizer_json
+
+    t = Tables(spark, tables_dir)
+    words = _gold(t).select(F.explode(tokens(F.col("context"))).alias("w")).groupBy("w").count()
+    vocab = [r.w for r in words.orderBy(F.desc("count"), "w").limit(30_000).collect()]
+    max_len = t.model_labels.where(F.col("model_name") == "ends_usage_v3").agg(F.max("max_length")).first()[0] or 512
+    inst = instances.extract_instances(_current(t), _rules(t)).select("instance_id", "context")
+    out = tok(inst, word_tokenizer_json(vocab), int(max_len))
+    return out.select("instance_id", "input_ids", F.size("input_ids").cast("int").alias("n_tokens"))
