@@ -409,3 +409,47 @@ def tokenize_contexts(spark: SparkSession, tables_dir: str) -> DataFrame:
     inst = instances.extract_instances(_current(t), _rules(t)).select("instance_id", "context")
     out = tok(inst, word_tokenizer_json(vocab), int(max_len))
     return out.select("instance_id", "input_ids", F.size("input_ids").cast("int").alias("n_tokens"))
+
+
+# --- streaming and incremental runs ---------------------------------------------------------------
+
+def stream_rule_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from mentionflow.session import new_work_path
+    from mentionflow.streaming import jobs
+
+    out, ckpt = new_work_path(spark, "matched-versions"), new_work_path(spark, "matched-versions-ckpt")
+    stream = jobs.read_note_stream(spark, tables_dir, file_glob="notes.parquet")
+    jobs.run_to_end(jobs.start_rule_filter(stream, _rules(Tables(spark, tables_dir)), out, ckpt))
+    return jobs.matching_ids(spark, out)
+
+
+def stream_mentions_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from mentionflow.session import new_work_path
+    from mentionflow.streaming import jobs
+
+    out, ckpt = new_work_path(spark, "day-notes"), new_work_path(spark, "day-notes-ckpt")
+    stream = jobs.read_note_stream(spark, tables_dir, file_glob="notes.parquet")
+    jobs.run_to_end(jobs.start_mentions_by_day(stream, _rules(Tables(spark, tables_dir)), out, ckpt))
+    return jobs.daily_counts(spark, out)
+
+
+def stream_extract_instances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from mentionflow.session import new_work_path
+    from mentionflow.streaming import jobs
+
+    versions, inst = new_work_path(spark, "note-versions"), new_work_path(spark, "instances")
+    ckpt = new_work_path(spark, "instances-ckpt")
+    stream = jobs.read_note_stream(spark, tables_dir, file_glob="notes.parquet")
+    jobs.run_to_end(jobs.start_extract_instances(stream, _rules(Tables(spark, tables_dir)), versions, inst, ckpt))
+    return jobs.current_instances(spark, inst)
+
+
+def incremental_instance_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    import datetime as dt
+
+    from mentionflow.plans.incremental import incremental_instances
+    from mentionflow.session import new_work_path
+
+    t = Tables(spark, tables_dir)
+    versions, inst = new_work_path(spark, "note-versions"), new_work_path(spark, "instances")
+    return incremental_instances(spark, t.notes, _rules(t), dt.datetime(2020, 1, 1), versions, inst)
