@@ -59,7 +59,8 @@ def doc_match_flags(notes: DataFrame, rules: list[Rule]) -> DataFrame:
 
     Each version is tested where it is read; only (doc_id, flag) is shuffled.
     """
-    flags = notes.select("doc_id", any_rule_matches(lower_text(F.col("text")), rules).alias("m"))
+    lowered = notes.select("doc_id", lower_text(F.col("text")).alias("text"))
+    flags = lowered.select("doc_id", any_rule_matches(F.col("text"), rules).alias("m"))
     return flags.groupBy("doc_id").agg(F.max("m").alias("matched"))
 
 

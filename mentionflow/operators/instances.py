@@ -27,11 +27,12 @@ def candidate_sentences(current: DataFrame, rules: list[Rule], piece_pattern: st
                         carry: list[str] | None = None) -> DataFrame:
     """Sentences of the notes that can hold a mention (cheap note-level test first)."""
     notes = current.where(may_match_in_sentences(F.col("text"), rules))
-    return split_sentences(notes, piece_pattern, carry=carry)
+    return split_sentences(notes, piece_pattern, carry=carry, keep_pos=True)
 
 
 def _window(before: int, after: int):
-    return Window.partitionBy("doc_id").orderBy("sent_idx").rowsBetween(-before, after)
+    # piece position orders sentences like sent_idx and is what the splitter sorted by
+    return Window.partitionBy("doc_id").orderBy("pos").rowsBetween(-before, after)
 
 
 def sentence_mentions(sentences: DataFrame, rules: list[Rule], carry: list[str] | None = None) -> DataFrame:

@@ -56,7 +56,8 @@ def keyword_prefilter(notes: DataFrame, terms: list[str]) -> DataFrame:
 
     Every version is judged where it is read; only (doc_id, term) pairs are shuffled.
     """
-    found = notes.select("doc_id", F.explode(found_terms(lower_text(F.col("text")), terms)).alias("term"))
+    lowered = notes.select("doc_id", lower_text(F.col("text")).alias("text"))
+    found = lowered.select("doc_id", F.explode(found_terms(F.col("text"), terms)).alias("term"))
     return found.groupBy("doc_id").agg(F.array_sort(F.collect_set("term")).alias("terms"))
 
 

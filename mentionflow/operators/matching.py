@@ -151,6 +151,8 @@ def regex_doc_filter(notes: DataFrame, rules: list[Rule]) -> DataFrame:
     """Note ids with a version whose lower-cased text matches a rule, and how many rules hit.
 
     Each version is tested where it is read; only (doc_id, rule_id) pairs are shuffled.
+    The text is lower-cased once, in its own projection, before the rule tests.
     """
-    ids = notes.select("doc_id", F.explode(matched_rule_ids(lower_text(F.col("text")), rules)).alias("rule_id"))
+    lowered = notes.select("doc_id", lower_text(F.col("text")).alias("text"))
+    ids = lowered.select("doc_id", F.explode(matched_rule_ids(F.col("text"), rules)).alias("rule_id"))
     return ids.groupBy("doc_id").agg(F.size(F.collect_set("rule_id")).cast("int").alias("n_rules"))

@@ -56,10 +56,16 @@ def current_notes(notes: DataFrame, with_versions: bool = False) -> DataFrame:
 
 
 def current_lower_notes(notes: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Current notes with their text lower-cased, restricted to ``columns`` plus doc_id and text."""
-    keep = ["doc_id", *(c for c in (columns or []) if c not in ("doc_id", "text"))]
-    cur = current_notes(spread_by_doc(notes))
-    return cur.select(*keep, lower_text(F.col("text")).alias("text"))
+    """Current notes with their text lower-cased, restricted to ``columns`` plus doc_id and text.
+
+    The lower-casing is part of the aggregation's result, so it runs once per note;
+    filters on the text that follow cannot be pushed below it and repeat it per test.
+    """
+    src = spread_by_doc(notes)
+    keep = [c for c in (columns or []) if c not in ("doc_id", "text")]
+    rest = [c for c in src.columns if c not in ("doc_id", "entry_ts", "text")]
+    best = F.max(F.struct(*[F.col(c) for c in ["entry_ts", "text", *rest]]))
+    return src.groupBy("doc_id").agg(*[best[c].alias(c) for c in keep], lower_text(best["text"]).alias("text"))
 
 
 def normalize_notes(notes: DataFrame) -> DataFrame:

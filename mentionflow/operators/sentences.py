@@ -19,13 +19,15 @@ SENTENCE_PIECE = r"(?s).+?(?:[.!?]+[ \t\r\n]+|\n[ \t\r\n]*|\z)"
 
 
 def split_sentences(notes: DataFrame, piece_pattern: str = SENTENCE_PIECE,
-                    carry: list[str] | None = None) -> DataFrame:
+                    carry: list[str] | None = None, keep_pos: bool = False) -> DataFrame:
     """(doc_id, sent_idx, begin, end, sentence) for each non-blank sentence of each note.
 
     ``begin``/``end`` are 0-based, end-inclusive code-point offsets into ``text``;
     the sentence keeps inner CRs.  Null, empty or blank text gives no rows.  The
     offset running sum is a window on ``doc_id`` and needs no exchange when the input
-    is already partitioned on ``doc_id`` (as current notes are).
+    is already partitioned on ``doc_id`` (as current notes are).  ``keep_pos`` keeps the
+    piece position ``pos``, whose order equals sentence order: later windows ordered by
+    it reuse this sort.
     """
     carry = carry or []
     pieces = notes.select(
@@ -46,4 +48,5 @@ def split_sentences(notes: DataFrame, piece_pattern: str = SENTENCE_PIECE,
         "begin",
         (F.col("begin") + F.length("sentence") - 1).cast("int").alias("end"),
         "sentence",
+        *(["pos"] if keep_pos else []),
     )

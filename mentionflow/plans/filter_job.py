@@ -41,9 +41,11 @@ def matched_ids(cohort: DataFrame, notes: DataFrame, rules, los: list[int], size
         .where(F.col("batch_lo").isin(los))
         .distinct()
     )
-    texts = notes.select("doc_id", "text")
-    joined = rows.join(texts, "doc_id").where(any_rule_matches(lower_text(F.col("text")), rules))
-    return joined.select("doc_id", "row_id", "batch_lo").distinct()
+    texts = notes.select("doc_id", lower_text(F.col("text")).alias("text"))
+    flagged = rows.join(texts, "doc_id").select("doc_id", "row_id", "batch_lo", any_rule_matches(F.col("text"), rules).alias("m"))
+    # the flag feeds an aggregation (not a filter that would be pushed below the lower-casing)
+    per_row = flagged.groupBy("doc_id", "row_id", "batch_lo").agg(F.max("m").alias("m"))
+    return per_row.where("m").select("doc_id", "row_id", "batch_lo")
 
 
 def run_filter_job(spark: SparkSession, cohort: DataFrame, notes: DataFrame, rule_lines: DataFrame,
