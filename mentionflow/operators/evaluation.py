@@ -22,8 +22,8 @@ def gold_labels(examples: DataFrame, classes: list[str] = USAGE_CLASSES) -> Data
     the latest annotation (then greatest annotator, then greatest label).  term,
     template_title, embedding and context come from the latest annotation.
     """
-    clean = examples.withColumn("label", lower_text(trim_ws(F.col("label"))))
-    rows = clean.where(F.col("label").isin(*classes)).dropDuplicates()
+    clean = examples.dropDuplicates().withColumn("label", lower_text(trim_ws(F.col("label"))))
+    rows = clean.where(F.col("label").isin(*classes))
     latest = F.struct("annotated_ts", "annotator", "label")
     per_label = rows.groupBy("instance_id", "label").agg(
         F.count(F.lit(1)).alias("n"),
