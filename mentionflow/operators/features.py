@@ -32,15 +32,15 @@ def tfidf_features(docs: DataFrame, id_col: str = "instance_id", text_col: str =
     come from a training split alone.  A document without tokens counts in N.
     """
     basis = docs if df_docs is None else df_docs
-    n_docs = basis.agg(F.count(F.lit(1)).alias("N"))
+    n_docs = basis.count()
     basis_tokens = basis.select(id_col, F.explode(tokens(F.col(text_col))).alias("token")).distinct()
     dfs = basis_tokens.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
     tf = docs.select(id_col, F.explode(tokens(F.col(text_col))).alias("token")).groupBy(id_col, "token").agg(
         F.count(F.lit(1)).cast("int").alias("tf")
     )
-    out = tf.join(dfs, "token", "left").crossJoin(F.broadcast(n_docs))  # one-row table
+    out = tf.join(dfs, "token", "left")
     df_val = F.coalesce(F.col("df"), F.lit(0))
-    idf = F.log((F.col("N") + 1) / (df_val + 1))
+    idf = F.log(F.lit(float(n_docs + 1)) / (df_val + 1))
     return out.select(id_col, "token", "tf", df_val.cast("bigint").alias("df"), idf.alias("idf"),
                       (F.col("tf") * idf).alias("tfidf"))
 

@@ -216,3 +216,28 @@ def boundary_cut_notes(current: DataFrame, rules: list[Rule]) -> DataFrame:
     with_mention = sentence_mentions(candidate_sentences(current, rules), rules).select("doc_id")
     out = whole.join(with_mention, "doc_id", "left_anti")
     return out.select("doc_id", F.col("n_matches").cast("bigint"))
+
+
+def patient_usage_summary(scored: DataFrame, current: DataFrame,
+                          classes: tuple[str, ...] = ("active-user", "usage-unknown", "non-user", "irrelevant",
+                                                      "former-user")) -> DataFrame:
+    """Per patient: the usage status of the latest scored mention and the scored mentions per class.
+
+    ``scored`` holds (instance_id, doc_id, sent_idx, prediction) rows; ``current`` gives each
+    note's patient_id and reference_ts.  The latest mention has the greatest time of care,
+    then doc_id, then sentence number.  Both inputs stay partitioned on doc_id for the
+    join; the per-patient aggregation is partial before its shuffle, so a patient with
+    very many notes is pre-aggregated on every task.
+    """
+    notes = current.select("doc_id", "patient_id", "reference_ts")
+    rows = scored.select("doc_id", "sent_idx", "prediction").join(notes, "doc_id")
+    agg = rows.groupBy("patient_id").agg(
+        F.max(F.struct("reference_ts", "doc_id", "sent_idx", "prediction")).alias("_last"),
+        F.count(F.lit(1)).alias("n_scored"),
+        *[F.count_if(F.col("prediction") == c).alias("n_" + c.replace("-", "_")) for c in classes],
+    )
+    return agg.select(
+        "patient_id", F.col("_last.prediction").alias("latest_status"), F.col("_last.reference_ts").alias("latest_ts"),
+        F.col("_last.doc_id").alias("latest_doc_id"), F.col("n_scored").cast("bigint"),
+        *[F.col("n_" + c.replace("-", "_")).cast("bigint") for c in classes],
+    )

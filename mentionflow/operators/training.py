@@ -32,6 +32,18 @@ def index_label(index, classes: list[str] = USAGE_CLASSES) -> "F.Column":
     return F.element_at(F.array(*[F.lit(c) for c in classes]), index.cast("int") + 1)
 
 
+def materialized(gold: DataFrame) -> DataFrame:
+    """Write the resolved gold labels once (reliable checkpoint in the shared work folder).
+
+    Feature building and every optimiser pass read them again; without this each
+    pass would redo the label-resolution shuffles.
+    """
+    from mentionflow.session import work_dir
+
+    work_dir(gold.sparkSession)
+    return gold.checkpoint()
+
+
 def split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return df.where(~is_held_out(F.col("instance_id"))), df.where(is_held_out(F.col("instance_id")))
 
@@ -70,14 +82,14 @@ def _one_vs_rest(reg_param: float, max_iter: int, n_classes: int) -> OneVsRest:
 def svm_classifier(gold: DataFrame, feature_set: str = "embedding_term_template", reg_param: float = 0.01,
                    max_iter: int = 50, classes: list[str] = USAGE_CLASSES) -> DataFrame:
     """One-against-rest linear SVMs on an assembled feature set; the largest margin wins."""
-    feats = assemble_features(gold, feature_set).withColumn("features", array_to_vector("features"))
+    feats = assemble_features(materialized(gold), feature_set).withColumn("features", array_to_vector("features"))
     return _fit_predict(_one_vs_rest(reg_param, max_iter, len(classes)), feats, classes)
 
 
 def mlp_classifier(gold: DataFrame, feature_set: str = "embedding_term_template", hidden: int = 200,
                    max_iter: int = 200, seed: int = 11, classes: list[str] = USAGE_CLASSES) -> DataFrame:
     """A feed-forward network with one hidden layer of ``hidden`` units; the largest output wins."""
-    feats = assemble_features(gold, feature_set)
+    feats = assemble_features(materialized(gold), feature_set)
     width = len(feats.select("features").first()[0]) if feats.take(1) else 0
     feats = feats.withColumn("features", array_to_vector("features"))
     mlp = MultilayerPerceptronClassifier(featuresCol="features", labelCol="y", predictionCol="pred",
@@ -100,7 +112,7 @@ def tfidf_svm_classifier(gold: DataFrame, reg_param: float = 0.01, max_iter: int
                          classes: list[str] = USAGE_CLASSES) -> DataFrame:
     """One-against-rest linear SVMs on TF-IDF weights of the context tokens."""
     ovr = _one_vs_rest(reg_param, max_iter, len(classes))
-    return _fit_predict(tfidf_pipeline(ovr), with_tokens(gold), classes)
+    return _fit_predict(tfidf_pipeline(ovr), with_tokens(materialized(gold)), classes)
 
 
 def train_context_classifier(gold: DataFrame, reg_param: float = 0.01, max_iter: int = 100,
@@ -112,7 +124,7 @@ def train_context_classifier(gold: DataFrame, reg_param: float = 0.01, max_iter:
     """
     lr = LogisticRegression(featuresCol="features", labelCol="y", predictionCol="pred", family="multinomial",
                             regParam=reg_param, maxIter=max_iter)
-    data = cached_for_training(with_tokens(gold).withColumn("y", label_index(F.col("label"), classes)))
+    data = cached_for_training(with_tokens(materialized(gold)).withColumn("y", label_index(F.col("label"), classes)))
     try:
         return tfidf_pipeline(lr).fit(data)
     finally:

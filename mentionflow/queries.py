@@ -453,3 +453,13 @@ def incremental_instance_merge(spark: SparkSession, tables_dir: str) -> DataFram
     t = Tables(spark, tables_dir)
     versions, inst = new_work_path(spark, "note-versions"), new_work_path(spark, "instances")
     return incremental_instances(spark, t.notes, _rules(t), dt.datetime(2020, 1, 1), versions, inst)
+
+
+def patient_usage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest usage status per patient from the usage model's scores of every current note's instances."""
+    t = Tables(spark, tables_dir)
+    cur = _current(t, ["patient_id", "reference_ts"])
+    inst = instances.extract_instances(cur, _rules(t))
+    scores = scoring.all_class_scores(scoring.apply_activation(t.logits, t.model_labels))
+    usage = scores.where(F.col("model_name") == "ends_usage_v3").select("instance_id", "prediction").distinct()
+    return reports.patient_usage_summary(inst.join(usage, "instance_id"), cur)
