@@ -109,13 +109,18 @@ def assign_row_ids(cohort: DataFrame, notes: DataFrame, rules: list[Rule]) -> Da
     return global_row_number(ids, "doc_id").select("doc_id", "row_id")
 
 
+def row_range_filter(df: DataFrame, lo: int, hi: int, column: str = "row_id") -> DataFrame:
+    """Rows with lo <= column < hi; the predicate reaches a Parquet or JDBC scan."""
+    return df.where((F.col(column) >= lo) & (F.col(column) < hi))
+
+
 def cohort_range_read(cohort: DataFrame, notes: DataFrame, lo: int, hi: int) -> DataFrame:
     """Cohort rows with lo <= row_id < hi joined to their notes' lower-cased texts, de-duplicated.
 
     The range predicate reaches the cohort scan; the join and the distinct share one
     partitioning on doc_id.
     """
-    rows = cohort.where((F.col("row_id") >= lo) & (F.col("row_id") < hi)).select("doc_id", "row_id").distinct()
+    rows = row_range_filter(cohort, lo, hi).select("doc_id", "row_id").distinct()
     texts = notes.select("doc_id", lower_text(F.col("text")).alias("text"))
     return rows.join(texts, "doc_id").select("doc_id", "row_id", "text").distinct()
 

@@ -51,13 +51,25 @@ def any_term(text: Column, terms: list[str]) -> Column:
     return F.coalesce(hit, F.lit(False))
 
 
-def keyword_prefilter(notes: DataFrame, terms: list[str]) -> DataFrame:
+def found_words(text: Column, terms: list[str]) -> Column:
+    """Array of the terms that occur in ``text`` as whole words (runs of letters and digits)."""
+    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
+    wanted = F.array(*[F.lit(t) for t in terms]) if terms else F.array().cast("array<string>")
+    return F.array_intersect(wanted, words)
+
+
+def keyword_prefilter(notes: DataFrame, terms: list[str], mode: str = "substring") -> DataFrame:
     """(doc_id, terms): notes with a version containing a key term, and the distinct terms found.
 
-    Every version is judged where it is read; only (doc_id, term) pairs are shuffled.
+    ``mode="substring"`` finds terms anywhere ('cig' inside 'cigar'); ``mode="word"``
+    only as whole words.  Every version is judged where it is read; only
+    (doc_id, term) pairs are shuffled.
     """
+    if mode not in ("substring", "word"):
+        raise ValueError("mode must be 'substring' or 'word'")
     lowered = notes.select("doc_id", lower_text(F.col("text")).alias("text"))
-    found = lowered.select("doc_id", F.explode(found_terms(F.col("text"), terms)).alias("term"))
+    finder = found_terms if mode == "substring" else found_words
+    found = lowered.select("doc_id", F.explode(finder(F.col("text"), terms)).alias("term"))
     return found.groupBy("doc_id").agg(F.array_sort(F.collect_set("term")).alias("terms"))
 
 
