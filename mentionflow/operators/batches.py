@@ -125,10 +125,16 @@ def cohort_range_read(cohort: DataFrame, notes: DataFrame, lo: int, hi: int) ->
     return rows.join(texts, "doc_id").select("doc_id", "row_id", "text").distinct()
 
 
-def cohort_instances(cohort: DataFrame, notes: DataFrame, rules: list[Rule], size: int = BATCH_SIZE) -> DataFrame:
-    """Instances of the cohort's current notes, one row per cohort row_id, with its batch."""
+def cohort_instances(cohort: DataFrame, notes: DataFrame, rules: list[Rule], size: int = BATCH_SIZE,
+                     current: DataFrame | None = None) -> DataFrame:
+    """Instances of the cohort's current notes, one row per cohort row_id, with its batch.
+
+    ``current`` (doc_id, lower-cased text) may be given, for example screened current
+    notes that keep only texts that can hold a mention.
+    """
     pairs = cohort.select("doc_id", "row_id").distinct()
-    cur = current_lower_notes(notes).join(pairs.select("doc_id").distinct(), "doc_id", "left_semi")
+    cur = (current if current is not None else current_lower_notes(notes)).join(
+        pairs.select("doc_id").distinct(), "doc_id", "left_semi")
     inst = extract_instances(cur, rules)
     out = inst.join(pairs, "doc_id")
     return out.select(

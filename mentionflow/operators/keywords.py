@@ -80,11 +80,10 @@ def keyword_hit_counts(current: DataFrame, terms: list[str], rules: list[Rule])
     with no hits appear with zeros.
     """
     spark = current.sparkSession
-    hits = current.select(
-        "doc_id", "patient_id",
-        any_rule_matches(F.col("text"), rules).alias("rule_hit"),
-        F.explode(found_terms(F.col("text"), terms)).alias("term"),
-    )
+    # screened current notes carry the per-version results as ``found`` and ``rule_hit``
+    found = F.col("found") if "found" in current.columns else found_terms(F.col("text"), terms)
+    rule_hit = F.col("rule_hit") if "rule_hit" in current.columns else any_rule_matches(F.col("text"), rules)
+    hits = current.select("doc_id", "patient_id", rule_hit.alias("rule_hit"), F.explode(found).alias("term"))
     counts = hits.groupBy("term").agg(
         F.count(F.lit(1)).alias("n_notes"),
         F.count_distinct("patient_id").alias("n_patients"),
@@ -103,5 +102,12 @@ def keyword_misses(current: DataFrame, terms: list[str], rules: list[Rule]) -> D
 
     Such notes would be dropped by the key-term filter although a rule finds them.
     """
+    if "missed_rules" in current.columns:
+        return current.select("doc_id", F.explode("missed_rules").alias("rule_id"))
     missed = current.where(~any_term(F.col("text"), terms))
     return missed.select("doc_id", F.explode(matched_rule_ids(F.col("text"), rules)).alias("rule_id"))
+
+
+def missed_rules(text: Column, terms: list[str], rules: list[Rule]) -> Column:
+    """Ids of the rules matching ``text`` when it holds no key term (empty otherwise)."""
+    return F.when(~any_term(text, terms), matched_rule_ids(text, rules)).otherwise(F.array().cast("array<int>"))

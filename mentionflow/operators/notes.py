@@ -115,3 +115,64 @@ def late_entry_counts(notes: DataFrame, late_seconds: int = 30 * 86400) -> DataF
             F.col("max_lag_days").cast("bigint"),
         )
     )
+
+
+# Notes whose latest entry time holds several distinct texts are looked up again in the
+# note store; up to this many ids are broadcast to that lookup, more are shuffled.
+MAX_BROADCAST_TIED_IDS = 2_000_000
+
+
+def screened_current_notes(notes: DataFrame, keep_text, derived: dict | None = None,
+                           columns: list[str] | None = None) -> DataFrame:
+    """Current notes where only texts that pass ``keep_text`` travel through the shuffle.
+
+    ``keep_text`` and each entry of ``derived`` are functions of the lower-cased text
+    column, evaluated on every version where it is read.  The result has doc_id, the
+    requested ``columns``, each derived column and ``text`` (lower-cased; null unless the
+    current version passed ``keep_text``), for every note.
+
+    The current version is the greatest (entry_ts, text, other columns), nulls lowest.
+    Per note, one aggregation carries the version order with a SHA-256 digest in place
+    of the text; when the latest entry time holds a single distinct text, it already
+    has the current row.  That per-note table is checkpointed in the shared work
+    folder.  Only notes whose latest entry time holds several distinct texts are looked
+    up again in the note store (broadcast ids below a size bound), so at scale only
+    texts that pass the screen, and those rare ties, are shuffled.
+    """
+    from mentionflow.session import work_dir
+
+    derived = derived or {}
+    spark = notes.sparkSession
+    work_dir(spark)
+    src = spread_by_doc(notes)
+    rest = [c for c in src.columns if c not in ("doc_id", "entry_ts", "text")]
+    keep = [c for c in (columns or []) if c not in ("doc_id", "text")]
+    lowered = src.select(*src.columns, lower_text(F.col("text")).alias("_low"))
+    prepared = lowered.select(
+        "doc_id", "entry_ts", *rest,
+        F.unhex(F.sha2(F.col("text"), 256)).alias("_digest"),
+        *[fn(F.col("_low")).alias(name) for name, fn in derived.items()],
+        F.when(keep_text(F.col("_low")), F.col("_low")).alias("_kept"),
+    )
+    top = F.max(F.struct("entry_ts", "_digest", *derived, "_kept", *rest)).alias("_top")
+    desc_ts = F.coalesce(-F.unix_micros("entry_ts"), F.lit(2**63 - 1))
+    bottom = F.min(F.struct(desc_ts.alias("_t"), F.col("_digest").alias("_d"))).alias("_bottom")
+    per_note = prepared.groupBy("doc_id").agg(top, bottom).select(
+        "doc_id", "_top", F.col("_top._digest").eqNullSafe(F.col("_bottom._d")).alias("_unique")
+    ).checkpoint()
+    out_cols = [*keep, *derived]
+    fast = per_note.where("_unique").select(
+        "doc_id", *[F.col(f"_top.{c}").alias(c) for c in out_cols], F.col("_top._kept").alias("text")
+    )
+    tied = per_note.where(~F.col("_unique")).select("doc_id")
+    n_tied = tied.count()
+    if n_tied == 0:
+        return fast
+    lookup = F.broadcast(tied) if n_tied <= MAX_BROADCAST_TIED_IDS else tied
+    exact = current_notes(src.join(lookup, "doc_id", "left_semi"))
+    exact_low = exact.select("doc_id", *keep, lower_text(F.col("text")).alias("_low"))
+    slow = exact_low.select(
+        "doc_id", *keep, *[fn(F.col("_low")).alias(name) for name, fn in derived.items()],
+        F.when(keep_text(F.col("_low")), F.col("_low")).alias("text"),
+    )
+    return fast.unionByName(slow)

@@ -101,8 +101,10 @@ def approx_note_length_quantiles(current: DataFrame, rules: list[Rule],
     ``percentile_approx`` keeps a bounded sketch per group, merged across tasks, with
     rank error about 1/accuracy of the population.
     """
-    notes = current.where(F.col("text").isNotNull()).select(
-        F.length("text").alias("length"), any_rule_matches(F.col("text"), rules).alias("m")
+    # screened current notes carry the length of every text and keep only matching texts
+    length = F.col("n_chars") if "n_chars" in current.columns else F.length("text")
+    notes = current.where(length.isNotNull()).select(
+        length.alias("length"), any_rule_matches(F.col("text"), rules).alias("m")
     )
     pops = notes.select(
         "length",
@@ -189,10 +191,13 @@ FUNNEL_STAGES = ["all", "text", "keyword", "rule", "instance"]
 
 def funnel_counts(current: DataFrame, terms: list[str], rules: list[Rule]) -> DataFrame:
     """Distinct notes surviving each nested stage: all, non-blank text, key term, rule, instance."""
+    # flags precomputed for every version (screened current notes) win over the text
+    s_text_col = F.col("s_text") if "s_text" in current.columns else ~is_blank(F.col("text"))
+    s_kw_col = F.col("s_keyword") if "s_keyword" in current.columns else any_term(F.col("text"), terms)
     per_note = current.select(
         "doc_id",
-        (~is_blank(F.col("text"))).alias("s_text"),
-        any_term(F.col("text"), terms).alias("s_keyword"),
+        s_text_col.alias("s_text"),
+        s_kw_col.alias("s_keyword"),
         any_rule_matches(F.col("text"), rules).alias("s_rule"),
     )
     flags = per_note.join(_instances_per_doc(current, rules), "doc_id", "left")

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from mentionflow.operators.instances import extract_instances
 from mentionflow.operators.keywords import any_term, key_term_list
-from mentionflow.operators.matching import any_rule_matches
-from mentionflow.operators.notes import current_lower_notes
+from mentionflow.operators.matching import any_rule_matches, may_match_in_sentences
+from mentionflow.operators.notes import screened_current_notes
 from mentionflow.operators.rules import parse_rules, read_rule_file
 from mentionflow.sources.tables import SCHEMAS
 
@@ -26,7 +26,9 @@ def funnel_instances(notes: DataFrame, key_terms: DataFrame, rule_lines: DataFra
     """Instances of current notes that pass the key-term filter and then the rule filter."""
     terms = key_term_list(key_terms)
     rules, _ = parse_rules(rule_lines)
-    cur = current_lower_notes(notes, carry)
+    # only texts with a key term and a possible rule match travel to the extraction
+    cur = screened_current_notes(
+        notes, lambda t: any_term(t, terms) & may_match_in_sentences(t, rules), columns=carry)
     kept = cur.where(any_term(F.col("text"), terms)).where(any_rule_matches(F.col("text"), rules))
     return extract_instances(kept, rules, carry=carry)
 

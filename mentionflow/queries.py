@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from mentionflow.operators import (
     batches, evaluation, instances, keywords, matching, notes as notes_ops, reports, rules as rules_ops, scoring,
 )
+from mentionflow.functions.text import is_blank
 from mentionflow.operators.sentences import split_sentences as _split_sentences
 from mentionflow.sources.tables import Tables
 
@@ -24,9 +25,17 @@ def _rules(t: Tables):
 
 
 def _current(t: Tables, columns: list[str] | None = None) -> DataFrame:
+    """Current notes with every lower-cased text (for queries over all sentences)."""
     return notes_ops.current_lower_notes(t.notes, columns)
 
 
+def _screened(t: Tables, columns: list[str] | None = None, derived: dict | None = None, keep=None) -> DataFrame:
+    """Current notes keeping only lower-cased texts that can hold a rule match (others are null)."""
+    rules = _rules(t)
+    keep = keep or (lambda text: matching.may_match_in_sentences(text, rules))
+    return notes_ops.screened_current_notes(t.notes, keep, derived, columns)
+
+
 # --- rules and key terms -------------------------------------------------------------
 
 def load_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,12 +57,17 @@ def keyword_prefilter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keyword_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return keywords.keyword_hit_counts(_current(t, PATIENT_COLUMNS), keywords.key_term_list(t.key_terms), _rules(t))
+    terms, rules = keywords.key_term_list(t.key_terms), _rules(t)
+    derived = {"found": lambda x: keywords.found_terms(x, terms), "rule_hit": lambda x: matching.any_rule_matches(x, rules)}
+    cur = _screened(t, PATIENT_COLUMNS, derived=derived, keep=lambda x: F.lit(False))
+    return keywords.keyword_hit_counts(cur, terms, rules)
 
 
 def keyword_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return keywords.keyword_misses(_current(t), keywords.key_term_list(t.key_terms), _rules(t))
+    terms, rules = keywords.key_term_list(t.key_terms), _rules(t)
+    derived = {"missed_rules": lambda x: keywords.missed_rules(x, terms, rules)}
+    return keywords.keyword_misses(_screened(t, derived=derived, keep=lambda x: F.lit(False)), terms, rules)
 
 
 # --- notes ----------------------------------------------------------------------------
@@ -83,7 +97,7 @@ def regex_doc_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def match_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return matching.match_documents(_current(t), _rules(t))
+    return matching.match_documents(_screened(t), _rules(t))
 
 
 def split_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,55 +107,55 @@ def split_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def match_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     rules = _rules(t)
-    m = instances.sentence_mentions(instances.candidate_sentences(_current(t), rules), rules)
+    m = instances.sentence_mentions(instances.candidate_sentences(_screened(t), rules), rules)
     return m.select("doc_id", "sent_idx", "rule_id", "category", "begin", "end", "matched", "term")
 
 
 def context_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return instances.context_rows(_current(t), _rules(t))
+    return instances.context_rows(_screened(t), _rules(t))
 
 
 def instance_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return instances.instance_spans(_current(t), _rules(t))
+    return instances.instance_spans(_screened(t), _rules(t))
 
 
 def instance_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return instances.instance_terms(_current(t), _rules(t))
+    return instances.instance_terms(_screened(t), _rules(t))
 
 
 def instance_context(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return instances.instance_context(_current(t), _rules(t), before=2, after=2)
+    return instances.instance_context(_screened(t), _rules(t), before=2, after=2)
 
 
 def extract_instances(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return instances.extract_instances(_current(t), _rules(t))
+    return instances.extract_instances(_screened(t), _rules(t))
 
 
 def boundary_cut_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return reports.boundary_cut_notes(_current(t), _rules(t))
+    return reports.boundary_cut_notes(_screened(t), _rules(t))
 
 
 # --- reports ------------------------------------------------------------------------------
 
 def rule_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return reports.rule_hit_counts(_current(t), _rules(t))
+    return reports.rule_hit_counts(_screened(t), _rules(t))
 
 
 def rule_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return reports.rule_overlaps(_current(t), _rules(t))
+    return reports.rule_overlaps(_screened(t), _rules(t))
 
 
 def term_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return reports.term_frequencies(_current(t, PATIENT_COLUMNS), _rules(t))
+    return reports.term_frequencies(_screened(t, PATIENT_COLUMNS), _rules(t))
 
 
 def top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,37 +164,43 @@ def top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_patients_by_term(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return reports.approx_patients_by_term(_current(t, PATIENT_COLUMNS), _rules(t))
+    return reports.approx_patients_by_term(_screened(t, PATIENT_COLUMNS), _rules(t))
 
 
 def approx_note_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return reports.approx_note_length_quantiles(_current(t), _rules(t))
+    return reports.approx_note_length_quantiles(_screened(t, derived={"n_chars": F.length}), _rules(t))
 
 
 def mentions_by_template(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return reports.mentions_by_template(_current(t, ["template_id"]), t.note_templates, _rules(t))
+    return reports.mentions_by_template(_screened(t, ["template_id"]), t.note_templates, _rules(t))
 
 
 def mentions_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return reports.mentions_by_year(_current(t, ["patient_id", "reference_ts"]), _rules(t))
+    return reports.mentions_by_year(_screened(t, ["patient_id", "reference_ts"]), _rules(t))
 
 
 def patient_first_mention(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return reports.patient_first_mention(_current(t, ["patient_id", "reference_ts"]), _rules(t))
+    return reports.patient_first_mention(_screened(t, ["patient_id", "reference_ts"]), _rules(t))
 
 
 def station_mention_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return reports.station_mention_rates(_current(t, ["patient_id", "station"]), _rules(t))
+    return reports.station_mention_rates(_screened(t, ["patient_id", "station"]), _rules(t))
 
 
 def funnel_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return reports.funnel_counts(_current(t), keywords.key_term_list(t.key_terms), _rules(t))
+    terms, rules = keywords.key_term_list(t.key_terms), _rules(t)
+    derived = {"s_text": lambda x: ~is_blank(x), "s_keyword": lambda x: keywords.any_term(x, terms)}
+
+    def keep(x):
+        return keywords.any_term(x, terms) & matching.may_match_in_sentences(x, rules)
+
+    return reports.funnel_counts(_screened(t, derived=derived, keep=keep), terms, rules)
 
 
 # --- batches and the work list ---------------------------------------------------------------
@@ -211,7 +231,7 @@ def cohort_range_read(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cohort_instances(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return batches.cohort_instances(t.cohort, t.notes, _rules(t))
+    return batches.cohort_instances(t.cohort, t.notes, _rules(t), current=_screened(t))
 
 
 def stale_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -393,7 +413,7 @@ def end_to_end_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_contexts(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    inst = instances.extract_instances(_current(t), _rules(t))
+    inst = instances.extract_instances(_screened(t), _rules(t))
     return _trained_scorer(t).logits(inst.select("instance_id", "context")).select("instance_id", "logits")
 
 
@@ -406,7 +426,7 @@ def tokenize_contexts(spark: SparkSession, tables_dir: str) -> DataFrame:
     words = _gold(t).select(F.explode(tokens(F.col("context"))).alias("w")).groupBy("w").count()
     vocab = [r.w for r in words.orderBy(F.desc("count"), "w").limit(30_000).collect()]
     max_len = t.model_labels.where(F.col("model_name") == "ends_usage_v3").agg(F.max("max_length")).first()[0] or 512
-    inst = instances.extract_instances(_current(t), _rules(t)).select("instance_id", "context")
+    inst = instances.extract_instances(_screened(t), _rules(t)).select("instance_id", "context")
     out = tok(inst, word_tokenizer_json(vocab), int(max_len))
     return out.select("instance_id", "input_ids", F.size("input_ids").cast("int").alias("n_tokens"))
 
@@ -458,7 +478,7 @@ def incremental_instance_merge(spark: SparkSession, tables_dir: str) -> DataFram
 def patient_usage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest usage status per patient from the usage model's scores of every current note's instances."""
     t = Tables(spark, tables_dir)
-    cur = _current(t, ["patient_id", "reference_ts"])
+    cur = _screened(t, ["patient_id", "reference_ts"])
     inst = instances.extract_instances(cur, _rules(t))
     scores = scoring.all_class_scores(scoring.apply_activation(t.logits, t.model_labels))
     usage = scores.where(F.col("model_name") == "ends_usage_v3").select("instance_id", "prediction").distinct()
