@@ -23,6 +23,7 @@ def local_session(app_name: str = "mentionflow", cores: int | str = "*",
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.driver.memory", os.environ.get("MENTIONFLOW_DRIVER_MEMORY", "8g"))
     )
     if shuffle_partitions is not None:
@@ -54,3 +55,21 @@ def work_dir(spark: SparkSession) -> str:
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused location under the work folder, for one run's tables."""
     return f"{work_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def recommended_conf(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Settings sized for an input of ``input_bytes``: about ``partition_bytes`` per task.
+
+    For a 100 TB note store this gives about 400,000 shuffle partitions before AQE
+    coalescing, so each sort and window fits in executor memory; AQE then merges small
+    partitions and splits skewed ones at run time.
+    """
+    parts = max(8, -(-int(input_bytes) // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+    }

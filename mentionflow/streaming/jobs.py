@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mentionflow.functions.text import lower_text
-from mentionflow.operators.matching import any_rule_matches
+from mentionflow.operators.matching import any_rule_matches, matched_rule_ids
 from mentionflow.operators.rules import Rule
 from mentionflow.sources.ledger import read_batches
 from mentionflow.sources.tables import SCHEMAS
@@ -60,8 +60,10 @@ def start_rule_filter(notes_stream: DataFrame, rules: list[Rule], output_path: s
     The de-duplication state lives in the checkpoint, and the file sink commits each
     micro-batch exactly once, so a restart neither loses nor repeats versions.
     """
-    matched = notes_stream.where(any_rule_matches(lower_text(F.col("text")), rules)).select("doc_id", "entry_ts")
-    once = matched.dropDuplicates(["doc_id", "entry_ts"])
+    lowered = notes_stream.select("doc_id", "entry_ts", lower_text(F.col("text")).alias("text"))
+    # one row per matching rule; the text is lower-cased once, before the rule tests
+    matched = lowered.select("doc_id", "entry_ts", F.explode(matched_rule_ids(F.col("text"), rules)).alias("rule_id"))
+    once = matched.select("doc_id", "entry_ts").dropDuplicates(["doc_id", "entry_ts"])
     writer = once.writeStream.format("parquet").option("checkpointLocation", checkpoint_path).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start(output_path)
