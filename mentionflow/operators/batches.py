@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from mentionflow.functions.text import lower_text
 from mentionflow.operators.instances import extract_instances
 from mentionflow.operators.matching import any_rule_matches
-from mentionflow.operators.notes import current_lower_notes
+from mentionflow.operators.notes import current_lower_notes, restrict_to_ids
 from mentionflow.operators.rules import Rule
 
 BATCH_SIZE = 10_000
@@ -67,7 +67,7 @@ def doc_match_flags(notes: DataFrame, rules: list[Rule]) -> DataFrame:
 def batch_counts(cohort: DataFrame, notes: DataFrame, rules: list[Rule], size: int = BATCH_SIZE) -> DataFrame:
     """Per planned batch: distinct cohort notes that exist (candidates) and that match a rule (matched)."""
     pairs = cohort.where(F.col("row_id") >= 1).select("doc_id", batch_lo(F.col("row_id"), size).alias("lo")).distinct()
-    joined = pairs.join(doc_match_flags(notes, rules), "doc_id")
+    joined = pairs.join(doc_match_flags(restrict_to_ids(notes, pairs), rules), "doc_id")
     counts = joined.groupBy("lo").agg(F.count(F.lit(1)).alias("candidates"), F.count_if("matched").alias("matched"))
     planned = plan_batches(cohort, size).select("lo", "hi")
     out = planned.join(counts, "lo", "left")
@@ -99,7 +99,7 @@ def global_row_number(df: DataFrame, order_col: str, name: str = "row_id", n_ran
 def filtered_doc_ids(cohort: DataFrame, notes: DataFrame, rules: list[Rule]) -> DataFrame:
     """Distinct cohort doc_ids with at least one lower-cased note version matching a rule."""
     ids = cohort.select("doc_id").distinct()
-    matched = doc_match_flags(notes, rules).where("matched").select("doc_id")
+    matched = doc_match_flags(restrict_to_ids(notes, ids), rules).where("matched").select("doc_id")
     return ids.join(matched, "doc_id")
 
 
@@ -121,7 +121,7 @@ def cohort_range_read(cohort: DataFrame, notes: DataFrame, lo: int, hi: int) ->
     partitioning on doc_id.
     """
     rows = row_range_filter(cohort, lo, hi).select("doc_id", "row_id").distinct()
-    texts = notes.select("doc_id", lower_text(F.col("text")).alias("text"))
+    texts = restrict_to_ids(notes, rows).select("doc_id", lower_text(F.col("text")).alias("text"))
     return rows.join(texts, "doc_id").select("doc_id", "row_id", "text").distinct()
 
 
@@ -152,7 +152,9 @@ def stale_batches(cohort: DataFrame, notes: DataFrame, ledger: DataFrame, job: s
         .groupBy("lo", "hi").agg(F.max("logged_ts").alias("logged_ts"))
     )
     members = cohort.where(F.col("row_id") >= 1).select("doc_id", batch_lo(F.col("row_id"), size).alias("lo")).distinct()
-    newest = notes.groupBy("doc_id").agg(F.max("entry_ts").alias("newest_entry"))
+    members = members.join(done.select("lo"), "lo", "left_semi")
+    newest = restrict_to_ids(notes.select("doc_id", "entry_ts"), members).groupBy("doc_id").agg(
+        F.max("entry_ts").alias("newest_entry"))
     joined = members.join(done, "lo").join(newest, "doc_id")
     late = joined.where(F.col("newest_entry") > F.col("logged_ts"))
     out = late.groupBy("lo", "hi", "logged_ts").agg(F.count_distinct("doc_id").alias("n_late"))

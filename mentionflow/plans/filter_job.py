@@ -14,9 +14,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionflow.functions.text import lower_text
-from mentionflow.operators.batches import BATCH_SIZE, batch_lo
-from mentionflow.operators.matching import any_rule_matches
+from mentionflow.operators.batches import BATCH_SIZE, batch_lo, doc_match_flags
+from mentionflow.operators.notes import restrict_to_ids
 from mentionflow.operators.rules import invalid_rule_lines, parse_rules, read_rule_file
 from mentionflow.plans.batch_run import pending_ranges, run_batches
 from mentionflow.sources.ledger import read_batches
@@ -31,8 +30,7 @@ JOB = "screen"
 def matched_ids(cohort: DataFrame, notes: DataFrame, rules, los: list[int], size: int = BATCH_SIZE) -> DataFrame:
     """(doc_id, row_id, batch_lo) of cohort rows in the given batches with a matching note version.
 
-    The row-id range reaches the cohort scan; the join to notes is on doc_id, and the
-    regular expressions run after it, on the joined notes only.
+    The row-id range reaches the cohort scan.
     """
     lo_min, hi_max = min(los), max(los) + size
     rows = (
@@ -41,11 +39,10 @@ def matched_ids(cohort: DataFrame, notes: DataFrame, rules, los: list[int], size
         .where(F.col("batch_lo").isin(los))
         .distinct()
     )
-    texts = notes.select("doc_id", lower_text(F.col("text")).alias("text"))
-    flagged = rows.join(texts, "doc_id").select("doc_id", "row_id", "batch_lo", any_rule_matches(F.col("text"), rules).alias("m"))
-    # the flag feeds an aggregation (not a filter that would be pushed below the lower-casing)
-    per_row = flagged.groupBy("doc_id", "row_id", "batch_lo").agg(F.max("m").alias("m"))
-    return per_row.where("m").select("doc_id", "row_id", "batch_lo")
+    # rule tests run where the notes are read (restricted to the batch's ids when they
+    # can be broadcast); only (doc_id, flag) pairs are shuffled, never note text
+    flags = doc_match_flags(restrict_to_ids(notes, rows), rules).where("matched")
+    return rows.join(flags, "doc_id").select("doc_id", "row_id", "batch_lo")
 
 
 def run_filter_job(spark: SparkSession, cohort: DataFrame, notes: DataFrame, rule_lines: DataFrame,

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mentionflow.operators.batches import BATCH_SIZE, batch_lo, cohort_instances
+from mentionflow.operators.matching import may_match_in_sentences
+from mentionflow.operators.notes import restrict_to_ids, screened_current_notes
 from mentionflow.operators.rules import parse_rules
 from mentionflow.operators.scoring import USAGE_CLASSES, prob_column
 from mentionflow.plans.batch_run import pending_ranges, run_batches
@@ -51,7 +53,9 @@ def run_predict_job(spark: SparkSession, cohort: DataFrame, notes: DataFrame, ru
         lo_min, hi_max = min(los), max(los) + size
         work = cohort.where((F.col("row_id") >= lo_min) & (F.col("row_id") < hi_max)).where(
             batch_lo(F.col("row_id"), size).isin(los))
-        return prediction_rows(score(cohort_instances(work, notes, rules, size)), classes)
+        # only the batch's notes are read, and only texts that can hold a mention are shuffled
+        cur = screened_current_notes(restrict_to_ids(notes, work), lambda t: may_match_in_sentences(t, rules))
+        return prediction_rows(score(cohort_instances(work, notes, rules, size, current=cur)), classes)
 
     schema = prediction_schema(classes)
     run_batches(spark, JOB, ranges, build, output_path, ledger_path, schema, batches_per_commit)

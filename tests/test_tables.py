@@ -132,3 +132,26 @@ def test_compare_models_and_confusion(spark, t, sf001):
     board = q.model_leaderboard(spark, sf001).orderBy("rank").collect()
     assert [r.rank for r in board] == list(range(1, len(board) + 1))
     assert all(a.macro_f1 >= b.macro_f1 for a, b in zip(board, board[1:]))
+
+
+def test_stale_batches(spark, data_root):
+    import os
+
+    d = os.path.join(data_root, "sf0.1")
+    t = Tables(spark, d)
+    done = {}
+    for r in t.run_log.collect():
+        if r.job == "screen" and r.hi == r.lo + 10000 and r.lo >= 1 and (r.lo - 1) % 10000 == 0:
+            done[(r.lo, r.hi)] = max(done.get((r.lo, r.hi), r.logged_ts), r.logged_ts)
+    newest = defaultdict(lambda: None)
+    for r in t.notes.collect():
+        if r.entry_ts is not None and (newest[r.doc_id] is None or r.entry_ts > newest[r.doc_id]):
+            newest[r.doc_id] = r.entry_ts
+    exp = {}
+    for (lo, hi), ts in done.items():
+        docs = {r.doc_id for r in t.cohort.collect() if lo <= r.row_id < hi}
+        n = sum(1 for dd in docs if newest[dd] is not None and newest[dd] > ts)
+        if n:
+            exp[lo] = (hi, ts, n)
+    got = {r.lo: (r.hi, r.logged_ts, r.n_late) for r in q.stale_batches(spark, d).collect()}
+    assert got == exp
