@@ -17,6 +17,11 @@ STATEMENT_FILES = {
     "clean_key_terms": "cleaned_key_terms.sql",
     "invalid_logits": "unscorable_logits.sql",
     "current_notes": "current_note_versions.sql",
+    "softmax_scores": "valid_logits_softmax.sql",
+    "sigmoid_scores": "valid_logits_sigmoid.sql",
+    "top_class_score": "best_label_per_logits_row.sql",
+    "gold_labels": "resolved_gold_labels.sql",
+    "confusion_counts": "confusion_of_stored_predictions.sql",
 }
 
 

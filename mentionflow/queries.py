@@ -39,23 +39,28 @@ def _screened(t: Tables, columns: list[str] | None = None, derived: dict | None
 # --- rules and key terms -------------------------------------------------------------
 
 def load_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid rules of the rule file: rule_id (line number), pattern, trimmed category."""
     return rules_ops.load_rules(Tables(spark, tables_dir).rule_lines)
 
 
 def invalid_rule_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule-file lines that give no usable rule, with the reason, to catch a bad rule pack early."""
     return rules_ops.invalid_rule_lines(Tables(spark, tables_dir).rule_lines)
 
 
 def clean_key_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The broad search terms trimmed, lower-cased and de-duplicated, blanks dropped."""
     return keywords.clean_key_terms(Tables(spark, tables_dir).key_terms)
 
 
 def keyword_prefilter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Notes with a version containing a key term as a substring, and the terms found."""
     t = Tables(spark, tables_dir)
     return keywords.keyword_prefilter(notes_ops.spread_by_doc(t.notes), keywords.key_term_list(t.key_terms))
 
 
 def keyword_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per key term: current notes and patients containing it, and how many of those match a rule."""
     t = Tables(spark, tables_dir)
     terms, rules = keywords.key_term_list(t.key_terms), _rules(t)
     derived = {"found": lambda x: keywords.found_terms(x, terms), "rule_hit": lambda x: matching.any_rule_matches(x, rules)}
@@ -64,6 +69,7 @@ def keyword_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keyword_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current notes a rule matches but that hold no key term (what the cheap filter would drop)."""
     t = Tables(spark, tables_dir)
     terms, rules = keywords.key_term_list(t.key_terms), _rules(t)
     derived = {"missed_rules": lambda x: keywords.missed_rules(x, terms, rules)}
@@ -73,38 +79,46 @@ def keyword_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- notes ----------------------------------------------------------------------------
 
 def normalize_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every notes row lower-cased exactly as matching sees it, with its code-point length."""
     return notes_ops.normalize_notes(Tables(spark, tables_dir).notes)
 
 
 def current_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current row per note id (latest entry, then greatest text) and its number of distinct versions."""
     return notes_ops.current_notes(Tables(spark, tables_dir).notes, with_versions=True)
 
 
 def conflicting_note_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Note ids carrying more than one distinct text, with their entry-time range."""
     return notes_ops.conflicting_note_versions(Tables(spark, tables_dir).notes)
 
 
 def late_entry_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year of care: rows, late and missing entry times, and the largest entry lag in days."""
     return notes_ops.late_entry_counts(Tables(spark, tables_dir).notes)
 
 
 # --- matching, sentences and instances --------------------------------------------------
 
 def regex_doc_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Note ids with a version matching a rule, and how many distinct rules hit."""
     t = Tables(spark, tables_dir)
     return matching.regex_doc_filter(notes_ops.spread_by_doc(t.notes), _rules(t))
 
 
 def match_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every match of every rule in each current note, with code-point offsets."""
     t = Tables(spark, tables_dir)
     return matching.match_documents(_screened(t), _rules(t))
 
 
 def split_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numbered sentences of each current note with offsets that slice back into the note."""
     return _split_sentences(_current(Tables(spark, tables_dir)))
 
 
 def match_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule matches inside each sentence, with note offsets and the trimmed term."""
     t = Tables(spark, tables_dir)
     rules = _rules(t)
     m = instances.sentence_mentions(instances.candidate_sentences(_screened(t), rules), rules)
@@ -112,31 +126,37 @@ def match_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def context_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each sentence holding a mention, one row per existing neighbour within one sentence."""
     t = Tables(spark, tables_dir)
     return instances.context_rows(_screened(t), _rules(t))
 
 
 def instance_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per instance: the earliest mention's span and rule, and the number of mentions."""
     t = Tables(spark, tables_dir)
     return instances.instance_spans(_screened(t), _rules(t))
 
 
 def instance_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per instance: the distinct trimmed terms, sorted and space-joined."""
     t = Tables(spark, tables_dir)
     return instances.instance_terms(_screened(t), _rules(t))
 
 
 def instance_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per instance: the context text of two sentences before and after it."""
     t = Tables(spark, tables_dir)
     return instances.instance_context(_screened(t), _rules(t), before=2, after=2)
 
 
 def extract_instances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Instances of current notes: id, earliest span, terms and the previous/matching/next sentences."""
     t = Tables(spark, tables_dir)
     return instances.extract_instances(_screened(t), _rules(t))
 
 
 def boundary_cut_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Notes that match a rule as a whole but hold no mention inside a single sentence."""
     t = Tables(spark, tables_dir)
     return reports.boundary_cut_notes(_screened(t), _rules(t))
 
@@ -144,55 +164,66 @@ def boundary_cut_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- reports ------------------------------------------------------------------------------
 
 def rule_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per rule: whole-note matches, notes and instances, zeros included."""
     t = Tables(spark, tables_dir)
     return reports.rule_hit_counts(_screened(t), _rules(t))
 
 
 def rule_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule pairs whose matches coincide or overlap in a note."""
     t = Tables(spark, tables_dir)
     return reports.rule_overlaps(_screened(t), _rules(t))
 
 
 def term_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per matched term: mentions, instances, notes and patients."""
     t = Tables(spark, tables_dir)
     return reports.term_frequencies(_screened(t, PATIENT_COLUMNS), _rules(t))
 
 
 def top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty terms found in most notes."""
     return reports.top_terms(term_frequencies(spark, tables_dir), 20)
 
 
 def approx_patients_by_term(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per term: a HyperLogLog estimate of distinct patients and the exact mention count."""
     t = Tables(spark, tables_dir)
     return reports.approx_patients_by_term(_screened(t, PATIENT_COLUMNS), _rules(t))
 
 
 def approx_note_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate length percentiles of all and of rule-matching current notes."""
     t = Tables(spark, tables_dir)
     return reports.approx_note_length_quantiles(_screened(t, derived={"n_chars": F.length}), _rules(t))
 
 
 def mentions_by_template(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per note template: notes, matching notes, instances and the share of matching notes."""
     t = Tables(spark, tables_dir)
     return reports.mentions_by_template(_screened(t, ["template_id"]), t.note_templates, _rules(t))
 
 
 def mentions_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year of care: notes and patients with a rule match, and the note share."""
     t = Tables(spark, tables_dir)
     return reports.mentions_by_year(_screened(t, ["patient_id", "reference_ts"]), _rules(t))
 
 
 def patient_first_mention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per patient: first and last documented mention, the first note and the number of notes."""
     t = Tables(spark, tables_dir)
     return reports.patient_first_mention(_screened(t, ["patient_id", "reference_ts"]), _rules(t))
 
 
 def station_mention_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per facility: patients seen and patients with a matching note."""
     t = Tables(spark, tables_dir)
     return reports.station_mention_rates(_screened(t, ["patient_id", "station"]), _rules(t))
 
 
 def funnel_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct notes surviving each screening stage: all, text, key term, rule, instance."""
     t = Tables(spark, tables_dir)
     terms, rules = keywords.key_term_list(t.key_terms), _rules(t)
     derived = {"s_text": lambda x: ~is_blank(x), "s_keyword": lambda x: keywords.any_term(x, terms)}
@@ -206,35 +237,42 @@ def funnel_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- batches and the work list ---------------------------------------------------------------
 
 def plan_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row-id batches of 10,000 from 1 with their distinct rows."""
     return batches.plan_batches(Tables(spark, tables_dir).cohort)
 
 
 def pending_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Planned batches the ledger does not record as finished for the filter job."""
     t = Tables(spark, tables_dir)
     return batches.pending_batches(t.cohort, t.run_log, job="screen")
 
 
 def batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per batch: work-list notes that exist and those with a rule-matching version."""
     t = Tables(spark, tables_dir)
     return batches.batch_counts(t.cohort, notes_ops.spread_by_doc(t.notes), _rules(t))
 
 
 def assign_row_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule-matching work-list notes numbered from 1 in doc_id order."""
     t = Tables(spark, tables_dir)
     return batches.assign_row_ids(t.cohort, notes_ops.spread_by_doc(t.notes), _rules(t))
 
 
 def cohort_range_read(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row-id range of the work list joined to lower-cased note texts, de-duplicated."""
     t = Tables(spark, tables_dir)
     return batches.cohort_range_read(t.cohort, t.notes, lo=1, hi=10001)
 
 
 def cohort_instances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Instances of the work list's current notes, with row id and batch."""
     t = Tables(spark, tables_dir)
     return batches.cohort_instances(t.cohort, t.notes, _rules(t), current=_screened(t))
 
 
 def stale_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finished filter batches whose notes received a version after the batch was logged."""
     t = Tables(spark, tables_dir)
     return batches.stale_batches(t.cohort, t.notes, t.run_log, job="screen")
 
@@ -242,36 +280,43 @@ def stale_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- classifier outputs -----------------------------------------------------------------------
 
 def softmax_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Softmax class probabilities of every valid logits row."""
     t = Tables(spark, tables_dir)
     return scoring.softmax_scores(t.logits, t.model_labels)
 
 
 def sigmoid_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-label logistic probabilities of every valid logits row."""
     t = Tables(spark, tables_dir)
     return scoring.sigmoid_scores(t.logits, t.model_labels)
 
 
 def apply_activation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each model's configured activation applied to its valid logits rows."""
     t = Tables(spark, tables_dir)
     return scoring.apply_activation(t.logits, t.model_labels).drop("labels")
 
 
 def all_class_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usage-model predictions with one probability column per class."""
     t = Tables(spark, tables_dir)
     return scoring.all_class_scores(scoring.apply_activation(t.logits, t.model_labels))
 
 
 def top_class_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best label and score of every valid logits row."""
     t = Tables(spark, tables_dir)
     return scoring.top_class_score(scoring.apply_activation(t.logits, t.model_labels))
 
 
 def invalid_logits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logits rows that cannot be scored, with the reason."""
     t = Tables(spark, tables_dir)
     return scoring.invalid_logits(t.logits, t.model_labels)
 
 
 def prediction_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per model and label: predictions and their share."""
     t = Tables(spark, tables_dir)
     return scoring.prediction_class_counts(t.logits, t.model_labels)
 
@@ -279,25 +324,30 @@ def prediction_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- annotated examples and model comparison ---------------------------------------------------
 
 def gold_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One clean majority label and representative annotation per instance."""
     return evaluation.gold_labels(Tables(spark, tables_dir).examples).drop("context")
 
 
 def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per model, feature set and class: precision, recall, F1 and support."""
     t = Tables(spark, tables_dir)
     return evaluation.compare_models(t.model_runs, t.examples)
 
 
 def confusion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per model and feature set: gold label against predicted label counts."""
     t = Tables(spark, tables_dir)
     return evaluation.confusion_counts(t.model_runs, t.examples)
 
 
 def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model and feature-set pairs ranked by macro F1."""
     t = Tables(spark, tables_dir)
     return evaluation.model_leaderboard(t.model_runs, t.examples)
 
 
 def ensemble_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weighted mean of two models' class probabilities and its prediction."""
     return evaluation.ensemble_scores(Tables(spark, tables_dir).model_runs, weight=0.5)
 
 
@@ -308,42 +358,49 @@ def _gold(t: Tables) -> DataFrame:
 
 
 def tfidf_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """TF-IDF weight of every token of every gold instance's context."""
     from mentionflow.operators.features import tfidf_features as tfidf
 
     return tfidf(_gold(Tables(spark, tables_dir)))
 
 
 def word2vec_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean learned word vector of each gold instance's context."""
     from mentionflow.operators.features import word2vec_features as w2v
 
     return w2v(_gold(Tables(spark, tables_dir)))
 
 
 def encoder_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored encoder embedding of each gold instance."""
     from mentionflow.operators.features import encoder_features as enc
 
     return enc(_gold(Tables(spark, tables_dir)))
 
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embedding plus one-hot term and template blocks of each gold instance."""
     from mentionflow.operators.features import assemble_features as assemble
 
     return assemble(_gold(Tables(spark, tables_dir)), "embedding_term_template")
 
 
 def svm_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-against-rest linear SVMs on assembled features, predicting held-out instances."""
     from mentionflow.operators.training import svm_classifier as svm
 
     return svm(_gold(Tables(spark, tables_dir)), "embedding_term_template")
 
 
 def tfidf_svm_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-against-rest linear SVMs on TF-IDF features, predicting held-out instances."""
     from mentionflow.operators.training import tfidf_svm_classifier as svm
 
     return svm(_gold(Tables(spark, tables_dir)))
 
 
 def mlp_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A network with one hidden layer of 200 units on assembled features, predicting held-out instances."""
     from mentionflow.operators.training import mlp_classifier as mlp
 
     return mlp(_gold(Tables(spark, tables_dir)), "embedding_term_template")
@@ -352,6 +409,7 @@ def mlp_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- jobs: batch runs, sinks, the funnel and classifier scoring ------------------------------------
 
 def filter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The resumable filter job over the work list; returns the matched ids it wrote."""
     from mentionflow.plans.filter_job import run_filter_job
     from mentionflow.session import new_work_path
     from mentionflow.sources.ledger import seed_ledger
@@ -363,6 +421,7 @@ def filter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The prediction sink fed by the usage model's stored scores; returns the rows it wrote."""
     from mentionflow.plans.predict_job import run_predict_job, stored_scores
     from mentionflow.session import new_work_path
 
@@ -392,6 +451,7 @@ def predict_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def funnel_instances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The key-term, rule and extraction funnel written as an instance table."""
     from mentionflow.plans.funnel import write_funnel_instances
     from mentionflow.session import new_work_path
     from mentionflow.sources.tables import table_path
@@ -402,6 +462,7 @@ def funnel_instances(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def end_to_end_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole funnel with scoring: label and class probabilities per instance."""
     from mentionflow.plans.funnel import end_to_end_predictions as e2e
     from mentionflow.plans.predict_job import model_scores
 
@@ -412,6 +473,7 @@ def end_to_end_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_contexts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw logits of the example-trained classifier for every instance context."""
     t = Tables(spark, tables_dir)
     inst = instances.extract_instances(_screened(t), _rules(t))
     return _trained_scorer(t).logits(inst.select("instance_id", "context")).select("instance_id", "logits")
@@ -434,6 +496,7 @@ def tokenize_contexts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- streaming and incremental runs ---------------------------------------------------------------
 
 def stream_rule_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming rule filter over arriving notes: matching ids and their first entry time."""
     from mentionflow.session import new_work_path
     from mentionflow.streaming import jobs
 
@@ -444,6 +507,7 @@ def stream_rule_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_mentions_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming daily counts of notes and matching notes; late rows update their day."""
     from mentionflow.session import new_work_path
     from mentionflow.streaming import jobs
 
@@ -454,6 +518,7 @@ def stream_mentions_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_extract_instances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming instance table kept current as newer note versions arrive."""
     from mentionflow.session import new_work_path
     from mentionflow.streaming import jobs
 
@@ -465,6 +530,7 @@ def stream_extract_instances(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_instance_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Instance table from a first load up to a cutoff plus a merge of later entries."""
     import datetime as dt
 
     from mentionflow.plans.incremental import incremental_instances
