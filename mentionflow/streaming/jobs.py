@@ -25,7 +25,7 @@ from mentionflow.sources.tables import SCHEMAS
 from mentionflow.streaming.upsert import read_instances, upsert_notes
 
 MATCHED_VERSIONS_SCHEMA = "doc_id bigint, entry_ts timestamp"
-DAY_DOCS_SCHEMA = "doc_id bigint, matched boolean, day date"
+DAY_DOCS_SCHEMA = "day date, doc_id bigint, matched boolean, month date"
 
 
 def read_note_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
@@ -79,23 +79,26 @@ def matching_ids(spark: SparkSession, output_path: str) -> DataFrame:
 
 def _merge_day_docs(batch: DataFrame, rules: list[Rule], day_docs_path: str) -> None:
     spark = batch.sparkSession
-    rows = batch.select(
-        "doc_id", F.to_date("reference_ts").alias("day"),
-        any_rule_matches(lower_text(F.col("text")), rules).alias("matched"),
+    lowered = batch.select("doc_id", "reference_ts", lower_text(F.col("text")).alias("text"))
+    day = F.to_date("reference_ts")
+    rows = lowered.select(
+        day.alias("day"), "doc_id", any_rule_matches(F.col("text"), rules).alias("matched"),
+        F.trunc(day, "month").alias("month"),
     )
-    days = rows.select("day").distinct()
-    old = read_batches(spark, day_docs_path, DAY_DOCS_SCHEMA).join(days, "day", "left_semi")
-    merged = old.unionByName(rows).groupBy("day", "doc_id").agg(F.max("matched").alias("matched"))
+    months = rows.select("month").distinct()
+    old = read_batches(spark, day_docs_path, DAY_DOCS_SCHEMA).join(months, "month", "left_semi")
+    merged = old.unionByName(rows).groupBy("month", "day", "doc_id").agg(F.max("matched").alias("matched"))
     merged = merged.checkpoint()  # the partitions read above are overwritten below
-    (merged.select("doc_id", "matched", "day").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(day_docs_path))
+    (merged.select("day", "doc_id", "matched", "month").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(day_docs_path))
 
 
 def start_mentions_by_day(notes_stream: DataFrame, rules: list[Rule], day_docs_path: str, checkpoint_path: str,
                           available_now: bool = True) -> StreamingQuery:
     """Keep, per day of care, the distinct notes and whether any of their versions matches.
 
-    Each micro-batch rewrites only the days it touches, however old they are.
+    The table is partitioned by month of care; each micro-batch rewrites only the
+    months it touches, however old they are, so late rows update their own day.
     """
     writer = (notes_stream.writeStream.option("checkpointLocation", checkpoint_path)
               .foreachBatch(lambda df, _: _merge_day_docs(df, rules, day_docs_path)))

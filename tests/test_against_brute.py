@@ -13,8 +13,6 @@ def case(request, spark, data_root):
     import os
 
     d = os.path.join(data_root, request.param)
-    if not os.path.isdir(d):
-        d = os.path.join(os.path.dirname(data_root.rstrip("/")), request.param)
     t = Tables(spark, d)
     rules = [(r.rule_id, r.pattern, r.category) for r in parse_rules(t.rule_lines)[0]]
     rows = [r.asDict() for r in t.notes.collect()]

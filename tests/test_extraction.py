@@ -1,4 +1,7 @@
-"""Golden cases of sentence splitting, matching and instance extraction on small built rows."""
+"""Golden cases of sentence splitting, matching and instance extraction on small built rows.
+
+All note texts here are made up for the tests.
+"""
 
 import pytest
 

@@ -1,4 +1,7 @@
-"""Context scoring on the executors: tokenizer, ONNX classifier and labelled probabilities."""
+"""Context scoring on the executors: tokenizer, ONNX classifier and labelled probabilities.
+
+The contexts and model weights here are made up for the tests.
+"""
 
 import os
 import tempfile

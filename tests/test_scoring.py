@@ -1,4 +1,7 @@
-"""Activations, validation and labels of classifier outputs."""
+"""Activations, validation and labels of classifier outputs.
+
+The model configurations and logits here are made up for the tests.
+"""
 
 import math
 

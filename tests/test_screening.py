@@ -1,4 +1,7 @@
-"""Screened current notes equal plain current-version resolution, ties included."""
+"""Screened current notes equal plain current-version resolution, ties included.
+
+The notes rows here are made up for the test.
+"""
 
 import datetime as dt
 

@@ -1,4 +1,7 @@
-"""Sources and stages: rule files, JDBC range reads and appends on embedded Derby, ML pipeline stages."""
+"""Sources and stages: rule files, JDBC range reads and appends on embedded Derby, ML pipeline stages.
+
+The notes, rules and work-list rows here are made up for the tests.
+"""
 
 import os
 import tempfile
