@@ -111,20 +111,23 @@ class OnnxScorer:
 
     The model takes ``input_ids`` (and ``attention_mask`` when it declares one), int64
     of shape [batch, length], and its first output is the logits [batch, n_labels].
-    Each batch is padded to its own longest sequence.
+    Each Arrow batch is scored in chunks of ``batch_size`` rows, each padded to its own
+    longest sequence, which bounds the model's memory per call.
     """
 
     def __init__(self, model_path: str, tokenizer_spec: str, labels: list[str], max_length: int,
-                 text_col: str = "context", pad_id: int = 0):
+                 text_col: str = "context", pad_id: int = 0, batch_size: int = 64):
         self.model_path = model_path
         self.tokenizer_spec = tokenizer_spec
         self.labels = list(labels)
         self.max_length = max_length
         self.text_col = text_col
         self.pad_id = pad_id
+        self.batch_size = batch_size
 
     def logits(self, df: DataFrame) -> DataFrame:
         model_path, spec, max_len, col, pad = self.model_path, self.tokenizer_spec, self.max_length, self.text_col, self.pad_id
+        chunk = max(1, int(self.batch_size))
         schema = T.StructType(df.schema.fields + [T.StructField("logits", T.ArrayType(T.FloatType()))])
 
         def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -135,17 +138,20 @@ class OnnxScorer:
                     yield pdf.assign(logits=pd.Series([], dtype=object))
                     continue
                 ids = encode_batch(spec, pdf[col].tolist(), max_len)
-                width = max(1, max(len(x) for x in ids))
-                arr = np.full((len(ids), width), pad, dtype=np.int64)
-                mask = np.zeros((len(ids), width), dtype=np.int64)
-                for i, x in enumerate(ids):
-                    arr[i, :len(x)] = x
-                    mask[i, :len(x)] = 1
-                feed = {"input_ids": arr}
-                if "attention_mask" in names:
-                    feed["attention_mask"] = mask
-                out = sess.run(None, feed)[0].astype(np.float32)
-                yield pdf.assign(logits=list(out))
+                outs = []
+                for start in range(0, len(ids), chunk):
+                    part = ids[start:start + chunk]
+                    width = max(1, max(len(x) for x in part))
+                    arr = np.full((len(part), width), pad, dtype=np.int64)
+                    mask = np.zeros((len(part), width), dtype=np.int64)
+                    for i, x in enumerate(part):
+                        arr[i, :len(x)] = x
+                        mask[i, :len(x)] = 1
+                    feed = {"input_ids": arr}
+                    if "attention_mask" in names:
+                        feed["attention_mask"] = mask
+                    outs.extend(sess.run(None, feed)[0].astype(np.float32))
+                yield pdf.assign(logits=outs)
 
         return df.mapInPandas(score, schema)
 

@@ -43,7 +43,7 @@ def rule_overlaps(current: DataFrame, rules: list[Rule]) -> DataFrame:
     other matches on (doc_id, position): an equi-join whose size is linear in the
     matched characters, instead of pairing every two matches of a note.
     """
-    m = match_documents(current, rules).select("doc_id", "rule_id", "begin", "end")
+    m = match_documents(current, rules).select("doc_id", "rule_id", "begin", "end").where(F.col("end") >= F.col("begin"))
     cover = m.select(
         "doc_id", F.col("rule_id").alias("c_rule"), F.col("begin").alias("c_begin"), F.col("end").alias("c_end"),
         F.explode(F.sequence("begin", "end")).alias("pos"),

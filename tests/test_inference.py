@@ -40,7 +40,7 @@ def test_tokenize_truncates(spark):
 
 def test_onnx_scores_match_numpy(spark, model_path):
     spec = word_tokenizer_json(VOCAB)
-    scorer = OnnxScorer(model_path, spec, USAGE_CLASSES, max_length=16)
+    scorer = OnnxScorer(model_path, spec, USAGE_CLASSES, max_length=16, batch_size=2)
     got = {r.instance_id: r.logits for r in scorer.logits(contexts(spark).repartition(3)).collect()}
     w = np.array(WEIGHTS, dtype=np.float32)
     ids = {"1_0": [1, 2, 3], "2_3": [4, 1, 1, 1], "3_1": [5, 6], "4_0": [0]}
