@@ -74,3 +74,54 @@ def model_scores(scorer, problem_type: str = "single_label_classification",
     from mentionflow.operators.inference import label_scores
 
     return lambda instances: label_scores(scorer.logits(instances), scorer.labels, problem_type, classes=classes)
+
+
+def main(argv: list[str] | None = None) -> None:
+    """``python -m mentionflow.plans.predict_job``: score a numbered work list batch by batch."""
+    import argparse
+    import logging
+
+    from mentionflow.operators.inference import OnnxScorer
+    from mentionflow.operators.scoring import all_class_scores, apply_activation
+    from mentionflow.session import local_session
+    from mentionflow.sources.tables import SCHEMAS
+
+    p = argparse.ArgumentParser(description="Extract and classify instances of a work list, per row-id batch.")
+    p.add_argument("--cohort", required=True, help="Parquet work list (doc_id, row_id)")
+    p.add_argument("--notes", required=True, help="Parquet note store")
+    p.add_argument("--rules", required=True, help="Parquet rule lines or a text rule file")
+    p.add_argument("--ledger", required=True)
+    p.add_argument("--output", required=True, help="prediction table location (partitioned by batch_lo)")
+    p.add_argument("--onnx-model", help="ONNX sequence classifier whose first output is the logits")
+    p.add_argument("--tokenizer", help="tokenizer JSON file of the ONNX model")
+    p.add_argument("--max-length", type=int, default=512)
+    p.add_argument("--logits", help="instead of a model: Parquet logits table with stored outputs")
+    p.add_argument("--model-labels", help="Parquet model label table (with --logits)")
+    p.add_argument("--model-name", default="ends_usage_v3", help="model whose stored outputs are used")
+    p.add_argument("--batch-size", type=int, default=BATCH_SIZE)
+    p.add_argument("--batches-per-commit", type=int, default=None)
+    p.add_argument("--master", default=None, help="run locally with this many cores")
+    a = p.parse_args(argv)
+    logging.basicConfig(level=logging.INFO)
+    spark = local_session(cores=a.master) if a.master else SparkSession.builder.getOrCreate()
+    cohort = spark.read.schema(SCHEMAS["cohort"]).parquet(a.cohort)
+    notes = spark.read.schema(SCHEMAS["notes"]).parquet(a.notes)
+    from mentionflow.plans.filter_job import _read_rules
+
+    rule_lines = _read_rules(spark, a.rules)
+    if a.onnx_model:
+        scorer = OnnxScorer(a.onnx_model, a.tokenizer, USAGE_CLASSES, a.max_length)
+        score = model_scores(scorer)
+    elif a.logits and a.model_labels:
+        logits = spark.read.schema(SCHEMAS["logits"]).parquet(a.logits)
+        labels = spark.read.schema(SCHEMAS["model_labels"]).parquet(a.model_labels)
+        score = stored_scores(all_class_scores(apply_activation(logits, labels)), a.model_name)
+    else:
+        raise SystemExit("give --onnx-model and --tokenizer, or --logits and --model-labels")
+    out = run_predict_job(spark, cohort, notes, rule_lines, score, a.ledger, a.output, a.batch_size,
+                          a.batches_per_commit)
+    logging.getLogger(__name__).info("predictions in output: %d", out.count())
+
+
+if __name__ == "__main__":
+    main()
