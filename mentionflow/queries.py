@@ -21,7 +21,10 @@ PATIENT_COLUMNS = ["patient_id"]
 
 
 def _rules(t: Tables):
-    return rules_ops.parse_rules(t.rule_lines)[0]
+    """Valid rules of the folder's rule file, parsed once per query."""
+    if "_rules" not in t.__dict__:
+        t.__dict__["_rules"] = rules_ops.parse_rules(t.rule_lines)[0]
+    return t.__dict__["_rules"]
 
 
 def _current(t: Tables, columns: list[str] | None = None) -> DataFrame:
@@ -29,11 +32,12 @@ def _current(t: Tables, columns: list[str] | None = None) -> DataFrame:
     return notes_ops.current_lower_notes(t.notes, columns)
 
 
-def _screened(t: Tables, columns: list[str] | None = None, derived: dict | None = None, keep=None) -> DataFrame:
+def _screened(t: Tables, columns: list[str] | None = None, derived: dict | None = None, keep=None,
+              notes: DataFrame | None = None) -> DataFrame:
     """Current notes keeping only lower-cased texts that can hold a rule match (others are null)."""
     rules = _rules(t)
     keep = keep or (lambda text: matching.may_match_in_sentences(text, rules))
-    return notes_ops.screened_current_notes(t.notes, keep, derived, columns)
+    return notes_ops.screened_current_notes(t.notes if notes is None else notes, keep, derived, columns)
 
 
 # --- rules and key terms -------------------------------------------------------------
@@ -268,7 +272,8 @@ def cohort_range_read(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cohort_instances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Instances of the work list's current notes, with row id and batch."""
     t = Tables(spark, tables_dir)
-    return batches.cohort_instances(t.cohort, t.notes, _rules(t), current=_screened(t))
+    work_notes = notes_ops.restrict_to_ids(t.notes, t.cohort)
+    return batches.cohort_instances(t.cohort, t.notes, _rules(t), current=_screened(t, notes=work_notes))
 
 
 def stale_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
