@@ -505,10 +505,11 @@ def stream_rule_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     from mentionflow.session import new_work_path
     from mentionflow.streaming import jobs
 
-    out, ckpt = new_work_path(spark, "matched-versions"), new_work_path(spark, "matched-versions-ckpt")
+    ids, first = new_work_path(spark, "matched-ids"), new_work_path(spark, "first-entry")
+    ckpt = new_work_path(spark, "rule-filter-ckpt")
     stream = jobs.read_note_stream(spark, tables_dir, file_glob="notes.parquet")
-    jobs.run_to_end(jobs.start_rule_filter(stream, _rules(Tables(spark, tables_dir)), out, ckpt))
-    return jobs.matching_ids(spark, out)
+    jobs.run_to_end(jobs.start_rule_filter(stream, _rules(Tables(spark, tables_dir)), ids, first, ckpt))
+    return jobs.matching_ids(spark, ids, first)
 
 
 def stream_mentions_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:

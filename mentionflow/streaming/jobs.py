@@ -1,7 +1,7 @@
 """Streaming jobs over notes arriving in any order and grouping.
 
-* ``stream_rule_filter``: matching note versions, each written once to an
-  append-only table; the state store remembers the versions already written.
+* ``stream_rule_filter``: matching note ids, each written once to an append-only
+  table, and the smallest entry time of their matching versions.
 * ``stream_mentions_by_day``: per day of care, notes and rule-matching notes; late
   rows update the counts of their (earlier) day, and no row is dropped for lateness.
 * ``stream_extract_instances``: instances of each note's current version, replaced
@@ -24,7 +24,6 @@ from mentionflow.sources.ledger import read_batches
 from mentionflow.sources.tables import SCHEMAS
 from mentionflow.streaming.upsert import read_instances, upsert_notes
 
-MATCHED_VERSIONS_SCHEMA = "doc_id bigint, entry_ts timestamp"
 DAY_DOCS_SCHEMA = "day date, doc_id bigint, matched boolean, month date"
 
 
@@ -53,26 +52,56 @@ def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
 
 # --- matching note ids -------------------------------------------------------------------------
 
-def start_rule_filter(notes_stream: DataFrame, rules: list[Rule], output_path: str, checkpoint_path: str,
-                      available_now: bool = True) -> StreamingQuery:
-    """Append each matching (doc_id, entry_ts) version once to a Parquet table.
+IDS_SCHEMA = "doc_id bigint"
+FIRST_ENTRY_SCHEMA = "doc_id bigint, first_entry_ts timestamp, batch_id bigint"
 
-    The de-duplication state lives in the checkpoint, and the file sink commits each
-    micro-batch exactly once, so a restart neither loses nor repeats versions.
-    """
+
+def _matching_versions(notes_stream: DataFrame, rules: list[Rule]) -> DataFrame:
     lowered = notes_stream.select("doc_id", "entry_ts", lower_text(F.col("text")).alias("text"))
     # one row per matching rule; the text is lower-cased once, before the rule tests
-    matched = lowered.select("doc_id", "entry_ts", F.explode(matched_rule_ids(F.col("text"), rules)).alias("rule_id"))
-    once = matched.select("doc_id", "entry_ts").dropDuplicates(["doc_id", "entry_ts"])
-    writer = once.writeStream.format("parquet").option("checkpointLocation", checkpoint_path).outputMode("append")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start(output_path)
+    hits = lowered.select("doc_id", "entry_ts", F.explode(matched_rule_ids(F.col("text"), rules)).alias("rule_id"))
+    return hits.select("doc_id", "entry_ts")
+
+
+def _trigger(writer, available_now: bool):
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+
+
+def start_rule_filter(notes_stream: DataFrame, rules: list[Rule], ids_path: str, first_entry_path: str,
+                      checkpoint_path: str, available_now: bool = True) -> list[StreamingQuery]:
+    """Two queries over the same stream of notes, each with its own checkpoint folder.
 
+    * ids: every note id with a matching version, appended once to a Parquet table; the
+      state store remembers the ids already written, and the file sink commits each
+      micro-batch exactly once, so a restart neither loses nor repeats ids.
+    * first entry: the running minimum entry time of each id's matching versions,
+      written per micro-batch as changed rows (a replayed batch overwrites its own
+      partition), because an earlier version may arrive after the id was written.
 
-def matching_ids(spark: SparkSession, output_path: str) -> DataFrame:
+    State grows with the number of matching notes; use the RocksDB state store at scale.
+    """
+    matched = _matching_versions(notes_stream, rules)
+    ids = matched.select("doc_id").dropDuplicates(["doc_id"])
+    q_ids = _trigger(ids.writeStream.format("parquet").outputMode("append")
+                     .option("checkpointLocation", f"{checkpoint_path.rstrip('/')}/ids"), available_now).start(ids_path)
+
+    def write_changes(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(first_entry_path))
+
+    first = matched.groupBy("doc_id").agg(F.min("entry_ts").alias("first_entry_ts"))
+    q_first = _trigger(first.writeStream.outputMode("update")
+                       .option("checkpointLocation", f"{checkpoint_path.rstrip('/')}/first-entry")
+                       .foreachBatch(write_changes), available_now).start()
+    return [q_ids, q_first]
+
+
+def matching_ids(spark: SparkSession, ids_path: str, first_entry_path: str) -> DataFrame:
     """(doc_id, first_entry_ts): every id with a matching version and its smallest non-null entry time."""
-    versions = read_batches(spark, output_path, MATCHED_VERSIONS_SCHEMA)
-    return versions.groupBy("doc_id").agg(F.min("entry_ts").alias("first_entry_ts"))
+    ids = read_batches(spark, ids_path, IDS_SCHEMA)
+    first = read_batches(spark, first_entry_path, FIRST_ENTRY_SCHEMA).groupBy("doc_id").agg(
+        F.min("first_entry_ts").alias("first_entry_ts"))
+    return ids.join(first, "doc_id", "left")
 
 
 # --- daily counts ------------------------------------------------------------------------------
@@ -129,6 +158,8 @@ def current_instances(spark: SparkSession, instances_path: str) -> DataFrame:
     return read_instances(spark, instances_path)
 
 
-def run_to_end(query: StreamingQuery) -> StreamingQuery:
-    """Wait for an ``availableNow`` query to process everything present, raising its error if any."""
-    return _run(query, True)
+def run_to_end(query):
+    """Wait for ``availableNow`` queries to process everything present, raising an error if any."""
+    for one in (query if isinstance(query, list) else [query]):
+        _run(one, True)
+    return query

@@ -139,11 +139,19 @@ def test_stream_rule_filter_and_daily_counts(spark, odd):
         d = days.setdefault(r.reference_ts.date(), {})
         d[r.doc_id] = d.get(r.doc_id, False) or m
     folder = split_notes(spark, odd.notes, 4, seed=9)
-    out, ckpt = fresh("o"), fresh("c")
-    stream = jobs.read_note_stream(spark, folder + "/*", max_files_per_trigger=1)
-    jobs.run_to_end(jobs.start_rule_filter(stream, rules, out, ckpt))
-    jobs.run_to_end(jobs.start_rule_filter(jobs.read_note_stream(spark, folder + "/*"), rules, out, ckpt))
-    got = {r.doc_id: r.first_entry_ts for r in jobs.matching_ids(spark, out).collect()}
+    ids, first_path, ckpt = fresh("i"), fresh("f"), fresh("c")
+    src = tempfile.mkdtemp(prefix="mentionflow-src-")
+    parts = part_paths(folder)
+    # the first run sees three files and stops; the fourth arrives and the job resumes
+    for p in parts[:3]:
+        os.symlink(p, os.path.join(src, os.path.basename(p)))
+    stream = jobs.read_note_stream(spark, src + "/*", max_files_per_trigger=1)
+    jobs.run_to_end(jobs.start_rule_filter(stream, rules, ids, first_path, ckpt))
+    os.symlink(parts[3], os.path.join(src, os.path.basename(parts[3])))
+    jobs.run_to_end(jobs.start_rule_filter(jobs.read_note_stream(spark, src + "/*"), rules, ids, first_path, ckpt))
+    written = [r.doc_id for r in spark.read.parquet(ids).collect()]
+    assert len(written) == len(set(written))  # each id once in the append-only table
+    got = {r.doc_id: r.first_entry_ts for r in jobs.matching_ids(spark, ids, first_path).collect()}
     assert got == first
     day_out, ckpt2 = fresh("d"), fresh("c2")
     stream = jobs.read_note_stream(spark, folder + "/*", max_files_per_trigger=1)
