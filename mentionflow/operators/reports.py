@@ -246,3 +246,23 @@ def patient_usage_summary(scored: DataFrame, current: DataFrame,
         F.col("_last.doc_id").alias("latest_doc_id"), F.col("n_scored").cast("bigint"),
         *[F.col("n_" + c.replace("-", "_")).cast("bigint") for c in classes],
     )
+
+
+def rule_category_counts(current: DataFrame, rules: list[Rule]) -> DataFrame:
+    """Per rule category: sentence mentions, instances (sentences) and notes holding one.
+
+    Shows which kind of term (device noun, use verb, brand) drives the screening.
+    Categories without a mention appear with zeros.
+    """
+    spark = current.sparkSession
+    mentions = sentence_mentions(candidate_sentences(current, rules), rules)
+    counts = mentions.groupBy("category").agg(
+        F.count(F.lit(1)).alias("n_mentions"),
+        F.count_distinct("doc_id", "sent_idx").alias("n_instances"),
+        F.count_distinct("doc_id").alias("n_notes"),
+    )
+    cats = spark.createDataFrame(sorted({(r.category,) for r in rules}), "category string")
+    out = cats.join(counts, "category", "left")
+    return out.select(
+        "category", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("n_mentions", "n_instances", "n_notes")]
+    )

@@ -555,3 +555,9 @@ def patient_usage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = scoring.all_class_scores(scoring.apply_activation(t.logits, t.model_labels))
     usage = scores.where(F.col("model_name") == "ends_usage_v3").select("instance_id", "prediction").distinct()
     return reports.patient_usage_summary(inst.join(usage, "instance_id"), cur)
+
+
+def rule_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per rule category: mentions, instances and notes, zeros included."""
+    t = Tables(spark, tables_dir)
+    return reports.rule_category_counts(_screened(t), _rules(t))

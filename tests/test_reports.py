@@ -137,3 +137,17 @@ def test_batch_counts_and_cohort_rows(spark, case):
         texts[r.doc_id].add(r.text.lower() if r.text is not None else None)
     exp = {(dd, rid, tx) for dd, rid in rows for tx in texts.get(dd, ())}
     assert {tuple(r) for r in q.cohort_range_read(spark, d).collect()} == exp
+
+
+def test_rule_category_counts(spark, case):
+    d, _, rules, _, low, *_ = case
+    agg = {cat: [0, set(), set()] for _, _, cat in rules}
+    for k, txt in low.items():
+        for idx, _, _, s in brute.sentences(txt):
+            for rid, cat, *_ in brute.matches(s, rules):
+                a = agg[cat]
+                a[0] += 1
+                a[1].add((k, idx))
+                a[2].add(k)
+    got = {r.category: (r.n_mentions, r.n_instances, r.n_notes) for r in q.rule_category_counts(spark, d).collect()}
+    assert got == {c: (a[0], len(a[1]), len(a[2])) for c, a in agg.items()}
