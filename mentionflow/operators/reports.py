@@ -266,3 +266,19 @@ def rule_category_counts(current: DataFrame, rules: list[Rule]) -> DataFrame:
     return out.select(
         "category", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("n_mentions", "n_instances", "n_notes")]
     )
+
+
+def usage_by_year(scored: DataFrame, current: DataFrame) -> DataFrame:
+    """Per year of care and predicted usage class: scored instances, notes and patients.
+
+    ``scored`` holds (doc_id, sent_idx, prediction) rows of classified instances;
+    ``current`` gives each note's patient_id and reference_ts.
+    """
+    notes = current.select("doc_id", "patient_id", F.year("reference_ts").cast("int").alias("year"))
+    rows = scored.select("doc_id", "sent_idx", "prediction").join(notes, "doc_id")
+    out = rows.groupBy("year", "prediction").agg(
+        F.count(F.lit(1)).alias("n_instances"),
+        F.count_distinct("doc_id").alias("n_notes"),
+        F.count_distinct("patient_id").alias("n_patients"),
+    )
+    return out.select("year", "prediction", *[F.col(c).cast("bigint") for c in ("n_instances", "n_notes", "n_patients")])

@@ -561,3 +561,14 @@ def rule_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per rule category: mentions, instances and notes, zeros included."""
     t = Tables(spark, tables_dir)
     return reports.rule_category_counts(_screened(t), _rules(t))
+
+
+def usage_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year of care and predicted usage class (example-trained scorer): instances, notes, patients."""
+    from mentionflow.plans.predict_job import model_scores
+
+    t = Tables(spark, tables_dir)
+    cur = _screened(t, ["patient_id", "reference_ts"])
+    inst = instances.extract_instances(cur, _rules(t))
+    scored = model_scores(_trained_scorer(t))(inst.select("instance_id", "doc_id", "sent_idx", "context"))
+    return reports.usage_by_year(scored, cur)
