@@ -95,10 +95,10 @@ def normalize_notes(notes: DataFrame) -> DataFrame:
 def conflicting_note_versions(notes: DataFrame) -> DataFrame:
     """Note ids carrying two or more distinct non-null texts, with their entry-time range.
 
-    Texts are compared by a 128-bit digest so that only fixed-size keys are shuffled.
+    Texts are compared by their SHA-256 digest so that only fixed-size keys are shuffled.
     """
     per_doc = notes.groupBy("doc_id").agg(
-        F.count_distinct(F.when(F.col("text").isNotNull(), F.sha2(F.col("text"), 256))).alias("n_texts"),
+        F.count_distinct(F.when(F.col("text").isNotNull(), F.unhex(F.sha2(F.col("text"), 256)))).alias("n_texts"),
         F.min("entry_ts").alias("first_entry_ts"),
         F.max("entry_ts").alias("last_entry_ts"),
     )
@@ -114,7 +114,7 @@ def late_entry_counts(notes: DataFrame, late_seconds: int = 30 * 86400) -> DataF
     digest, so the de-duplication shuffles fixed-size keys instead of note text.
     """
     rows = notes.select(
-        *[c for c in notes.columns if c != "text"], F.sha2(F.col("text"), 256).alias("_text_digest")
+        *[c for c in notes.columns if c != "text"], F.unhex(F.sha2(F.col("text"), 256)).alias("_text_digest")
     ).dropDuplicates()
     lag = F.unix_micros("entry_ts") - F.unix_micros("reference_ts")
     return (
