@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mentionflow.functions.text import lower_text
+from mentionflow.functions.time import utc_year
 
 NOTE_COLUMNS = ["doc_id", "patient_id", "template_id", "station", "reference_ts", "entry_ts", "text"]
 
@@ -118,7 +119,7 @@ def late_entry_counts(notes: DataFrame, late_seconds: int = 30 * 86400) -> DataF
     ).dropDuplicates()
     lag = F.unix_micros("entry_ts") - F.unix_micros("reference_ts")
     return (
-        rows.groupBy(F.year("reference_ts").alias("year"))
+        rows.groupBy(utc_year(F.col("reference_ts"), notes.sparkSession).alias("year"))
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count_if(lag > F.lit(late_seconds * 1_000_000)).alias("n_late"),

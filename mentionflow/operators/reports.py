@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mentionflow.functions.text import is_blank
+from mentionflow.functions.time import utc_year
 from mentionflow.operators.instances import candidate_sentences, extract_instances, sentence_mentions
 from mentionflow.operators.keywords import any_term
 from mentionflow.operators.matching import any_rule_matches, match_documents
@@ -144,7 +145,7 @@ def mentions_by_template(current: DataFrame, templates: DataFrame, rules: list[R
 def mentions_by_year(current: DataFrame, rules: list[Rule]) -> DataFrame:
     """Per UTC year of care: notes, matching notes, patients, matching patients and the note share."""
     per_note = current.select(
-        F.year("reference_ts").cast("int").alias("year"), "patient_id",
+        utc_year(F.col("reference_ts"), current.sparkSession).alias("year"), "patient_id",
         any_rule_matches(F.col("text"), rules).alias("m"),
     )
     agg = per_note.groupBy("year").agg(
@@ -274,7 +275,7 @@ def usage_by_year(scored: DataFrame, current: DataFrame) -> DataFrame:
     ``scored`` holds (doc_id, sent_idx, prediction) rows of classified instances;
     ``current`` gives each note's patient_id and reference_ts.
     """
-    notes = current.select("doc_id", "patient_id", F.year("reference_ts").cast("int").alias("year"))
+    notes = current.select("doc_id", "patient_id", utc_year(F.col("reference_ts"), current.sparkSession).alias("year"))
     rows = scored.select("doc_id", "sent_idx", "prediction").join(notes, "doc_id")
     out = rows.groupBy("year", "prediction").agg(
         F.count(F.lit(1)).alias("n_instances"),

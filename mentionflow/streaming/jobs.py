@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mentionflow.functions.text import lower_text
+from mentionflow.functions.time import utc_date
 from mentionflow.operators.matching import any_rule_matches, matched_rule_ids
 from mentionflow.operators.rules import Rule
 from mentionflow.sources.ledger import read_batches
@@ -109,7 +110,7 @@ def matching_ids(spark: SparkSession, ids_path: str, first_entry_path: str) -> D
 def _merge_day_docs(batch: DataFrame, rules: list[Rule], day_docs_path: str) -> None:
     spark = batch.sparkSession
     lowered = batch.select("doc_id", "reference_ts", lower_text(F.col("text")).alias("text"))
-    day = F.to_date("reference_ts")
+    day = utc_date(F.col("reference_ts"), spark)
     rows = lowered.select(
         day.alias("day"), "doc_id", any_rule_matches(F.col("text"), rules).alias("matched"),
         F.trunc(day, "month").alias("month"),
