@@ -22,6 +22,10 @@ STATEMENT_FILES = {
     "top_class_score": "best_label_per_logits_row.sql",
     "gold_labels": "resolved_gold_labels.sql",
     "confusion_counts": "confusion_of_stored_predictions.sql",
+    "apply_activation": "model_activation_scores.sql",
+    "all_class_scores": "usage_class_probabilities.sql",
+    "prediction_class_counts": "predicted_label_shares.sql",
+    "ensemble_scores": "two_model_mean_scores.sql",
 }
 
 
