@@ -8,7 +8,6 @@ import tempfile
 import uuid
 
 from pyspark.ml import Pipeline
-from pyspark.sql import functions as F
 
 from mentionflow.operators.instances import extract_instances
 from mentionflow.operators.keywords import keyword_prefilter
