@@ -7,12 +7,15 @@ patterns are compiled once per task by the JVM instead of once per row.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 # Upper bound on rule-file lines read to the driver; a larger pack is a configuration error.
 MAX_RULE_LINES = 10_000
 
@@ -184,8 +187,13 @@ def rules_frame(spark: SparkSession, rules: list[Rule]) -> DataFrame:
 
 
 def load_rules(rule_lines: DataFrame) -> DataFrame:
-    """Valid rules of a rule file: (rule_id, pattern, category), rule_id = line number."""
-    rules, _ = parse_rules(rule_lines)
+    """Valid rules of a rule file: (rule_id, pattern, category), rule_id = line number.
+
+    Lines set aside are reported as warnings (``invalid_rule_lines`` returns them as a table).
+    """
+    rules, invalid = parse_rules(rule_lines)
+    for line_no, line, reason in invalid:
+        log.warning("rule line %s set aside (%s): %r", line_no, reason, line)
     return rules_frame(rule_lines.sparkSession, rules)
 
 

@@ -45,3 +45,15 @@ def test_every_match_contains_a_required_literal(parts, text):
     for m in regex.finditer(pattern, text):
         if m.group(0):
             assert any(x in m.group(0) for x in lits), (pattern, text, m.group(0), lits)
+
+
+def test_load_rules_reports_lines_set_aside(spark, caplog):
+    import logging
+
+    from mentionflow.operators.rules import load_rules
+
+    lines = spark.createDataFrame([(1, r"\bvape\b,noun"), (2, "# comment"), (3, "(x)?,noun")], "line_no int, line string")
+    with caplog.at_level(logging.WARNING, logger="mentionflow.operators.rules"):
+        got = [tuple(r) for r in load_rules(lines).collect()]
+    assert got == [(1, r"\bvape\b", "noun")]
+    assert "no_delimiter" in caplog.text and "matches_empty" in caplog.text
