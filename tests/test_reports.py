@@ -151,3 +151,25 @@ def test_rule_category_counts(spark, case):
                 a[2].add(k)
     got = {r.category: (r.n_mentions, r.n_instances, r.n_notes) for r in q.rule_category_counts(spark, d).collect()}
     assert got == {c: (a[0], len(a[1]), len(a[2])) for c, a in agg.items()}
+
+
+def test_approximate_reports_within_bounds(spark, case):
+    d, _, rules, cur, low, *_ = case
+    patients = defaultdict(set)
+    for k, txt in low.items():
+        for _, _, _, s in brute.sentences(txt):
+            for *_, mt in brute.matches(s, rules):
+                patients[mt.strip(" ")].add(cur[k]["patient_id"])
+    got = {r.term: r.n_patients_approx for r in q.approx_patients_by_term(spark, d).collect()}
+    assert got.keys() == patients.keys()
+    for term, ps in patients.items():
+        exact = len(ps)
+        assert abs(got[term] - exact) <= (2 if exact < 40 else 0.05 * exact), term
+    pops = {"all": sorted(len(t) for t in low.values() if t is not None)}
+    pops["matching"] = sorted(len(t) for t in low.values() if t and brute.matches(t, rules))
+    for r in q.approx_note_length_quantiles(spark, d).collect():
+        values = pops[r.population]
+        n = len(values)
+        assert r.n_notes == n and r.length in values
+        ranks = [i + 1 for i, v in enumerate(values) if v == r.length]
+        assert any(abs(rank - r.q * n) <= 0.01 * n + 1 for rank in ranks), (r.population, r.q)
