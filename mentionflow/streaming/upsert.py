@@ -6,7 +6,8 @@ buckets only, the current versions are recomputed, the instances of notes whose
 current version changed are replaced (or deleted when the new version has none),
 and the buckets are rewritten with dynamic partition overwrite.  Other buckets are
 not read or written.  Merging is deterministic, so replaying a batch after a stop
-gives the same tables.
+gives the same tables.  Choose ``n_buckets`` so one bucket is a few hundred megabytes:
+a batch rewrites every bucket it touches.
 """
 
 from __future__ import annotations
