@@ -528,11 +528,10 @@ def stream_extract_instances(spark: SparkSession, tables_dir: str) -> DataFrame:
     from mentionflow.session import new_work_path
     from mentionflow.streaming import jobs
 
-    versions, inst = new_work_path(spark, "note-versions"), new_work_path(spark, "instances")
-    ckpt = new_work_path(spark, "instances-ckpt")
+    changes, ckpt = new_work_path(spark, "instance-changes"), new_work_path(spark, "instances-ckpt")
     stream = jobs.read_note_stream(spark, tables_dir, file_glob="notes.parquet")
-    jobs.run_to_end(jobs.start_extract_instances(stream, _rules(Tables(spark, tables_dir)), versions, inst, ckpt))
-    return jobs.current_instances(spark, inst)
+    jobs.run_to_end(jobs.start_extract_instances(stream, _rules(Tables(spark, tables_dir)), changes, ckpt))
+    return jobs.current_instances(spark, changes)
 
 
 def incremental_instance_merge(spark: SparkSession, tables_dir: str) -> DataFrame:

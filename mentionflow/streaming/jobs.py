@@ -5,7 +5,7 @@
 * ``stream_mentions_by_day``: per day of care, notes and rule-matching notes; late
   rows update the counts of their (earlier) day, and no row is dropped for lateness.
 * ``stream_extract_instances``: instances of each note's current version, replaced
-  when a newer version arrives (see ``upsert``).
+  when a newer version arrives; the current versions live in the state store.
 
 Every job keeps its progress in a checkpoint folder and resumes after a stop; the
 sinks are idempotent per micro-batch, so a replayed batch changes nothing.
@@ -23,7 +23,7 @@ from mentionflow.operators.matching import any_rule_matches, matched_rule_ids
 from mentionflow.operators.rules import Rule
 from mentionflow.sources.ledger import read_batches
 from mentionflow.sources.tables import SCHEMAS
-from mentionflow.streaming.upsert import read_instances, upsert_notes
+from mentionflow.operators.instances import INSTANCE_COLUMNS, extract_instances
 
 DAY_DOCS_SCHEMA = "day date, doc_id bigint, matched boolean, month date"
 
@@ -146,17 +146,48 @@ def daily_counts(spark: SparkSession, day_docs_path: str) -> DataFrame:
 
 # --- instances ---------------------------------------------------------------------------------
 
-def start_extract_instances(notes_stream: DataFrame, rules: list[Rule], versions_path: str, instances_path: str,
-                            checkpoint_path: str, n_buckets: int = 64, available_now: bool = True) -> StreamingQuery:
-    """Upsert the instances of each note's current version as notes arrive."""
-    writer = (notes_stream.writeStream.option("checkpointLocation", checkpoint_path)
-              .foreachBatch(lambda df, _: upsert_notes(df, rules, versions_path, instances_path, n_buckets)))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+CHANGED_SCHEMA = "doc_id bigint, batch_id bigint"
+INSTANCE_CHANGE_SCHEMA = ("instance_id string, doc_id bigint, sent_idx int, span_start int, span_end int, "
+                          "term string, terms array<string>, context string, batch_id bigint")
 
 
-def current_instances(spark: SparkSession, instances_path: str) -> DataFrame:
-    return read_instances(spark, instances_path)
+def start_extract_instances(notes_stream: DataFrame, rules: list[Rule], changes_path: str, checkpoint_path: str,
+                            available_now: bool = True) -> StreamingQuery:
+    """Keep the instances of each note's current version as notes arrive, in any order.
+
+    The state store holds each note's current version (``state.track_current_version``);
+    a note is emitted only when its current version changes.  Each micro-batch then
+    extracts the instances of the emitted versions and appends, under its batch id,
+    the changed note ids and their new instances (none when the new version has
+    none).  A replayed batch overwrites its own partition, so the changelog is exact.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    from mentionflow.streaming.state import CHANGE_SCHEMA, STATE_SCHEMA, track_current_version
+
+    changes = notes_stream.groupBy("doc_id").applyInPandasWithState(
+        track_current_version, CHANGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+
+    def write_changes(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.checkpoint()  # one evaluation of the state update feeds both writes
+        tag = F.lit(batch_id).cast("bigint").alias("batch_id")
+        inst = extract_instances(batch.select("doc_id", lower_text(F.col("text")).alias("text")), rules)
+        for df, sub in ((batch.select("doc_id", tag), "changed"), (inst.select(*INSTANCE_COLUMNS, tag), "instances")):
+            (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
+             .parquet(f"{changes_path.rstrip('/')}/{sub}"))
+
+    writer = (changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path)
+              .foreachBatch(write_changes))
+    return _trigger(writer, available_now).start()
+
+
+def current_instances(spark: SparkSession, changes_path: str) -> DataFrame:
+    """Instances of each note's latest change: the current instance table."""
+    root = changes_path.rstrip("/")
+    changed = read_batches(spark, f"{root}/changed", CHANGED_SCHEMA)
+    latest = changed.groupBy("doc_id").agg(F.max("batch_id").alias("batch_id"))
+    inst = read_batches(spark, f"{root}/instances", INSTANCE_CHANGE_SCHEMA)
+    return inst.join(latest, ["doc_id", "batch_id"]).select(*INSTANCE_COLUMNS)
 
 
 def run_to_end(query):

@@ -1,0 +1,58 @@
+"""Per-note current-version state for streams, kept in Spark's state store.
+
+For each doc_id the state holds the note's current row: the greatest by entry_ts
+(null oldest), then text (null lowest), then the other columns in table order.  A
+micro-batch's rows of a note are compared with it, and a row is emitted only when
+the current row changes.  The comparison is the small helper below; everything else
+(instance extraction, writing) runs in Spark on the emitted rows.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+
+# The state function runs in Python workers; ship it by value so they need no installed package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+VERSION_COLUMNS = ["entry_ts", "text", "patient_id", "template_id", "station", "reference_ts"]
+STATE_SCHEMA = ("entry_ts timestamp, text string, patient_id bigint, template_id bigint, station string, "
+                "reference_ts timestamp")
+CHANGE_SCHEMA = "doc_id bigint, " + STATE_SCHEMA
+
+
+def _order_key(row: tuple) -> tuple:
+    """Sort key of a version: each field as (present, value), so nulls are lowest."""
+    return tuple((v is not None, v) if v is not None else (False, 0) for v in row)
+
+
+def _clean(v):
+    if v is None:
+        return None
+    try:
+        if pd.isna(v):
+            return None
+    except (TypeError, ValueError):
+        pass
+    if isinstance(v, pd.Timestamp):
+        return v.to_pydatetime()
+    if hasattr(v, "item"):
+        return v.item()
+    return v
+
+
+def track_current_version(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Update a note's current version with a micro-batch's rows; emit the new one if it changed."""
+    best = tuple(state.get) if state.exists else None
+    changed = False
+    for pdf in batches:
+        for row in pdf[VERSION_COLUMNS].itertuples(index=False, name=None):
+            row = tuple(_clean(v) for v in row)
+            if best is None or _order_key(row) > _order_key(best):
+                best, changed = row, True
+    if changed:
+        state.update(best)
+        yield pd.DataFrame([(key[0], *best)], columns=["doc_id", *VERSION_COLUMNS])

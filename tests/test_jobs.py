@@ -110,18 +110,18 @@ def test_stream_extract_instances_any_order_and_restart(spark, odd):
     rules = parse_rules(odd.rule_lines)[0]
     expected = sorted(tuple(r) for r in extract_instances(current_lower_notes(odd.notes), rules).collect())
     folder = split_notes(spark, odd.notes, 3, seed=5)
-    versions, inst, ckpt = fresh("v"), fresh("i"), fresh("c")
+    changes, ckpt = fresh("changes"), fresh("c")
     src = tempfile.mkdtemp(prefix="mentionflow-src-")
     parts = part_paths(folder)
     # first run sees two files, then stops; the third arrives and the job resumes
     for p in parts[:2]:
         os.symlink(p, os.path.join(src, os.path.basename(p)))
     stream = jobs.read_note_stream(spark, src + "/*", max_files_per_trigger=1)
-    jobs.run_to_end(jobs.start_extract_instances(stream, rules, versions, inst, ckpt, n_buckets=8))
+    jobs.run_to_end(jobs.start_extract_instances(stream, rules, changes, ckpt))
     os.symlink(parts[2], os.path.join(src, os.path.basename(parts[2])))
     stream = jobs.read_note_stream(spark, src + "/*", max_files_per_trigger=1)
-    jobs.run_to_end(jobs.start_extract_instances(stream, rules, versions, inst, ckpt, n_buckets=8))
-    got = sorted(tuple(r) for r in jobs.current_instances(spark, inst).collect())
+    jobs.run_to_end(jobs.start_extract_instances(stream, rules, changes, ckpt))
+    got = sorted(tuple(r) for r in jobs.current_instances(spark, changes).collect())
     assert got == expected
 
 
