@@ -155,18 +155,17 @@ def start_extract_instances(notes_stream: DataFrame, rules: list[Rule], changes_
                             available_now: bool = True) -> StreamingQuery:
     """Keep the instances of each note's current version as notes arrive, in any order.
 
-    The state store holds each note's current version (``state.track_current_version``);
-    a note is emitted only when its current version changes.  Each micro-batch then
-    extracts the instances of the emitted versions and appends, under its batch id,
-    the changed note ids and their new instances (none when the new version has
-    none).  A replayed batch overwrites its own partition, so the changelog is exact.
+    A streaming aggregation keeps each note's current version in the state store:
+    the greatest (entry_ts, text, other columns), nulls lowest, which is a plain
+    ``max`` of a struct and runs in the JVM.  In update mode every micro-batch emits
+    the notes it touched with their current version; it then extracts their instances
+    and appends, under its batch id, the touched note ids and their instances (none
+    when the current version has none).  A replayed batch overwrites its own
+    partition, so the changelog is exact.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    from mentionflow.streaming.state import CHANGE_SCHEMA, STATE_SCHEMA, track_current_version
-
-    changes = notes_stream.groupBy("doc_id").applyInPandasWithState(
-        track_current_version, CHANGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    rest = [c for c in notes_stream.columns if c not in ("doc_id", "entry_ts", "text")]
+    best = F.max(F.struct("entry_ts", "text", *rest)).alias("_best")
+    changes = notes_stream.groupBy("doc_id").agg(best).select("doc_id", F.col("_best.text").alias("text"))
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
         batch = batch.checkpoint()  # one evaluation of the state update feeds both writes
