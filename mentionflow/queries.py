@@ -19,6 +19,10 @@ from mentionflow.sources.tables import Tables
 
 PATIENT_COLUMNS = ["patient_id"]
 
+# Vocabulary size of the word tokenizer learned from annotated contexts: the most frequent words
+# get ids, every other word maps to the unknown token, so no context is shortened by it.
+WORD_VOCABULARY_SIZE = 30_000
+
 
 def _rules(t: Tables):
     """Valid rules of the folder's rule file, parsed once per query."""
@@ -491,7 +495,7 @@ def tokenize_contexts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     t = Tables(spark, tables_dir)
     words = _gold(t).select(F.explode(tokens(F.col("context"))).alias("w")).groupBy("w").count()
-    vocab = [r.w for r in words.orderBy(F.desc("count"), "w").limit(30_000).collect()]
+    vocab = [r.w for r in words.orderBy(F.desc("count"), "w").limit(WORD_VOCABULARY_SIZE).collect()]
     max_len = t.model_labels.where(F.col("model_name") == "ends_usage_v3").agg(F.max("max_length")).first()[0] or 512
     inst = instances.extract_instances(_screened(t), _rules(t)).select("instance_id", "context")
     out = tok(inst, word_tokenizer_json(vocab), int(max_len))
