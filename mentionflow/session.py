@@ -41,9 +41,9 @@ def work_dir(spark: SparkSession) -> str:
     the executors of a real cluster.
     """
     sc = spark.sparkContext
-    path = sc.getCheckpointDir()
-    if path is None:
-        path = spark.conf.get("spark.checkpoint.dir", None)
+    if sc.getCheckpointDir() is not None:
+        return sc.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None)
     if path is None:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
