@@ -6,10 +6,12 @@ digests in place of long texts, so that two runs can be compared cheaply.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionflow.llm import exact_dedup, line_dedup, sharding, source_mixing
+from mentionflow.llm import bpe_codec, exact_dedup, line_dedup, quality_model, secret_scan, sharding, source_mixing
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -42,3 +44,41 @@ def drop_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drop lines of 40 characters or more that 5 or more documents share, but for one document."""
     return line_dedup.drop_shared_lines(_table(spark, tables_dir, "documents"), "doc_id", "text").select(
         "doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: counts by kind, their places, and a digest of the well-known kinds' places."""
+    spans = secret_scan.find_secrets(F.coalesce("text", F.lit("")))
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
+    known = F.filter("found", lambda s: s["kind"] != "literal")
+    return _table(spark, tables_dir, "documents").select("doc_id", spans.alias("found")).select(
+        "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
+        F.sha2(secret_scan.joined(known), 256).alias("base_sha256"), secret_scan.joined(F.col("found")).alias("spans"))
+
+
+def tokenizer_definition(name: str, folder: str | None = None) -> str:
+    """Text of a tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
+        return f.read()
+
+
+def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token ids of every document and the text they decode to, as a count and digests."""
+    words = tokenizer_definition("word_bpe_49k.json")
+    return (
+        _table(spark, tables_dir, "documents").select("doc_id", bpe_codec.encode(F.col("text"), words, space_splits=True).alias("ids"))
+        .withColumn("decoded", bpe_codec.decode(F.col("ids"), words, space_splits=True))
+        .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                F.sha2("decoded", 256).alias("decoded_sha256"))
+    )
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each document is good.  A third of all ids is held out from training, to measure accuracy."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 3 == 1
+    labels = _table(spark, tables_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("good"))
+    network = quality_model.train_on_labels(docs.select("doc_id", "text"), labels)
+    return docs.select("doc_id", held_out.alias("held_out"), quality_model.quality(F.col("text"), network).alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int"))
