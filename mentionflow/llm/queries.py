@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionflow.llm import bpe_codec, exact_dedup, line_dedup, quality_model, secret_scan, sharding, source_mixing
+from mentionflow.llm import bpe_codec, exact_dedup, line_dedup, quality_model, secret_scan, sharding, shingle_join, source_mixing
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -82,3 +82,8 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     network = quality_model.train_on_labels(docs.select("doc_id", "text"), labels)
     return docs.select("doc_id", held_out.alias("held_out"), quality_model.quality(F.col("text"), network).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose 5-word shingles agree by 75 percent or more, directly or through others."""
+    return shingle_join.group_similar_texts(_table(spark, tables_dir, "documents"), "doc_id", "text")
