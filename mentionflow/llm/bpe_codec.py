@@ -9,9 +9,12 @@ adjacent pairs.
 
 from __future__ import annotations
 
+from array import array
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,12 +23,13 @@ WINDOW_CHARS = 48
 # tokens on which a window and a side must agree
 AGREEING = 2
 # distinct words remembered by one worker
-CACHED_PIECES = 300_000
+CACHED_PIECES = 500_000
 # characters encoded at a time
 SLICE_CHARS = 2_000_000
+ID_BYTES = 4
 
 
-def _common(a: list, b: list) -> int:
+def _common(a: array, b: array) -> int:
     """Length of the common prefix."""
     n = min(len(a), len(b))
     return next((i for i in range(n) if a[i] != b[i]), n)
@@ -34,8 +38,8 @@ def _common(a: list, b: list) -> int:
 class Codec:
     """Encoder and decoder of one tokenizer definition (the JSON text of a ``tokenizers`` file).
 
-    ``space_splits`` says that the tokenizer drops white space, so that no token spans a blank or line break; words
-    are then encoded once and remembered.
+    Token ids are kept as bytes, four for each id.  ``space_splits`` says that the tokenizer drops white space, so that
+    no token spans a blank or line break; words are then encoded once and remembered.
     """
 
     def __init__(self, definition: str, space_splits: bool, leaf_chars: int = LEAF_CHARS):
@@ -46,55 +50,59 @@ class Codec:
         self.tokenizer.no_padding()
         self.space_splits = space_splits
         self.leaf_chars = leaf_chars
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
         self.names = None
         if self.tokenizer.decoder is None:
-            vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-            self.names = {i: t for t, i in vocabulary.items()}
+            names = {i: t for t, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
+            self.names = pa.array([names.get(i) for i in range(max(names, default=-1) + 1)], pa.string())
 
-    def _plain(self, texts: list[str]) -> list[list[int]]:
+    def _library(self, texts: list[str]) -> list[bytes]:
+        return [array("i", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _plain(self, texts: list[str]) -> list[bytes]:
         """Encode short texts as they are."""
         if not self.space_splits:
-            return [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+            return self._library(texts)
         pieces = [t.replace("\n", " ").split(" ") for t in texts]
-        known = self.known
-        new = [p for p in set(chain.from_iterable(pieces)) if p not in known]
-        found = dict(zip(new, (e.ids for e in self.tokenizer.encode_batch(new, add_special_tokens=False)))) if new else {}
-        if len(known) + len(found) <= CACHED_PIECES:
-            known.update(found)
-            get = known.__getitem__
-        else:
-            def get(piece: str) -> list[int]:
-                return found[piece] if piece in found else known[piece]
-        return [list(chain.from_iterable(map(get, p))) for p in pieces]
-
-    def _join(self, text: str, low: int, cut: int, high: int, left: list[int], right: list[int]) -> list[int]:
+        new = list(set(chain.from_iterable(pieces)).difference(self.known))
+        if len(self.known) + len(new) > CACHED_PIECES:
+            # start again with the words in use; frequent ones return at once
+            self.known = {}
+            new = list(set(chain.from_iterable(pieces)))
+        if new:
+            self.known.update(zip(new, self._library(new)))
+        return [b"".join(map(self.known.__getitem__, p)) for p in pieces]
+
+    def _join(self, text: str, low: int, cut: int, high: int, left: bytes, right: bytes) -> bytes:
         """Tokens of text[low:high] from those of its parts before and after ``cut``."""
         width = WINDOW_CHARS
         while True:
             a, b = max(low, cut - width), min(high, cut + width)
-            before, after, window = self._plain([text[a:cut], text[cut:b], text[a:b]])
+            before, after, window = (array("i", x) for x in self._plain([text[a:cut], text[cut:b], text[a:b]]))
             head = tail = None
             if a == low:
-                head, start = [], 0
+                head, start = b"", 0
             else:
                 # the window's tokens agree with the left side's from ``first`` up to ``last``
-                first, last = len(before) - _common(before[::-1], left[::-1]), _common(before, window)
+                end_of_left = array("i", left[-ID_BYTES * len(before):] if before else b"")
+                first, last = len(before) - _common(before[::-1], end_of_left[::-1]), _common(before, window)
                 if last - first >= AGREEING:
                     start = (first + last) // 2
-                    head = left[:len(left) - len(before) + start]
+                    head = left[:len(left) - ID_BYTES * (len(before) - start)]
             if b == high:
-                tail, end = [], len(window)
+                tail, end = b"", len(window)
             else:
-                first, last = len(after) - _common(after[::-1], window[::-1]), _common(after, right)
+                start_of_right = array("i", right[:ID_BYTES * len(after)])
+                first, last = len(after) - _common(after[::-1], window[::-1]), _common(after, start_of_right)
                 if last - first >= AGREEING:
                     at = (first + last) // 2
-                    tail, end = right[at:], len(window) - len(after) + at
+                    tail, end = right[ID_BYTES * at:], len(window) - len(after) + at
             if head is not None and tail is not None and start <= end:
-                return head + window[start:end] + tail
+                return head + window[start:end].tobytes() + tail
             width *= 2
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        """Token ids of each text."""
         leaves: list[str] = []
 
         def plan(text: str, low: int, high: int):
@@ -107,19 +115,23 @@ class Codec:
         trees = [plan(t, 0, len(t)) for t in texts]
         encoded = self._plain(leaves)
 
-        def build(text: str, low: int, high: int, tree) -> list[int]:
+        def build(text: str, low: int, high: int, tree) -> bytes:
             if isinstance(tree, int):
                 return encoded[tree]
             left, cut, right = tree
             return self._join(text, low, cut, high, build(text, low, cut, left), build(text, cut, high, right))
 
-        return [build(t, 0, len(t), tree) for t, tree in zip(texts, trees)]
+        ids = [build(t, 0, len(t), tree) for t, tree in zip(texts, trees)]
+        ends = np.cumsum([0, *(len(x) // ID_BYTES for x in ids)], dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
-    def decode(self, ids: list[list[int]]) -> list[str]:
+    def decode(self, ids: pa.ListArray) -> pa.Array:
         if self.names is None:
-            return self.tokenizer.decode_batch(ids, skip_special_tokens=False)
+            return pa.array(self.tokenizer.decode_batch([x or [] for x in ids.to_pylist()], skip_special_tokens=False), pa.string())
         # without a decoder the library joins tokens by blanks
-        return [" ".join(map(self.names.__getitem__, x)) for x in ids]
+        lengths = pc.fill_null(pc.list_value_length(ids), 0)
+        ends = np.cumsum([0, *lengths.to_numpy(zero_copy_only=False)], dtype=np.int32)
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), self.names.take(ids.flatten())), " ")
 
 
 _codecs: dict[tuple, Codec] = {}
@@ -133,15 +145,15 @@ def _codec(definition: str, space_splits: bool) -> Codec:
     return _codecs[key]
 
 
-def _slices(sizes: list[int]) -> list[tuple[int, int]]:
+def _slices(sizes: pa.Array) -> list[tuple[int, int]]:
     """Ranges of rows with about SLICE_CHARS each."""
     out, start, total = [], 0, 0
-    for i, n in enumerate(sizes):
+    for i, n in enumerate(pc.fill_null(sizes, 0).to_pylist()):
         if total and total + n > SLICE_CHARS:
             out.append((start, i))
             start, total = i, 0
         total += n
-    return [*out, (start, len(sizes))] if sizes else []
+    return [*out, (start, len(sizes))]
 
 
 def encode(text: Column, definition: str, space_splits: bool) -> Column:
@@ -149,23 +161,19 @@ def encode(text: Column, definition: str, space_splits: bool) -> Column:
 
     @F.arrow_udf("array<int>")
     def run(texts: pa.Array) -> pa.Array:
-        codec, parts = _codec(definition, space_splits), []
-        lengths = [len(t) for t in texts.fill_null("").to_pylist()]
-        for a, b in _slices(lengths):
-            parts.append(pa.array(codec.encode(texts[a:b].fill_null("").to_pylist()), pa.list_(pa.int32())))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+        codec = _codec(definition, space_splits)
+        return pa.concat_arrays([
+            codec.encode(texts[a:b].fill_null("").to_pylist()) for a, b in _slices(pc.binary_length(texts))])
 
     return run(text)
 
 
 def decode(ids: Column, definition: str, space_splits: bool) -> Column:
-    """The text that token ids stand for, special tokens included."""
+    """The text that token ids stand for, special tokens included.  Null is decoded as no tokens."""
 
     @F.arrow_udf("string")
     def run(rows: pa.Array) -> pa.Array:
-        codec, parts = _codec(definition, space_splits), []
-        for a, b in _slices([4 * len(x) if x.is_valid else 0 for x in rows]):
-            parts.append(pa.array(codec.decode([x or [] for x in rows[a:b].to_pylist()]), pa.string()))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+        codec = _codec(definition, space_splits)
+        return pa.concat_arrays([codec.decode(rows[a:b]) for a, b in _slices(pc.list_value_length(rows))])
 
     return run(ids)
