@@ -11,7 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionflow.llm import bpe_codec, exact_dedup, line_dedup, quality_model, secret_scan, sharding, shingle_join, source_mixing
+from mentionflow.llm import bpe_codec, exact_dedup, line_dedup, quality_model, secret_scan, sharding, shingle_join, source_mixing, token_packing, vector_links
+
+# how the rank files of byte-level vocabularies split texts
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -87,3 +90,15 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose 5-word shingles agree by 75 percent or more, directly or through others."""
     return shingle_join.group_similar_texts(_table(spark, tables_dir, "documents"), "doc_id", "text")
+
+
+def link_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate embeddings: links with cosine 0.95 or more, and the groups they form."""
+    return vector_links.link_vectors(_table(spark, tables_dir, "embeddings"), "vec_id", "embedding")
+
+
+def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token ids of all documents packed into rows of 2048."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
+        ranks = f.read()
+    return token_packing.pack_tokens(_table(spark, tables_dir, "documents"), "doc_id", "text", ranks, SPLIT_PATTERN)

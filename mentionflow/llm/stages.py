@@ -1,14 +1,50 @@
-"""Pipeline stages: functions of (spark, docs, tables_dir) that return the documents to go on with."""
+"""Pipeline stages: functions of (spark, docs, tables_dir) that return the documents to go on with.
+
+A stage keeps the columns of its input, the last one adds token ids.  Rows are told apart by doc_id.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionflow.llm import exact_dedup
+from mentionflow.llm import bpe_codec, exact_dedup, quality_model, shingle_join, source_mixing
+from mentionflow.llm.queries import tokenizer_definition
+
+
+def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The documents whose doc_id is in ``kept``."""
+    return docs.join(kept.select(F.col("doc_id").alias("_kept")), F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+
+
+def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop the documents that the quality network, trained on the labels table, calls junk."""
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", F.col("quality").alias("good"))
+    network = quality_model.train_on_labels(docs.select("doc_id", "text"), labels)
+    return docs.where(quality_model.quality(F.col("text"), network) >= 0.5)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of documents with equal texts the one with the greatest doc_id stays."""
-    kept = exact_dedup.mark_duplicates(docs, "doc_id", "text").where("kept").select("key")
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("key")), "left_semi")
+    return _only(docs, exact_dedup.mark_duplicates(docs, "doc_id", "text").where("kept").withColumnRenamed("key", "doc_id"))
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Of each group of near-duplicates the document with the smallest doc_id stays."""
+    return _only(docs, shingle_join.group_similar_texts(docs, "doc_id", "text").where("doc_id <=> component_id"))
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Repeat or leave out documents so that sources have weights 1, 2, 3 in turn."""
+    mix = source_mixing.mix_sources(docs, "doc_id", "source", source_mixing.word_count(F.col("text")), [1, 2, 3])
+    copies = mix.where("copies > 0").groupBy(F.col("doc_id").alias("_taken")).agg(F.max("copies").alias("_copies"))
+    return (
+        docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_taken")))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    )
+
+
+def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Add the token ids of each text."""
+    words = tokenizer_definition("word_bpe_49k.json")
+    return docs.withColumn("token_ids", bpe_codec.encode(F.col("text"), words, space_splits=True))
