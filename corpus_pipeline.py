@@ -12,7 +12,11 @@ from mentionflow.llm import stages
 from mentionflow.llm.storage import Workspace
 
 STAGES = [
+    ("quality", stages.keep_good_texts),
     ("exact duplicates", stages.drop_exact_copies),
+    ("near duplicates", stages.drop_near_copies),
+    ("source mix", stages.mix_sources),
+    ("token ids", stages.encode_texts),
 ]
 
 
