@@ -30,7 +30,7 @@ from mentionflow.llm.storage import Workspace
 SHINGLE_WORDS = 5
 PERCENT = 75
 # share of the hash range in which shingles are counted
-COUNTED = 0.3
+COUNTED = 0.28
 STAR_ROUNDS = 3
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -100,8 +100,10 @@ def _first_shared(sets: DataFrame, work: Workspace, percent: int) -> DataFrame:
         .where(F.col("late") | (F.col("rank") <= F.col("needed") + 1))
         .groupBy("row", "n").agg(
             F.array_sort(F.collect_list("shingle")).alias("pairable"),
-            F.collect_list(F.when(F.col("late") | (F.col("rank") <= F.col("needed")), F.col("shingle"))).alias("single"),
-            F.sum("sets").alias("scanned"))
+            F.collect_list(F.when(F.col("late") | (F.col("rank") <= F.col("needed")), F.struct(
+                F.col("shingle").alias("list"), F.when(F.col("late"), 0).otherwise(F.col("rank")).alias("rank")))).alias("single"),
+            # a list costs its entry and the comparisons with a few of its members
+            F.sum(F.least(F.col("sets"), F.lit(STAR_ROUNDS + 2))).alias("scanned"))
     )
 
 
@@ -123,10 +125,10 @@ def light_limit(firsts: DataFrame, percent: int) -> int:
 
 
 def _lists(firsts: DataFrame, limit: int, percent: int) -> DataFrame:
-    """Entries (list, row) under which similar sets meet."""
+    """Entries (list, row, n, rank) under which similar sets meet; rank 0 where the place in the set isn't known."""
     pairs = F.flatten(F.transform("pairable", lambda a: F.transform(F.filter("pairable", lambda b: b > a), lambda b: F.xxhash64(a, b))))
-    light = firsts.where(F.col("n") <= limit).select(F.explode(pairs).alias("list"), "row", "n")
-    heavy = firsts.where(F.col("n") * 100 > limit * percent).select(F.explode("single").alias("list"), "row", "n")
+    light = firsts.where(F.col("n") <= limit).select(F.explode(pairs).alias("list"), F.lit(0).cast("long").alias("rank"), "row", "n")
+    heavy = firsts.where(F.col("n") * 100 > limit * percent).select(F.inline("single"), "row", "n")
     return light.unionByName(heavy)
 
 
@@ -187,17 +189,22 @@ def group_similar_texts(df: DataFrame, key: str, text: str, percent: int = PERCE
         if groups is not None:
             open_lists = (
                 lists.join(groups, lists.row == groups.node, "left")
-                .select("list", "row", "n", F.coalesce("component", "row").alias("component"))
+                .select("list", "row", "n", "rank", F.coalesce("component", "row").alias("component"))
             )
             mixed = open_lists.groupBy("list").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
             open_lists = open_lists.join(mixed.select("list"), "list", "left_semi")
         if i < STAR_ROUNDS:
-            order = F.struct(F.xxhash64("row", F.lit(i)).alias("order"), "row", "n", "component")
+            order = F.struct(F.xxhash64("row", F.lit(i)).alias("order"), "row", "n", "rank", "component")
             other = open_lists.groupBy("list").agg(F.min(order).alias("o")).select("list", "o.*")
         else:
             other = open_lists
-        other = other.select("list", F.col("row").alias("row2"), F.col("n").alias("n2"), F.col("component").alias("component2"))
-        near = (F.least("n", "n2") * 100 >= F.greatest("n", "n2") * percent) & (F.col("component") != F.col("component2"))
+        other = other.select("list", *[F.col(c).alias(f"{c}2") for c in ("row", "n", "rank", "component")])
+        # shingles that similar sets of these sizes share; the first of them leaves room for the others in both
+        common = F.ceil((F.col("n") + F.col("n2")) * percent / (100 + percent))
+        near = (
+            (F.col("component") != F.col("component2"))
+            & (F.col("rank") + common <= F.col("n") + 1) & (F.col("rank2") + common <= F.col("n2") + 1)
+        )
         pairs = (
             open_lists.join(other, "list").where(near)
             .select(F.least("row", "row2").alias("a"), F.greatest("row", "row2").alias("b")).distinct()
