@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mentionflow.session import new_work_path
@@ -23,6 +25,10 @@ class Workspace:
         path = f"{self.root}/{len(self.paths)}-{name}"
         df.write.parquet(path)
         self.paths[name] = path
+        # Spark deletes shuffle files once the driver's garbage collector finds their plans unused, which can take
+        # until the disks are full
+        gc.collect()
+        self.spark._jvm.System.gc()
         return self.spark.read.schema(df.schema).parquet(path)
 
     def finish(self, df: DataFrame) -> DataFrame:
