@@ -26,6 +26,9 @@ MATCH_STRUCT = "struct<rule_id:int,category:string,hits:array<string>,gaps:array
 # Tokens whose meaning depends on what lies outside a sentence: anchors and look-around.
 _EDGE_SENSITIVE = regex.compile(r"(?<!\\)(?:\\\\)*(?:\^|\$|\\[AZzG]|\(\?<?[=!])")
 
+# an escaped character, or a character class, in which ^ and $ are no anchors
+_ESCAPE_OR_CLASS = regex.compile(r"\\.|\[\^?\]?(?:\\.|[^\]\\])*\]")
+
 
 def edge_sensitive(pattern: str) -> bool:
     """True when a pattern may match inside a sentence but not inside the whole note.
@@ -33,7 +36,8 @@ def edge_sensitive(pattern: str) -> bool:
     Word boundaries behave alike, because sentences are cut at white space; anchors
     and look-around do not.
     """
-    return _EDGE_SENSITIVE.search(pattern) is not None
+    outside = _ESCAPE_OR_CLASS.sub(lambda m: m[0] if m[0][0] == "\\" else "x", pattern)
+    return _EDGE_SENSITIVE.search(outside) is not None
 
 
 def may_match_in_sentences(text: Column, rules: list[Rule]) -> Column:

@@ -41,6 +41,9 @@ _ZERO_WIDTH_OR_CLASS = set("bBAzZGdDwWsSpPhHvVRXNkQE0123456789")
 
 _PLAIN = regex.compile(r"[^\\.^$|?*+()\[\]{}]+")
 
+# letters that are a whole escape on their own
+_LONE_ESCAPES = set("dDwWsSbBAzZGhHvVRtnrfae")
+
 
 def required_literals(pattern: str) -> tuple[str, ...] | None:
     """Plain substrings of which every match of ``pattern`` must contain at least one.
@@ -67,6 +70,8 @@ def required_literals(pattern: str) -> tuple[str, ...] | None:
         if c == "\\" and i + 1 < n:
             nxt = pattern[i + 1]
             i += 2
+            if nxt.isalnum() and nxt not in _LONE_ESCAPES:
+                return None  # more characters belong to this escape, such as \x76, \k<name> or \pL
             if nxt.isalnum() or nxt in _ZERO_WIDTH_OR_CLASS:
                 close()
                 continue

@@ -26,7 +26,7 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
 
 def append_ledger(spark: SparkSession, path: str, job: str, batches: list[tuple[int, int, int]]) -> None:
     """Record finished batches (lo, hi, n_rows) of ``job``."""
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    now = dt.datetime.now(dt.timezone.utc)
     rows = [(job, int(lo), int(hi), int(n), now) for lo, hi, n in batches]
     spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(path)
 
