@@ -20,7 +20,9 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """The ledger at ``path``; a ledger that does not exist yet is empty."""
     try:
         return spark.read.schema(LEDGER_SCHEMA).parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], LEDGER_SCHEMA)
 
 
@@ -50,5 +52,7 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a per-batch output table with its declared schema (empty if nothing was written)."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
