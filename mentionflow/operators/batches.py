@@ -16,6 +16,7 @@ from mentionflow.operators.instances import extract_instances
 from mentionflow.operators.matching import any_rule_matches
 from mentionflow.operators.notes import current_lower_notes, restrict_to_ids
 from mentionflow.operators.rules import Rule
+from mentionflow.session import work_dir
 
 BATCH_SIZE = 10_000
 LEDGER_SCHEMA = "job string, lo bigint, hi bigint, n_rows bigint, logged_ts timestamp"
@@ -81,13 +82,15 @@ def batch_counts(cohort: DataFrame, notes: DataFrame, rules: list[Rule], size: i
 def global_row_number(df: DataFrame, order_col: str, name: str = "row_id", n_ranges: int | None = None) -> DataFrame:
     """Number rows 1..n in ascending ``order_col`` (unique values) without a single-task window.
 
-    Rows are range-partitioned on the key (boundaries from a sample), numbered
-    inside each range, and shifted by the sizes of the ranges before it.  Only one
-    row per range travels to compute the offsets.
+    Rows are range-partitioned on the key, numbered inside each range, and shifted by
+    the sizes of the ranges before it.  The ranges come from a sample, which may differ
+    when it is taken again, so the ranged rows are written once.  Only one row per range
+    travels to compute the offsets.
     """
     spark = df.sparkSession
+    work_dir(spark)
     n = n_ranges or max(1, spark.sparkContext.defaultParallelism)
-    ranged = df.repartitionByRange(n, order_col).withColumn("_range", F.spark_partition_id())
+    ranged = df.repartitionByRange(n, order_col).withColumn("_range", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(order_col)))
     sizes = local.groupBy("_range").agg(F.max("_local").alias("_n"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

@@ -75,15 +75,21 @@ def assemble_features(gold: DataFrame, feature_set: str = "embedding_term_templa
     return rows.select("instance_id", "label", F.concat(*parts).alias("features"))
 
 
+# contexts that one task trains word vectors on
+WORD2VEC_ROWS = 20_000
+
+
 def word2vec_features(gold: DataFrame, vector_size: int = 50, min_count: int = 1, seed: int = 7,
                       max_iter: int = 1) -> DataFrame:
     """(instance_id, label, features array<double>): the mean learned word vector of each context.
 
     MLlib's Word2Vec trains on the executors; its transform averages the word vectors
-    of a document.
+    of a document.  Training runs in one partition per WORD2VEC_ROWS contexts, whose
+    vectors are averaged after each pass.
     """
     docs = gold.select("instance_id", "label", tokens(F.col("context")).alias("words"))
-    w2v = Word2Vec(vectorSize=vector_size, minCount=min_count, seed=seed, maxIter=max_iter,
+    parts = max(1, -(-docs.count() // WORD2VEC_ROWS))
+    w2v = Word2Vec(numPartitions=parts, vectorSize=vector_size, minCount=min_count, seed=seed, maxIter=max_iter,
                    inputCol="words", outputCol="vec")
     model = w2v.fit(docs)
     return model.transform(docs).select("instance_id", "label", vector_to_array("vec").alias("features"))
@@ -93,8 +99,7 @@ def encoder_features(gold: DataFrame) -> DataFrame:
     """(instance_id, label, features array<double>): the stored encoder embedding of each context.
 
     The annotated examples carry a 16-dimension clinical-encoder vector; contexts
-    without one are left out.  A live encoder can be applied with
-    ``inference.score_with_onnx``, which returns its first output per context.
+    without one are left out.
     """
     return gold.where(F.col("embedding").isNotNull()).select(
         "instance_id", "label", F.transform("embedding", lambda v: v.cast("double")).alias("features")

@@ -32,7 +32,7 @@ def spread_by_doc(notes: DataFrame, min_partitions: int | None = None) -> DataFr
 
 
 # Work lists with up to this many distinct note ids are broadcast to the note scan (8 bytes
-# per id, about 40 MB); larger ones leave the scan whole.
+# per id, about 40 MB).
 MAX_BROADCAST_IDS = 5_000_000
 
 
@@ -40,13 +40,12 @@ def restrict_to_ids(notes: DataFrame, ids: DataFrame, max_broadcast: int = MAX_B
     """Notes rows whose doc_id is in ``ids``, filtered where the notes are read.
 
     The distinct ids are counted first; up to ``max_broadcast`` of them are broadcast
-    to a semi-join, so no note text is shuffled.  Above that the notes are returned
-    unrestricted (callers only shuffle per-note results, never text).
+    to a semi-join, so no note text is shuffled.  Above that Spark chooses the join.
     """
     distinct_ids = ids.select("doc_id").distinct()
     if distinct_ids.count() <= max_broadcast:
-        return notes.join(F.broadcast(distinct_ids), "doc_id", "left_semi")
-    return notes
+        distinct_ids = F.broadcast(distinct_ids)
+    return notes.join(distinct_ids, "doc_id", "left_semi")
 
 
 def current_notes(notes: DataFrame, with_versions: bool = False) -> DataFrame:

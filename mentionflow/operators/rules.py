@@ -1,7 +1,7 @@
 """Rule packs: parse ``pattern,category`` lines into validated regular-expression rules.
 
 A rule pack is configuration, a few dozen lines, so it is read to the driver (with
-a hard size bound) and each pattern becomes a *literal* in the query plan.  Literal
+its comments) and each pattern becomes a *literal* in the query plan.  Literal
 patterns are compiled once per task by the JVM instead of once per row.
 """
 
@@ -11,14 +11,12 @@ import logging
 from dataclasses import dataclass
 
 import regex
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
-# Upper bound on rule-file lines read to the driver; a larger pack is a configuration error.
-MAX_RULE_LINES = 10_000
-
 RULE_SCHEMA = "rule_id int, pattern string, category string"
 INVALID_SCHEMA = "line_no int, line string, reason string"
 
@@ -144,7 +142,15 @@ def required_literals(pattern: str) -> tuple[str, ...] | None:
     return max(runs, key=lambda alts: min(len(a) for a in alts))
 
 
-def parse_rule_line(line_no: int, line: str | None) -> tuple[Rule | None, str | None]:
+def matches_empty(spark: SparkSession, pattern: str) -> bool | None:
+    """Whether the pattern matches the empty string; None if Spark's regular expressions do not accept it."""
+    try:
+        return spark._jvm.java.util.regex.Pattern.compile(pattern).matcher("").find()
+    except IllegalArgumentException:
+        return None
+
+
+def parse_rule_line(spark: SparkSession, line_no: int, line: str | None) -> tuple[Rule | None, str | None]:
     """Parse one raw line; return (rule, None) or (None, reason).
 
     The line is split at its *last* comma, because patterns may contain commas
@@ -159,19 +165,16 @@ def parse_rule_line(line_no: int, line: str | None) -> tuple[Rule | None, str |
     pattern, category = line[:cut], line[cut + 1:].strip(" \t")
     if pattern == "":
         return None, "empty_pattern"
-    try:
-        compiled = regex.compile(pattern)
-    except regex.error:
+    empty = matches_empty(spark, pattern)
+    if empty is None:
         return None, "bad_pattern"
-    if compiled.search("") is not None:
+    if empty:
         return None, "matches_empty"
     return Rule(int(line_no), pattern, category), None
 
 
 def _collect_lines(rule_lines: DataFrame) -> list[tuple[int, str | None]]:
-    rows = rule_lines.select("line_no", "line").limit(MAX_RULE_LINES + 1).collect()
-    if len(rows) > MAX_RULE_LINES:
-        raise ValueError(f"rule file has more than {MAX_RULE_LINES} lines")
+    rows = rule_lines.select("line_no", "line").collect()
     return sorted((int(r.line_no), r.line) for r in rows)
 
 
@@ -179,7 +182,7 @@ def parse_rules(rule_lines: DataFrame) -> tuple[list[Rule], list[tuple[int, str
     """All valid rules and all set-aside lines (line_no, line, reason) of a rule file."""
     rules, invalid = [], []
     for line_no, line in _collect_lines(rule_lines):
-        rule, reason = parse_rule_line(line_no, line)
+        rule, reason = parse_rule_line(rule_lines.sparkSession, line_no, line)
         if rule is not None:
             rules.append(rule)
         else:

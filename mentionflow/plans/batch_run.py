@@ -1,8 +1,8 @@
 """Resumable batch runs: process the planned ranges the ledger does not record, write, then log.
 
-All pending ranges of a commit group run as one Spark job (the scheduler spreads
-the work); only range bounds travel to the driver.  ``batches_per_commit`` bounds
-how much work one failure can lose.
+The pending ranges stay a table that the work list is joined to.  They are processed in commits of
+``batches_per_commit`` ranges, each one Spark job that is written and logged before the next starts, so a
+stopped run loses one commit at most.  Only a commit's first and last range travel to the driver.
 """
 
 from __future__ import annotations
@@ -10,40 +10,42 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mentionflow.operators.batches import BATCH_SIZE, pending_batches
+from mentionflow.operators.batches import BATCH_SIZE, batch_lo, pending_batches
+from mentionflow.session import work_dir
 from mentionflow.sources.ledger import append_ledger, read_batches, read_ledger, write_batches
 
 log = logging.getLogger(__name__)
 
-# Upper bound on pending ranges read to the driver in one run (range bounds only, no rows).
-MAX_PENDING = 5_000_000
+BATCHES_PER_COMMIT = 1_000
 
 
-def pending_ranges(cohort: DataFrame, ledger_path: str, job: str, size: int = BATCH_SIZE) -> list[tuple[int, int]]:
-    spark = cohort.sparkSession
-    pending = pending_batches(cohort, read_ledger(spark, ledger_path), job, size).orderBy("lo")
-    rows = pending.limit(MAX_PENDING + 1).collect()
-    if len(rows) > MAX_PENDING:
-        raise ValueError("too many pending batches; use a larger batch size")
-    return [(int(r.lo), int(r.hi)) for r in rows]
-
+def run_batches(cohort: DataFrame, job: str, build: Callable[[DataFrame], DataFrame], output_path: str, ledger_path: str,
+                schema: str, size: int = BATCH_SIZE, batches_per_commit: int = BATCHES_PER_COMMIT) -> None:
+    """Per commit: ``build`` rows (with ``batch_lo``) from the work-list rows of its batches, replace their output, log them.
 
-def run_batches(spark: SparkSession, job: str, ranges: list[tuple[int, int]], build: Callable[[list[int]], DataFrame],
-                output_path: str, ledger_path: str, schema: str, batches_per_commit: int | None = None) -> None:
-    """For each group of ranges: build its rows (with ``batch_lo``), overwrite their partitions, log them.
-
-    Empty batches are logged with ``n_rows = 0`` and are not rerun.
+    A batch without rows loses its earlier output too; it is logged with ``n_rows = 0`` and is not rerun.
     """
-    step = batches_per_commit or max(1, len(ranges))
-    for start in range(0, len(ranges), step):
-        group = ranges[start:start + step]
-        los = [lo for lo, _ in group]
-        rows = build(los)
-        write_batches(rows, output_path)
-        written = read_batches(spark, output_path, schema).where(F.col("batch_lo").isin(los))
-        counts = {int(r.batch_lo): int(r.n) for r in written.groupBy("batch_lo").agg(F.count(F.lit(1)).alias("n")).collect()}
-        append_ledger(spark, ledger_path, job, [(lo, hi, counts.get(lo, 0)) for lo, hi in group])
-        log.info("%s: logged %d batches from %d", job, len(group), los[0])
+    spark = cohort.sparkSession
+    work_dir(spark)
+    pending = pending_batches(cohort, read_ledger(spark, ledger_path), job, size).checkpoint()
+    done = 0
+    while True:
+        group = pending.where(F.col("lo") > done).orderBy("lo").limit(batches_per_commit)
+        first, last = group.agg(F.min("lo"), F.max("lo")).first()
+        if first is None:
+            return
+        batches = pending.where(F.col("lo").between(first, last))
+        # the row-id range reaches the scan of the work list
+        work = cohort.where((F.col("row_id") >= first) & (F.col("row_id") < last + size)).join(
+            batches.select("lo"), batch_lo(F.col("row_id"), size) == F.col("lo"), "left_semi")
+        write_batches(build(work), output_path, batches)
+        counts = (
+            read_batches(spark, output_path, schema).where(F.col("batch_lo").between(first, last))
+            .groupBy(F.col("batch_lo").alias("lo")).agg(F.count("*").alias("n_rows"))
+        )
+        append_ledger(batches.join(counts, "lo", "left").fillna(0, ["n_rows"]), ledger_path, job)
+        log.info("%s: logged the batches from %d to %d", job, first, last)
+        done = last

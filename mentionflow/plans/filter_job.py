@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from mentionflow.operators.batches import BATCH_SIZE, batch_lo, doc_match_flags
 from mentionflow.operators.notes import restrict_to_ids
 from mentionflow.operators.rules import invalid_rule_lines, parse_rules, read_rule_file
-from mentionflow.plans.batch_run import pending_ranges, run_batches
+from mentionflow.plans.batch_run import BATCHES_PER_COMMIT, run_batches
 from mentionflow.sources.ledger import read_batches
 from mentionflow.sources.tables import SCHEMAS
 
@@ -27,18 +27,9 @@ MATCHED_IDS_SCHEMA = "doc_id bigint, row_id bigint, batch_lo bigint"
 JOB = "screen"
 
 
-def matched_ids(cohort: DataFrame, notes: DataFrame, rules, los: list[int], size: int = BATCH_SIZE) -> DataFrame:
-    """(doc_id, row_id, batch_lo) of cohort rows in the given batches with a matching note version.
-
-    The row-id range reaches the cohort scan.
-    """
-    lo_min, hi_max = min(los), max(los) + size
-    rows = (
-        cohort.where((F.col("row_id") >= lo_min) & (F.col("row_id") < hi_max))
-        .select("doc_id", "row_id", batch_lo(F.col("row_id"), size).alias("batch_lo"))
-        .where(F.col("batch_lo").isin(los))
-        .distinct()
-    )
+def matched_ids(work: DataFrame, notes: DataFrame, rules, size: int = BATCH_SIZE) -> DataFrame:
+    """(doc_id, row_id, batch_lo) of work-list rows with a matching note version."""
+    rows = work.select("doc_id", "row_id", batch_lo(F.col("row_id"), size).alias("batch_lo")).distinct()
     # rule tests run where the notes are read (restricted to the batch's ids when they
     # can be broadcast); only (doc_id, flag) pairs are shuffled, never note text
     flags = doc_match_flags(restrict_to_ids(notes, rows), rules).where("matched")
@@ -47,16 +38,15 @@ def matched_ids(cohort: DataFrame, notes: DataFrame, rules, los: list[int], size
 
 def run_filter_job(spark: SparkSession, cohort: DataFrame, notes: DataFrame, rule_lines: DataFrame,
                    ledger_path: str, output_path: str, size: int = BATCH_SIZE,
-                   batches_per_commit: int | None = None, invalid_rules_path: str | None = None) -> DataFrame:
+                   batches_per_commit: int = BATCHES_PER_COMMIT, invalid_rules_path: str | None = None) -> DataFrame:
     """Run the filter job over the pending batches; return every id written to ``output_path``."""
     rules, invalid = parse_rules(rule_lines)
     for line_no, line, reason in invalid:
         log.warning("rule line %s set aside (%s): %r", line_no, reason, line)
     if invalid_rules_path is not None:
         invalid_rule_lines(rule_lines).coalesce(1).write.mode("overwrite").parquet(invalid_rules_path)
-    ranges = pending_ranges(cohort, ledger_path, JOB, size)
-    run_batches(spark, JOB, ranges, lambda los: matched_ids(cohort, notes, rules, los, size),
-                output_path, ledger_path, MATCHED_IDS_SCHEMA, batches_per_commit)
+    run_batches(cohort, JOB, lambda work: matched_ids(work, notes, rules, size),
+                output_path, ledger_path, MATCHED_IDS_SCHEMA, size, batches_per_commit)
     return read_batches(spark, output_path, MATCHED_IDS_SCHEMA)
 
 
@@ -77,7 +67,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--output", required=True, help="matched-id table location (partitioned by batch_lo)")
     p.add_argument("--invalid-rules", default=None, help="where to write the rule lines set aside")
     p.add_argument("--batch-size", type=int, default=BATCH_SIZE)
-    p.add_argument("--batches-per-commit", type=int, default=None)
+    p.add_argument("--batches-per-commit", type=int, default=BATCHES_PER_COMMIT)
     p.add_argument("--master", default=None, help="run locally with this many cores, e.g. 8 (default: spark-submit's)")
     a = p.parse_args(argv)
     logging.basicConfig(level=logging.INFO)

@@ -15,12 +15,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionflow.operators.batches import BATCH_SIZE, batch_lo, cohort_instances
+from mentionflow.operators.batches import BATCH_SIZE, cohort_instances
 from mentionflow.operators.matching import may_match_in_sentences
 from mentionflow.operators.notes import restrict_to_ids, screened_current_notes
 from mentionflow.operators.rules import parse_rules
 from mentionflow.operators.scoring import USAGE_CLASSES, prob_column
-from mentionflow.plans.batch_run import pending_ranges, run_batches
+from mentionflow.plans.batch_run import BATCHES_PER_COMMIT, run_batches
 from mentionflow.sources.ledger import read_batches
 
 JOB = "classify"
@@ -40,25 +40,21 @@ def prediction_rows(scored: DataFrame, classes: list[str] = USAGE_CLASSES) -> Da
 
 def run_predict_job(spark: SparkSession, cohort: DataFrame, notes: DataFrame, rule_lines: DataFrame,
                     score: Callable[[DataFrame], DataFrame], ledger_path: str, output_path: str,
-                    size: int = BATCH_SIZE, batches_per_commit: int | None = None,
+                    size: int = BATCH_SIZE, batches_per_commit: int = BATCHES_PER_COMMIT,
                     classes: list[str] = USAGE_CLASSES) -> DataFrame:
     """Run the pending batches; ``score`` adds prediction and ``prob_*`` columns to instance rows.
 
     Returns every prediction written to ``output_path``.
     """
     rules, _ = parse_rules(rule_lines)
-    ranges = pending_ranges(cohort, ledger_path, JOB, size)
 
-    def build(los: list[int]) -> DataFrame:
-        lo_min, hi_max = min(los), max(los) + size
-        work = cohort.where((F.col("row_id") >= lo_min) & (F.col("row_id") < hi_max)).where(
-            batch_lo(F.col("row_id"), size).isin(los))
+    def build(work: DataFrame) -> DataFrame:
         # only the batch's notes are read, and only texts that can hold a mention are shuffled
         cur = screened_current_notes(restrict_to_ids(notes, work), lambda t: may_match_in_sentences(t, rules))
         return prediction_rows(score(cohort_instances(work, notes, rules, size, current=cur)), classes)
 
     schema = prediction_schema(classes)
-    run_batches(spark, JOB, ranges, build, output_path, ledger_path, schema, batches_per_commit)
+    run_batches(cohort, JOB, build, output_path, ledger_path, schema, size, batches_per_commit)
     return read_batches(spark, output_path, schema)
 
 
@@ -99,7 +95,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--model-labels", help="Parquet model label table (with --logits)")
     p.add_argument("--model-name", default="ends_usage_v3", help="model whose stored outputs are used")
     p.add_argument("--batch-size", type=int, default=BATCH_SIZE)
-    p.add_argument("--batches-per-commit", type=int, default=None)
+    p.add_argument("--batches-per-commit", type=int, default=BATCHES_PER_COMMIT)
     p.add_argument("--master", default=None, help="run locally with this many cores")
     a = p.parse_args(argv)
     logging.basicConfig(level=logging.INFO)

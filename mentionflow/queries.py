@@ -547,7 +547,7 @@ def incremental_instance_merge(spark: SparkSession, tables_dir: str) -> DataFram
 
     t = Tables(spark, tables_dir)
     versions, inst = new_work_path(spark, "note-versions"), new_work_path(spark, "instances")
-    return incremental_instances(spark, t.notes, _rules(t), dt.datetime(2020, 1, 1), versions, inst)
+    return incremental_instances(spark, t.notes, _rules(t), dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc), versions, inst)
 
 
 def patient_usage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

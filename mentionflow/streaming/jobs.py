@@ -21,7 +21,7 @@ from mentionflow.functions.text import lower_text
 from mentionflow.functions.time import utc_date
 from mentionflow.operators.matching import any_rule_matches, matched_rule_ids
 from mentionflow.operators.rules import Rule
-from mentionflow.sources.ledger import read_batches
+from mentionflow.sources.ledger import read_or_empty
 from mentionflow.sources.tables import SCHEMAS
 from mentionflow.operators.instances import INSTANCE_COLUMNS, extract_instances
 
@@ -99,8 +99,8 @@ def start_rule_filter(notes_stream: DataFrame, rules: list[Rule], ids_path: str,
 
 def matching_ids(spark: SparkSession, ids_path: str, first_entry_path: str) -> DataFrame:
     """(doc_id, first_entry_ts): every id with a matching version and its smallest non-null entry time."""
-    ids = read_batches(spark, ids_path, IDS_SCHEMA)
-    first = read_batches(spark, first_entry_path, FIRST_ENTRY_SCHEMA).groupBy("doc_id").agg(
+    ids = read_or_empty(spark, ids_path, IDS_SCHEMA)
+    first = read_or_empty(spark, first_entry_path, FIRST_ENTRY_SCHEMA).groupBy("doc_id").agg(
         F.min("first_entry_ts").alias("first_entry_ts"))
     return ids.join(first, "doc_id", "left")
 
@@ -116,7 +116,7 @@ def _merge_day_docs(batch: DataFrame, rules: list[Rule], day_docs_path: str) ->
         F.trunc(day, "month").alias("month"),
     )
     months = rows.select("month").distinct()
-    old = read_batches(spark, day_docs_path, DAY_DOCS_SCHEMA).join(months, "month", "left_semi")
+    old = read_or_empty(spark, day_docs_path, DAY_DOCS_SCHEMA).join(months, "month", "left_semi")
     merged = old.unionByName(rows).groupBy("month", "day", "doc_id").agg(F.max("matched").alias("matched"))
     merged = merged.checkpoint()  # the partitions read above are overwritten below
     (merged.select("day", "doc_id", "matched", "month").write.mode("overwrite")
@@ -138,7 +138,7 @@ def start_mentions_by_day(notes_stream: DataFrame, rules: list[Rule], day_docs_p
 
 def daily_counts(spark: SparkSession, day_docs_path: str) -> DataFrame:
     """(day, n_notes, n_matching) from the per-day note table."""
-    docs = read_batches(spark, day_docs_path, DAY_DOCS_SCHEMA)
+    docs = read_or_empty(spark, day_docs_path, DAY_DOCS_SCHEMA)
     return docs.groupBy("day").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_notes"), F.count_if("matched").cast("bigint").alias("n_matching")
     )
@@ -183,9 +183,9 @@ def start_extract_instances(notes_stream: DataFrame, rules: list[Rule], changes_
 def current_instances(spark: SparkSession, changes_path: str) -> DataFrame:
     """Instances of each note's latest change: the current instance table."""
     root = changes_path.rstrip("/")
-    changed = read_batches(spark, f"{root}/changed", CHANGED_SCHEMA)
+    changed = read_or_empty(spark, f"{root}/changed", CHANGED_SCHEMA)
     latest = changed.groupBy("doc_id").agg(F.max("batch_id").alias("batch_id"))
-    inst = read_batches(spark, f"{root}/instances", INSTANCE_CHANGE_SCHEMA)
+    inst = read_or_empty(spark, f"{root}/instances", INSTANCE_CHANGE_SCHEMA)
     return inst.join(latest, ["doc_id", "batch_id"]).select(*INSTANCE_COLUMNS)
 
 

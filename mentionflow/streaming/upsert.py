@@ -5,8 +5,8 @@ instances of those versions.  A batch of new rows touches some buckets; for thos
 buckets only, the current versions are recomputed, the instances of notes whose
 current version changed are replaced (or deleted when the new version has none),
 and the buckets are rewritten with dynamic partition overwrite.  Other buckets are
-not read or written.  Merging is deterministic, so replaying a batch after a stop
-gives the same tables.  Choose ``n_buckets`` so one bucket is a few hundred megabytes:
+not read or written.  Instances are written before versions: after a stop between the
+two, a replay still sees the changed notes and gives the same tables.  Choose ``n_buckets`` so one bucket is a few hundred megabytes:
 a batch rewrites every bucket it touches.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from mentionflow.operators.instances import INSTANCE_COLUMNS, extract_instances
 from mentionflow.operators.notes import NOTE_COLUMNS, current_notes
 from mentionflow.operators.rules import Rule
-from mentionflow.sources.ledger import read_batches
+from mentionflow.sources.ledger import read_or_empty
 from mentionflow.sources.tables import SCHEMAS
 
 INSTANCE_SCHEMA = ("instance_id string, doc_id bigint, sent_idx int, span_start int, span_end int, term string, "
@@ -40,7 +40,7 @@ def upsert_notes(rows: DataFrame, rules: list[Rule], versions_path: str, instanc
     spark: SparkSession = rows.sparkSession
     new = rows.select(*NOTE_COLUMNS).withColumn("bucket", bucket_of(F.col("doc_id"), n_buckets))
     touched = new.select("bucket").distinct()
-    old_versions = read_batches(spark, versions_path, VERSION_SCHEMA).join(touched, "bucket", "left_semi")
+    old_versions = read_or_empty(spark, versions_path, VERSION_SCHEMA).join(touched, "bucket", "left_semi")
     cols = [c for c in new.columns if c != "bucket"]
     merged = current_notes(old_versions.select(*cols).unionByName(new.select(*cols)))
     merged = merged.withColumn("bucket", bucket_of(F.col("doc_id"), n_buckets))
@@ -53,15 +53,15 @@ def upsert_notes(rows: DataFrame, rules: list[Rule], versions_path: str, instanc
     new_instances = extract_instances(
         changed.select("doc_id", F.lower("text").alias("text")), rules
     ).withColumn("bucket", bucket_of(F.col("doc_id"), n_buckets))
-    old_instances = read_batches(spark, instances_path, INSTANCE_SCHEMA).join(touched, "bucket", "left_semi")
+    old_instances = read_or_empty(spark, instances_path, INSTANCE_SCHEMA).join(touched, "bucket", "left_semi")
     kept = old_instances.join(changed.select("doc_id"), "doc_id", "left_anti")
     instances = kept.select(*INSTANCE_COLUMNS, "bucket").unionByName(new_instances.select(*INSTANCE_COLUMNS, "bucket"))
     # materialise both results before overwriting the partitions they were read from
     merged = merged.checkpoint()
     instances = instances.checkpoint()
-    _overwrite(merged, versions_path)
     _overwrite(instances, instances_path)
+    _overwrite(merged, versions_path)
 
 
 def read_instances(spark: SparkSession, instances_path: str) -> DataFrame:
-    return read_batches(spark, instances_path, INSTANCE_SCHEMA).select(*INSTANCE_COLUMNS)
+    return read_or_empty(spark, instances_path, INSTANCE_SCHEMA).select(*INSTANCE_COLUMNS)

@@ -43,7 +43,7 @@ def test_filter_job_result_restart_and_ledger(spark, t):
     ledger, out = fresh("ledger"), fresh("out")
     rules = parse_rules(t.rule_lines)[0]
     # a stop after writing a batch but before logging it: the rerun must not duplicate ids
-    write_batches(matched_ids(t.cohort, t.notes, rules, [1]), out)
+    write_batches(matched_ids(t.cohort, t.notes, rules), out, spark.createDataFrame([(1,)], "lo long"))
     got = run_filter_job(spark, t.cohort, t.notes, t.rule_lines, ledger, out)
     rows = [tuple(r) for r in got.collect()]
     assert len(rows) == len(set(rows))
@@ -72,6 +72,23 @@ def test_filter_job_skips_logged_batches_and_logs_empty_ones(spark):
     assert logged == [(1, 3), (10001, 0), (20001, 0)]
 
 
+def test_filter_job_rerun_replaces_batches_that_lost_their_rows(spark):
+    # made-up notes: the corrected rule matches in the second of three batches only
+    from tests.conftest import notes_frame
+
+    cohort = spark.createDataFrame([(1, 5), (2, 10005), (3, 20005)], "doc_id bigint, row_id bigint")
+    notes = notes_frame(spark, [(1, "Uses a vape pen."), (2, "A vape, a juul."), (3, "None.")])
+    rules = lambda line: spark.createDataFrame([(1, line)], "line_no int, line string")
+    out = fresh("out")
+    assert run_filter_job(spark, cohort, notes, rules("vape,noun"), fresh("ledger"), out).count() == 2
+    # the first run's ledger is lost, as after a stop before logging
+    ledger = fresh("ledger")
+    got = run_filter_job(spark, cohort, notes, rules("juul,brand"), ledger, out, batches_per_commit=2)
+    assert [tuple(r) for r in got.collect()] == [(2, 10005, 10001)]
+    assert sorted((r.lo, r.hi, r.n_rows) for r in read_ledger(spark, ledger).collect()) == [
+        (1, 10001, 0), (10001, 20001, 1), (20001, 30001, 0)]
+
+
 def test_write_predictions_sink(spark, t):
     rules = parse_rules(t.rule_lines)[0]
     scores = all_class_scores(apply_activation(t.logits, t.model_labels))
@@ -167,6 +184,29 @@ def test_incremental_merge_equals_full_extraction(spark, odd):
     assert sorted(tuple(r) for r in got.collect()) == expected
 
 
+def test_merge_stopped_between_its_writes_can_be_replayed(spark, monkeypatch):
+    # a made-up amendment of one note
+    from mentionflow.streaming import upsert
+    from tests.conftest import notes_frame
+
+    rules = parse_rules(spark.createDataFrame([(1, "vape,noun")], "line_no int, line string"))[0]
+    versions, instances = fresh("v"), fresh("i")
+    upsert.upsert_notes(notes_frame(spark, [(1, "Has a vape."), (2, "A vape.")]), rules, versions, instances, 2)
+    later = notes_frame(spark, [(1, "No vape now.")]).withColumn("entry_ts", F.lit(dt.datetime(2021, 1, 1)))
+    write = upsert._overwrite
+
+    def stop_after_one(df, path):
+        write(df, path)
+        raise InterruptedError
+
+    with monkeypatch.context() as m:
+        m.setattr(upsert, "_overwrite", stop_after_one)
+        with pytest.raises(InterruptedError):
+            upsert.upsert_notes(later, rules, versions, instances, 2)
+    upsert.upsert_notes(later, rules, versions, instances, 2)
+    assert {r.doc_id: r.context for r in upsert.read_instances(spark, instances).collect()} == {1: "no vape now.", 2: "a vape."}
+
+
 def test_funnel_instances_equal_extraction(spark, sf001):
     assert sorted(tuple(r) for r in q.funnel_instances(spark, sf001).collect()) == sorted(
         tuple(r) for r in q.extract_instances(spark, sf001).collect())

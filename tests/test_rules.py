@@ -5,22 +5,25 @@ from hypothesis import strategies as st
 from mentionflow.operators.rules import parse_rule_line, required_literals
 
 
-def test_split_at_last_comma_and_trim_category():
-    rule, reason = parse_rule_line(3, "\\bpuff \\d{1,3} (times|x)\\b,use_verb \t")
+def test_split_at_last_comma_and_trim_category(spark):
+    rule, reason = parse_rule_line(spark, 3, "\\bpuff \\d{1,3} (times|x)\\b,use_verb \t")
     assert reason is None
     assert rule.pattern == "\\bpuff \\d{1,3} (times|x)\\b"
     assert rule.category == "use_verb"
     assert rule.rule_id == 3
 
 
-def test_invalid_reasons():
-    assert parse_rule_line(1, "")[1] == "blank"
-    assert parse_rule_line(1, "  \t ")[1] == "blank"
-    assert parse_rule_line(1, None)[1] == "blank"
-    assert parse_rule_line(1, "# comment")[1] == "no_delimiter"
-    assert parse_rule_line(1, ",brand")[1] == "empty_pattern"
-    assert parse_rule_line(1, "(vapor)?,noun")[1] == "matches_empty"
-    assert parse_rule_line(1, "(unclosed,noun")[1] == "bad_pattern"
+def test_invalid_reasons(spark):
+    assert parse_rule_line(spark, 1, "")[1] == "blank"
+    assert parse_rule_line(spark, 1, "  \t ")[1] == "blank"
+    assert parse_rule_line(spark, 1, None)[1] == "blank"
+    assert parse_rule_line(spark, 1, "# comment")[1] == "no_delimiter"
+    assert parse_rule_line(spark, 1, ",brand")[1] == "empty_pattern"
+    assert parse_rule_line(spark, 1, "(vapor)?,noun")[1] == "matches_empty"
+    assert parse_rule_line(spark, 1, "(unclosed,noun")[1] == "bad_pattern"
+    # a named group as Python writes it, which Spark's expressions do not accept
+    assert parse_rule_line(spark, 1, "(?P<b>juul),brand")[1] == "bad_pattern"
+    assert parse_rule_line(spark, 1, "(?<b>juul),brand")[1] is None
 
 
 def test_required_literals_examples():

@@ -4,6 +4,7 @@ import datetime as dt
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from mentionflow import queries as q
 from mentionflow.operators.batches import global_row_number
@@ -38,6 +39,13 @@ def test_global_row_number_is_dense_and_ordered(spark):
     assert got == [(d, i + 1) for i, d in enumerate(range(0, 5000, 7))]
 
 
+def test_global_row_number_of_many_rows_with_other_columns(spark):
+    n = 1_000_000
+    df = spark.range(n).select(F.col("id").alias("doc_id"), F.sha2(F.col("id").cast("string"), 256).alias("other")).repartition(7, "other")
+    wrong = global_row_number(df, "doc_id", n_ranges=6).where("row_id != doc_id + 1")
+    assert wrong.count() == 0
+
+
 def test_assign_row_ids(spark, t, sf001):
     rules = [(r.rule_id, r.pattern, r.category) for r in parse_rules(t.rule_lines)[0]]
     matching = {r.doc_id for r in t.notes.collect() if r.text and brute.matches(r.text.lower(), rules)}
