@@ -56,7 +56,8 @@ def shingle_set(text: str | None, words: int = SHINGLE_WORDS) -> np.ndarray:
     out = np.full(len(h) - size + 1, size, np.uint64)
     for i in range(size):
         out = out * FACTOR + h[i:len(h) - size + 1 + i]
-    return np.unique(_mixed(out))
+    out = np.sort(_mixed(out))
+    return out[np.append(True, out[1:] != out[:-1])]
 
 
 def _sets(df: DataFrame, percent: int) -> DataFrame:
@@ -91,15 +92,16 @@ def _first_shared(sets: DataFrame, work: Workspace, percent: int) -> DataFrame:
     found = work.save(entries.join(shared, "shingle"), "shared")
     sizes = sets.select("row", "n", F.size("counted").alias("counted"))
     early = F.when(F.col("late"), 0).otherwise(1)
-    per_set = Window.partitionBy("row")
+    in_order = Window.partitionBy("row").orderBy("late", "sets", "shingle")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # shingles of no other set come first; then the others by their number of sets
-    rank = F.col("counted") - F.sum(early).over(per_set) + F.row_number().over(per_set.orderBy("late", "sets", "shingle"))
+    rank = F.col("counted") - F.sum(early).over(whole) + F.row_number().over(in_order)
     return (
         found.join(sizes, "row").withColumn("rank", rank)
         .withColumn("needed", F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)
         .where(F.col("late") | (F.col("rank") <= F.col("needed") + 1))
         .groupBy("row", "n").agg(
-            F.array_sort(F.collect_list("shingle")).alias("pairable"),
+            F.sort_array(F.collect_list("shingle")).alias("pairable"),
             F.collect_list(F.when(F.col("late") | (F.col("rank") <= F.col("needed")), F.struct(
                 F.col("shingle").alias("list"), F.when(F.col("late"), 0).otherwise(F.col("rank")).alias("rank")))).alias("single"),
             # a list costs its entry and the comparisons with a few of its members
@@ -126,7 +128,8 @@ def light_limit(firsts: DataFrame, percent: int) -> int:
 
 def _lists(firsts: DataFrame, limit: int, percent: int) -> DataFrame:
     """Entries (list, row, n, rank) under which similar sets meet; rank 0 where the place in the set isn't known."""
-    pairs = F.flatten(F.transform("pairable", lambda a: F.transform(F.filter("pairable", lambda b: b > a), lambda b: F.xxhash64(a, b))))
+    pairs = F.flatten(F.transform("pairable", lambda a, i: F.transform(
+        F.slice("pairable", i + 2, F.size("pairable")), lambda b: F.xxhash64(a, b))))
     light = firsts.where(F.col("n") <= limit).select(F.explode(pairs).alias("list"), F.lit(0).cast("long").alias("rank"), "row", "n")
     heavy = firsts.where(F.col("n") * 100 > limit * percent).select(F.inline("single"), "row", "n")
     return light.unionByName(heavy)
@@ -140,7 +143,8 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             keep = []
             for x, y in zip(part.column("one"), part.column("two")):
                 x, y = np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)
-                both = len(x) + len(y) - len(np.union1d(x, y))
+                merged = np.sort(np.concatenate((x, y)))
+                both = np.count_nonzero(merged[1:] == merged[:-1])
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
@@ -149,17 +153,27 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _whole_sets(texts: DataFrame, needed: DataFrame) -> DataFrame:
-    """(row, set) of the needed rows, from their texts.  Keys may repeat: the digest tells which text is meant."""
+    """(row, set) of the needed rows, from their texts.  Keys may repeat: the digest tells which text is meant.
+
+    Repeated rows meet in one task and give one set there; a key split over tasks may give a few equal ones.
+    """
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = set()
         for part in parts:
-            sets = [shingle_set(t.as_py()).tobytes() for t in part.column("text")]
-            same = [hashlib.blake2b(s, digest_size=16).digest() == d.as_py() for s, d in zip(sets, part.column("digest"))]
-            yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(sets, pa.binary())], ["row", "set"]).filter(pa.array(same, pa.bool_()))
+            rows, sets = [], []
+            for row, digest, text in zip(part.column("row").to_pylist(), part.column("digest"), part.column("text")):
+                if row not in found:
+                    s = shingle_set(text.as_py()).tobytes()
+                    if hashlib.blake2b(s, digest_size=16).digest() == digest.as_py():
+                        found.add(row)
+                        rows.append(row)
+                        sets.append(s)
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), pa.array(sets, pa.binary())], ["row", "set"])
 
     wanted = needed.withColumnRenamed("key", "wanted")
     return texts.join(wanted, F.col("key").eqNullSafe(F.col("wanted"))).select("row", "digest", "text").mapInArrow(
-        run, "row long, set binary").dropDuplicates(["row"])
+        run, "row long, set binary")
 
 
 def group_similar_texts(df: DataFrame, key: str, text: str, percent: int = PERCENT) -> DataFrame:
