@@ -136,7 +136,7 @@ def _lists(firsts: DataFrame, limit: int, percent: int) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough."""
+    """Components (a, b) of the pairs (row_a, row_b) whose whole sets are similar enough."""
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
@@ -148,8 +148,10 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    one, two = (sets.select(F.col("row").alias(k), F.col("set").alias(s)) for k, s in (("a", "one"), ("b", "two")))
-    return pairs.join(one, "a").join(two, "b").select("a", "b", "one", "two").mapInArrow(run, "a long, b long")
+    # later rounds compare few sets: the others stay where they are
+    compared = sets.join(pairs.select(F.explode(F.array("row_a", "row_b")).alias("row")), "row", "left_semi")
+    one, two = (compared.select(F.col("row").alias(k), F.col("set").alias(s)) for k, s in (("row_a", "one"), ("row_b", "two")))
+    return pairs.join(one, "row_a").join(two, "row_b").select("a", "b", "one", "two").mapInArrow(run, "a long, b long")
 
 
 def _whole_sets(texts: DataFrame, needed: DataFrame) -> DataFrame:
@@ -176,6 +178,13 @@ def _whole_sets(texts: DataFrame, needed: DataFrame) -> DataFrame:
         run, "row long, set binary")
 
 
+def _merged(df: DataFrame, merged: DataFrame) -> DataFrame:
+    """Replace ``component`` by the one it was merged into."""
+    into = merged.withColumnRenamed("component", "into")
+    return df.join(into, F.col("component") == F.col("node"), "left").withColumn(
+        "component", F.coalesce("into", "component")).drop("node", "into")
+
+
 def group_similar_texts(df: DataFrame, key: str, text: str, percent: int = PERCENT) -> DataFrame:
     """Per row: key, n_shingles and component_id, the smallest key reachable by links.
 
@@ -197,16 +206,10 @@ def group_similar_texts(df: DataFrame, key: str, text: str, percent: int = PERCE
     needed = rows.join(lists.select("row").distinct(), "row", "left_semi").select("row", "key", "digest")
     sets = work.save(_whole_sets(texts, needed), "whole-sets")
 
-    groups, links = None, None
+    # a component is named by its smallest row; each round merges components and goes on with the lists that hold several
+    open_lists = lists.withColumn("component", F.col("row"))
+    named = classes.select("digest", "least", F.col("row").alias("component"))
     for i in range(STAR_ROUNDS + 1):
-        open_lists = lists.withColumn("component", F.col("row"))
-        if groups is not None:
-            open_lists = (
-                lists.join(groups, lists.row == groups.node, "left")
-                .select("list", "row", "n", "rank", F.coalesce("component", "row").alias("component"))
-            )
-            mixed = open_lists.groupBy("list").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
-            open_lists = open_lists.join(mixed.select("list"), "list", "left_semi")
         if i < STAR_ROUNDS:
             order = F.struct(F.xxhash64("row", F.lit(i)).alias("order"), "row", "n", "rank", "component")
             other = open_lists.groupBy("list").agg(F.min(order).alias("o")).select("list", "o.*")
@@ -219,15 +222,20 @@ def group_similar_texts(df: DataFrame, key: str, text: str, percent: int = PERCE
             (F.col("component") != F.col("component2"))
             & (F.col("rank") + common <= F.col("n") + 1) & (F.col("rank2") + common <= F.col("n2") + 1)
         )
-        pairs = (
-            open_lists.join(other, "list").where(near)
-            .select(F.least("row", "row2").alias("a"), F.greatest("row", "row2").alias("b")).distinct()
-        )
-        found = work.save(_similar(pairs, sets, percent), f"links-{i}")
-        links = found if links is None else links.unionByName(found)
-        groups = work.save(connected(links, work, f"groups-{i}"), f"components-{i}")
+        ends = F.array_sort(F.array(F.struct("row", "component"), F.struct(F.col("row2").alias("row"), F.col("component2").alias("component"))))
+        pairs = work.save(
+            open_lists.join(other, "list").where(near).select(ends.alias("e")).select(
+                F.col("e")[0]["row"].alias("row_a"), F.col("e")[1]["row"].alias("row_b"),
+                F.col("e")[0]["component"].alias("a"), F.col("e")[1]["component"].alias("b")).distinct(), f"pairs-{i}")
+        merged = work.save(connected(_similar(pairs, sets, percent), work, f"groups-{i}"), f"components-{i}")
+        named = _merged(named, merged)
+        if i < STAR_ROUNDS:
+            moved = _merged(open_lists, merged)
+            mixed = moved.groupBy("list").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
+            open_lists = work.save(moved.join(mixed.select("list"), "list", "left_semi"), f"lists-{i + 1}")
+            if open_lists.isEmpty():
+                break
 
-    named = classes.join(groups, classes.row == groups.node, "left").select("digest", "least", F.coalesce("component", "row").alias("component"))
     smallest = named.groupBy("component").agg(F.min("least").alias("component_id"))
     by_set = named.join(smallest, "component").select("digest", "component_id")
     return work.finish(
