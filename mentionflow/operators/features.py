@@ -95,15 +95,14 @@ def word2vec_features(gold: DataFrame, vector_size: int = 50, min_count: int = 1
     return model.transform(docs).select("instance_id", "label", vector_to_array("vec").alias("features"))
 
 
-def encoder_features(gold: DataFrame) -> DataFrame:
-    """(instance_id, label, features array<double>): the stored encoder embedding of each context.
+def encoder_features(gold: DataFrame, encoder) -> DataFrame:
+    """(instance_id, label, features array<double>): each context's vector from a text encoder.
 
-    The annotated examples carry a 16-dimension clinical-encoder vector; contexts
-    without one are left out.
+    ``encoder`` is an ``inference.OnnxScorer`` whose model has an output named embedding.
     """
-    return gold.where(F.col("embedding").isNotNull()).select(
-        "instance_id", "label", F.transform("embedding", lambda v: v.cast("double")).alias("features")
-    )
+    contexts = gold.select("instance_id", "label", "context")
+    return encoder.outputs(contexts, "features", "embedding").select(
+        "instance_id", "label", F.col("features").cast("array<double>").alias("features"))
 
 
 def as_vector(df: DataFrame, col: str = "features") -> DataFrame:

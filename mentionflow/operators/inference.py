@@ -13,7 +13,6 @@ alike.  Two kinds are provided:
 
 from __future__ import annotations
 
-import json
 import sys
 import types
 from collections.abc import Iterator
@@ -63,16 +62,16 @@ def _worker_cache() -> dict:
     return mod.store
 
 
-def _onnx_session(path: str):
+def _onnx_session(model: str | bytes):
     cache = _worker_cache()
-    key = ("onnx", path)
+    key = ("onnx", model)
     if key not in cache:
         import onnxruntime as ort
 
         opts = ort.SessionOptions()
         opts.graph_optimization_level = ort.GraphOptimizationLevel.ORT_ENABLE_ALL
         opts.intra_op_num_threads = 1
-        cache[key] = ort.InferenceSession(path, sess_options=opts, providers=["CPUExecutionProvider"])
+        cache[key] = ort.InferenceSession(model, sess_options=opts, providers=["CPUExecutionProvider"])
     return cache[key]
 
 
@@ -83,11 +82,12 @@ def _tokenizer(spec: str):
         from tokenizers import Tokenizer
 
         cache[key] = Tokenizer.from_str(spec) if spec.lstrip().startswith("{") else Tokenizer.from_file(spec)
+        cache[key].no_padding()
     return cache[key]
 
 
 def encode_batch(tokenizer_spec: str, texts: list[str], max_length: int) -> list[list[int]]:
-    """Token ids of each text, truncated to ``max_length`` when it is positive."""
+    """Token ids of each text, truncated as the tokenizer defines, and to ``max_length`` when it is positive."""
     tok = _tokenizer(tokenizer_spec)
     encs = tok.encode_batch([t if t is not None else "" for t in texts])
     ids = [e.ids for e in encs]
@@ -95,7 +95,7 @@ def encode_batch(tokenizer_spec: str, texts: list[str], max_length: int) -> list
 
 
 def tokenize_contexts(df: DataFrame, tokenizer_spec: str, max_length: int, text_col: str = "context") -> DataFrame:
-    """Add ``input_ids``: the tokenizer's ids of each context, truncated to ``max_length``.
+    """Add ``input_ids``: the tokenizer's ids of each context, truncated to ``max_length`` when it is positive.
 
     ``tokenizer_spec`` is a tokenizer JSON string or a path readable by every worker.
     """
@@ -110,14 +110,16 @@ class OnnxScorer:
     """Logits of an ONNX sequence classifier, scored in Arrow batches on the executors.
 
     The model takes ``input_ids`` (and ``attention_mask`` when it declares one), int64
-    of shape [batch, length], and its first output is the logits [batch, n_labels].
+    of shape [batch, length], and its first output is the logits [batch, n_labels].  A model that also
+    returns a context vector serves as an encoder through ``outputs``.  The model is a path that
+    every worker can read, or the file's bytes.
     Each Arrow batch is scored in chunks of ``batch_size`` rows, each padded to its own
     longest sequence, which bounds the model's memory per call.
     """
 
-    def __init__(self, model_path: str, tokenizer_spec: str, labels: list[str], max_length: int,
+    def __init__(self, model: str | bytes, tokenizer_spec: str, labels: list[str], max_length: int,
                  text_col: str = "context", pad_id: int = 0, batch_size: int = 64):
-        self.model_path = model_path
+        self.model = model
         self.tokenizer_spec = tokenizer_spec
         self.labels = list(labels)
         self.max_length = max_length
@@ -126,16 +128,20 @@ class OnnxScorer:
         self.batch_size = batch_size
 
     def logits(self, df: DataFrame) -> DataFrame:
-        model_path, spec, max_len, col, pad = self.model_path, self.tokenizer_spec, self.max_length, self.text_col, self.pad_id
+        return self.outputs(df, "logits")
+
+    def outputs(self, df: DataFrame, column: str, output: str | None = None) -> DataFrame:
+        """Add ``column``: the model's output of the name ``output``, by default its first."""
+        model, spec, max_len, col, pad = self.model, self.tokenizer_spec, self.max_length, self.text_col, self.pad_id
         chunk = max(1, int(self.batch_size))
-        schema = T.StructType(df.schema.fields + [T.StructField("logits", T.ArrayType(T.FloatType()))])
+        schema = T.StructType(df.schema.fields + [T.StructField(column, T.ArrayType(T.FloatType()))])
 
         def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            sess = _onnx_session(model_path)
+            sess = _onnx_session(model)
             names = {i.name for i in sess.get_inputs()}
             for pdf in batches:
                 if pdf.empty:
-                    yield pdf.assign(logits=pd.Series([], dtype=object))
+                    yield pdf.assign(**{column: pd.Series([], dtype=object)})
                     continue
                 ids = encode_batch(spec, pdf[col].tolist(), max_len)
                 outs = []
@@ -150,12 +156,25 @@ class OnnxScorer:
                     feed = {"input_ids": arr}
                     if "attention_mask" in names:
                         feed["attention_mask"] = mask
-                    outs.extend(sess.run(None, feed)[0].astype(np.float32))
-                yield pdf.assign(logits=outs)
+                    outs.extend(sess.run([output] if output else None, feed)[0].astype(np.float32))
+                yield pdf.assign(**{column: outs})
 
         return df.mapInPandas(score, schema)
 
 
+def stored_model(files: DataFrame, model_name: str) -> OnnxScorer:
+    """The classifier kept in a table of model files as model.onnx and tokenizer.json.
+
+    One model's two files are read here; the tokenizer's own truncation applies.
+    """
+    rows = files.where(F.col("model_name") == model_name).select("file_name", "content").collect()
+    found = {r.file_name: bytes(r.content) for r in rows}
+    missing = {"model.onnx", "tokenizer.json"} - found.keys()
+    if missing:
+        raise ValueError(f"model {model_name} lacks {', '.join(sorted(missing))}")
+    return OnnxScorer(found["model.onnx"], found["tokenizer.json"].decode("utf-8"), USAGE_CLASSES, max_length=0)
+
+
 def label_scores(df: DataFrame, labels: list[str], problem_type: str | None = "single_label_classification",
                  function_to_apply: str | None = None, classes: list[str] | None = None) -> DataFrame:
     """Add ``scores``, ``prediction`` and one ``prob_*`` column per class from the ``logits`` column."""
@@ -169,18 +188,3 @@ def label_scores(df: DataFrame, labels: list[str], problem_type: str | None = "s
     for i, c in enumerate(classes or labels):
         scored = scored.withColumn(prob_column(c), F.element_at("scores", i + 1))
     return scored
-
-
-def word_tokenizer_json(vocabulary: list[str], unk: str = "[UNK]", pad: str = "[PAD]") -> str:
-    """A word-level tokenizer (lower-case, split on non-letters) over ``vocabulary``, as JSON."""
-    vocab = {pad: 0, unk: 1}
-    for w in vocabulary:
-        vocab.setdefault(w, len(vocab))
-    spec = {
-        "version": "1.0", "truncation": None, "padding": None, "added_tokens": [],
-        "normalizer": {"type": "Lowercase"},
-        "pre_tokenizer": {"type": "Split", "pattern": {"Regex": r"[^\p{L}\p{N}]+"}, "behavior": "Removed", "invert": False},
-        "post_processor": None, "decoder": None,
-        "model": {"type": "WordLevel", "vocab": vocab, "unk_token": unk},
-    }
-    return json.dumps(spec)

@@ -98,8 +98,11 @@ def mlp_classifier(gold: DataFrame, feature_set: str = "embedding_term_template"
 
 
 def tfidf_pipeline(estimator, text_col: str = "context") -> Pipeline:
-    """Tokens -> counts -> IDF weights ln((N + 1) / (df + 1)) -> ``estimator``, fitted on training rows only."""
-    cv = CountVectorizer(inputCol="_tokens", outputCol="_tf", minDF=1.0, vocabSize=1 << 22)
+    """Tokens -> counts -> IDF weights ln((N + 1) / (df + 1)) -> ``estimator``, fitted on training rows only.
+
+    Every token of the training rows gets a place: the vocabulary size is the largest that Spark accepts.
+    """
+    cv = CountVectorizer(inputCol="_tokens", outputCol="_tf", minDF=1.0, vocabSize=2**31 - 1)
     idf = IDF(inputCol="_tf", outputCol="features")
     return Pipeline(stages=[cv, idf, estimator])
 

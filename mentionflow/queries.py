@@ -1,8 +1,8 @@
 """Named queries over a folder of input tables: each takes (spark, tables_dir) and returns a DataFrame.
 
 The folder holds one Parquet file per table (notes, cohort, rule_lines, key_terms,
-note_templates, run_log, examples, logits, model_labels, model_runs).  These
-functions only wire tables to operators; the operators hold the logic.
+note_templates, run_log, examples, logits, model_labels, model_files,
+model_runs).  These functions only wire tables to operators; the operators hold the logic.
 """
 
 from __future__ import annotations
@@ -19,9 +19,8 @@ from mentionflow.sources.tables import Tables
 
 PATIENT_COLUMNS = ["patient_id"]
 
-# Vocabulary size of the word tokenizer learned from annotated contexts: the most frequent words
-# get ids, every other word maps to the unknown token, so no context is shortened by it.
-WORD_VOCABULARY_SIZE = 30_000
+# the exported classifier and encoder kept in the model_files table
+STORED_MODEL = "ends_usage_small"
 
 
 def _rules(t: Tables):
@@ -381,10 +380,12 @@ def word2vec_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encoder_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored encoder embedding of each gold instance."""
+    """Vector of each gold instance's context from the stored encoder."""
     from mentionflow.operators.features import encoder_features as enc
+    from mentionflow.operators.inference import stored_model
 
-    return enc(_gold(Tables(spark, tables_dir)))
+    t = Tables(spark, tables_dir)
+    return enc(_gold(t), stored_model(t.model_files, STORED_MODEL))
 
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -481,24 +482,34 @@ def end_to_end_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(*keep, *[c for c in scored.columns if c.startswith("prob_")])
 
 
+def _contexts(t: Tables) -> DataFrame:
+    return instances.extract_instances(_screened(t), _rules(t)).select("instance_id", "context")
+
+
 def score_contexts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw logits of the example-trained classifier for every instance context."""
+    """Raw logits of the stored classifier for every instance context."""
+    from mentionflow.operators.inference import stored_model
+
+    t = Tables(spark, tables_dir)
+    return stored_model(t.model_files, STORED_MODEL).logits(_contexts(t)).select("instance_id", "logits")
+
+
+def onnx_usage_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usage label and class probabilities of every instance context from the stored classifier."""
+    from mentionflow.operators.inference import label_scores, stored_model
+
     t = Tables(spark, tables_dir)
-    inst = instances.extract_instances(_screened(t), _rules(t))
-    return _trained_scorer(t).logits(inst.select("instance_id", "context")).select("instance_id", "logits")
+    model = stored_model(t.model_files, STORED_MODEL)
+    scored = label_scores(model.logits(_contexts(t)), model.labels)
+    return scored.select("instance_id", "prediction", *[scoring.prob_column(c) for c in model.labels])
 
 
 def tokenize_contexts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Token ids of each instance context under a word tokenizer learned from the annotated contexts."""
-    from mentionflow.operators.features import tokens
-    from mentionflow.operators.inference import tokenize_contexts as tok, word_tokenizer_json
+    """Token ids of each instance context for the stored classifier, truncated as its tokenizer defines."""
+    from mentionflow.operators.inference import stored_model, tokenize_contexts as tok
 
     t = Tables(spark, tables_dir)
-    words = _gold(t).select(F.explode(tokens(F.col("context"))).alias("w")).groupBy("w").count()
-    vocab = [r.w for r in words.orderBy(F.desc("count"), "w").limit(WORD_VOCABULARY_SIZE).collect()]
-    max_len = t.model_labels.where(F.col("model_name") == "ends_usage_v3").agg(F.max("max_length")).first()[0] or 512
-    inst = instances.extract_instances(_screened(t), _rules(t)).select("instance_id", "context")
-    out = tok(inst, word_tokenizer_json(vocab), int(max_len))
+    out = tok(_contexts(t), stored_model(t.model_files, STORED_MODEL).tokenizer_spec, 0)
     return out.select("instance_id", "input_ids", F.size("input_ids").cast("int").alias("n_tokens"))
 
 
@@ -556,7 +567,10 @@ def patient_usage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     cur = _screened(t, ["patient_id", "reference_ts"])
     inst = instances.extract_instances(cur, _rules(t))
     scores = scoring.all_class_scores(scoring.apply_activation(t.logits, t.model_labels))
-    usage = scores.where(F.col("model_name") == "ends_usage_v3").select("instance_id", "prediction").distinct()
+    # an instance scored more than once counts once, with its surest prediction
+    surest = F.struct(F.greatest(*[scoring.prob_column(c) for c in scoring.USAGE_CLASSES]), "prediction")
+    usage = scores.where(F.col("model_name") == "ends_usage_v3").groupBy("instance_id").agg(
+        F.max_by("prediction", surest).alias("prediction"))
     return reports.patient_usage_summary(inst.join(usage, "instance_id"), cur)
 
 

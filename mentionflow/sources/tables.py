@@ -27,6 +27,7 @@ SCHEMAS: dict[str, str] = {
         "model_name string, label_index int, label string, problem_type string, "
         "max_length int, activation string"
     ),
+    "model_files": "file_id bigint, model_name string, file_name string, content binary",
     "model_runs": "model string, feature_set string, instance_id string, scores array<double>",
 }
 

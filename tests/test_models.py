@@ -75,11 +75,8 @@ def test_held_out_accuracy(spark, data_root, name, floor):
     assert {r.prediction for r in rows} <= set(CLASSES)
 
 
-def test_word2vec_and_encoder_features(spark, sf001):
+def test_word2vec_features(spark, sf001):
     gold = gold_labels(Tables(spark, sf001).examples).collect()
     w2v = q.word2vec_features(spark, sf001).collect()
     assert {r.instance_id for r in w2v} == {g.instance_id for g in gold}
     assert {len(r.features) for r in w2v} == {50}
-    enc = {r.instance_id: r.features for r in q.encoder_features(spark, sf001).collect()}
-    exp = {g.instance_id: [float(x) for x in g.embedding] for g in gold if g.embedding is not None}
-    assert enc == exp
