@@ -1,7 +1,7 @@
 """Secrets in texts: well-known shapes, and literals assigned to names that sound secret.
 
 The second part lexes assignments as source code and configuration files write them
-(``name = "literal"``, ``"name": "literal"``, ``name: literal``, ``name = OTHER``) into pairs of name and value.  A value that
+(``name = "literal"``, ``name: type = "literal"``, ``"name": "literal"``, ``name: literal``, ``name = OTHER``) into names and value.  A value that
 is a name stands for the literal assigned to that name earlier in the text.  A literal counts
 as a secret when the name's words and the literal's look score high enough together.
 """
@@ -23,12 +23,20 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 LEAST_VALUE, LEAST_ACCESS = 6, 20
 
-PAIR = re.compile(
-    r"""(?P<q>["']?)(?P<name>[A-Za-z_][\w.\-]{0,80})(?P=q)\x20*(?::=|=>|[:=])(?!=)\x20*"""
-    r"""(?:"(?P<double>(?:[^"\\\n]|\\.)*)"|'(?P<single>(?:[^'\\\n]|\\.)*)'|(?P<bare>[^\s,;(){}\[\]"'<>]+))""")
+# a name and the sign after it; ``var name type =`` has the name before the type
+TARGET = re.compile(
+    r"""(?:\b(?i:var|const|declare)\x20+@?(?P<declared>\w{1,80})\x20+)?(?P<q>["']?)(?P<name>[A-Za-z_][\w.\-]{0,80})(?P=q)"""
+    r"""(?:\[\w*\]|\(\d+\))?\x20*(?P<sign>:=|=>|[:=])(?!=)\x20*""")
+# a type, or another name of the same value, and the sign after it
+_TYPE = r"""(?:[\w.&*?!\]>]+|::|'\w+\x20|[\[<][^\]>=\n]{0,80}){1,12}"""
+MORE = re.compile(rf"""(?=(?P<more>{_TYPE}(?:\x20*\|\x20*{_TYPE}){{0,12}}))(?P=more)(?:\x20+:?=(?![=>])\x20*|:?=(?=["']))""")
+QUOTED = re.compile(r""""((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'""")
+BARE = re.compile(r"""[^\s,;(){}\[\]"'<>]+""")
 NAME = re.compile(r"[A-Za-z_][\w.]*")
 WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
-PLACEHOLDER = re.compile(r"(?i)(.)\1*$|\$|%\(|change.?me|example|placeholder|your.|dummy|redacted|null$|none$|true$|false$|https?://")
+PLACEHOLDER = re.compile(r"(?i)(.)\1*$|%\(|change.?me|example|placeholder|your.|dummy|redacted|null$|none$|true$|false$|https?://")
+# nothing but variables to fill in: $NAME, ${name}, $(command)
+REFERENCES = re.compile(r"(?:\$(?:\{[^}]*\}|\([^)]*\)|(?:[A-Z_][A-Z0-9_]*|[A-Za-z_]+[0-9]*)(?!\w))[^\w$]*)+")
 
 # how strongly a word of a name suggests a secret; pairs such as "private key" count as one word
 NAME_SCORES = {
@@ -45,28 +53,59 @@ def name_score(name: str) -> float:
     return max((NAME_SCORES.get(w, 0.0) for w in words + pairs), default=0.0)
 
 
-def literal_score(value: str) -> float:
-    """0 for placeholders and short or plain values, up to 1 for long mixed ones."""
-    if len(value) < 8 or " " in value or PLACEHOLDER.match(value):
+def literal_score(value: str, quoted: bool = True) -> float:
+    """0 for placeholders, variables and short values, up to 1 for long mixed ones.  Without quotes, ``$`` starts an expression."""
+    if len(value) < 8 or PLACEHOLDER.match(value) or (REFERENCES.fullmatch(value) if quoted else value[0] == "$"):
         return 0.0
-    kinds = sum(bool(re.search(p, value)) for p in ("[a-z]", "[A-Z]", "[0-9]", r"[^\w]"))
+    kinds = sum(bool(re.search(p, value)) for p in ("[a-z]", "[A-Z]", "[0-9]", r"[^\w\s]"))
     return min(1.0, 0.2 * (kinds - 1) + len(set(value)) / 24 + len(value) / 80)
 
 
 def assigned_literals(text: str) -> list[tuple[int, int]]:
-    """Spans of secret literals by the names they are assigned to, directly or through a constant."""
+    """Spans of secret literals by the names they are assigned to, directly or through a constant.
+
+    In ``a: b = "literal"`` b can be a type or a name, so both count.  Of nested spans the outermost is given.
+    """
     constants: dict[str, tuple[int, int]] = {}
+    types = set()
     found = set()
-    for m in PAIR.finditer(text):
-        group = m.lastgroup
-        span = m.span(group)
-        if group == "bare" and NAME.fullmatch(m[group]) and m[group] in constants:
-            span = constants[m[group]]
-        constants[m["name"]] = span
-        score = name_score(m["name"])
-        if score and (value := literal_score(text[span[0]:span[1]])) and score + value >= LEAST_SCORE:
+    at = bare_end = 0
+    last = (0, 0)
+    while m := TARGET.search(text, at):
+        names, sign, at = [m["name"]], m["sign"], m.end()
+        if m["declared"]:
+            names.insert(0, m["declared"])
+        while more := MORE.match(text, at):
+            names.append(more["more"])
+            if sign == ":":
+                types.add(more["more"])
+            sign, at = "=", more.end()
+        if value := QUOTED.match(text, at):
+            span = value.span(value.lastindex)
+            at = value.end()
+        else:
+            # the search goes on at the start of a bare value, which can hold assignments too
+            if at >= bare_end:
+                bare = BARE.match(text, at)
+                if not bare:
+                    continue
+                bare_end = bare.end()
+            span = at, bare_end
+            if NAME.fullmatch(text, *span) and (name := text[at:bare_end]) in constants and not (sign == ":" and name in types):
+                span = constants[name]
+        constants.update(dict.fromkeys(names, span))
+        score = max(map(name_score, names))
+        if last[0] <= span[0] and span[1] <= last[1]:
+            continue
+        if score and (value := literal_score(text[span[0]:span[1]], text[span[0] - 1] in "\"'")) and score + value >= LEAST_SCORE:
             found.add(span)
-    return sorted(found)
+            last = span
+    outer, end = [], 0
+    for span in sorted(found, key=lambda s: (s[0], -s[1])):
+        if span[1] > end:
+            outer.append(span)
+            end = span[1]
+    return outer
 
 
 def secret_spans(text: str) -> list[tuple[str, int, int]]:

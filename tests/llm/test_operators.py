@@ -91,6 +91,20 @@ def test_secret_spans():
     assert secret_scan.secret_spans("") == []
 
 
+@pytest.mark.parametrize("text", [
+    # invented credentials; the bar signs enclose what must be found
+    'db_password: str = "|Zx91kQp0s8Lm|"', "const dbPwd: string = '|Zx91kQp0s8Lm|'", 'settings: db_pwd = "|Zx91kQp0s8Lm|"',
+    'db_pwd: Optional[str] = "|Zx91kQp0s8Lm|"', "const DB_PWD: &'static str = \"|Zx91kQp0s8Lm|\"", 'var dbPwd string = "|Zx91kQp0s8Lm|"',
+    'K = "|Zx91kQp0s8Lm|"\ndb_pwd: str = K', 'db_pwd = x = "|Zx91kQp0s8Lm|"', "--set=db_pwd=|Zx91kQp0s8Lm|", "db_pwd=|Pa55=word12x|",
+    'passphrase = "|four plain words here|"', 'db_pwd = "|$ecr3tPa55word|"',
+    'db_pwd = "$DB_PWD"', 'db_pwd = "${user}:${word}"', 'f(x: str = "Zx91kQp0s8Lm", db_pwd: str)',
+])
+def test_secrets_in_declarations_and_phrases(text):
+    parts = text.split("|")
+    want = [("literal", len(parts[0]), len(parts[0] + parts[1]))] if len(parts) > 1 else []
+    assert secret_scan.secret_spans("".join(parts)) == want
+
+
 def test_tree_concatenation_equals_the_library():
     from tokenizers import Tokenizer
 
