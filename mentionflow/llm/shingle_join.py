@@ -12,6 +12,10 @@ The boundary is the size at which the two kinds of entries cost least together.
 Groups need links, not all pairs.  In each list all members are compared with one of them, a few times with another
 one; after that only members that are still in different groups are compared pairwise.  Similarities are
 computed on whole sets.
+
+To save work only some shingles of a set are put in order by their frequency, so a passage that many unlike texts
+quote can be among the first.  Sets that are still to be compared in large lists are entered anew with all their shingles in
+order, which puts the passage last.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mentionflow.llm.components import connected
@@ -32,6 +36,8 @@ PERCENT = 75
 # share of the hash range in which shingles are counted
 COUNTED = 0.28
 STAR_ROUNDS = 3
+# lists with more members are replaced before their members are compared pairwise
+LARGE_LIST = 50
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -84,12 +90,12 @@ def _sets(df: DataFrame, percent: int) -> DataFrame:
     return df.mapInArrow(run, "key long, n long, digest binary, counted array<long>, rest array<long>")
 
 
-def _first_shared(sets: DataFrame, work: Workspace, percent: int) -> DataFrame:
+def _first_shared(sets: DataFrame, work: Workspace, percent: int, name: str = "shared") -> DataFrame:
     """Per set, its first shingles that other sets hold too: row, n, shingles (with their counts) and ``first``."""
     entries = sets.where("n > 2").select("row", F.explode("counted").alias("shingle"), F.lit(False).alias("late")).unionByName(
         sets.where("n > 2 and size(rest) > 0").select("row", F.explode("rest").alias("shingle"), F.lit(True).alias("late")))
     shared = entries.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
-    found = work.save(entries.join(shared, "shingle"), "shared")
+    found = work.save(entries.join(shared, "shingle"), name)
     sizes = sets.select("row", "n", F.size("counted").alias("counted"))
     early = F.when(F.col("late"), 0).otherwise(1)
     in_order = Window.partitionBy("row").orderBy("late", "sets", "shingle")
@@ -135,6 +141,45 @@ def _lists(firsts: DataFrame, limit: int, percent: int) -> DataFrame:
     return light.unionByName(heavy)
 
 
+def _shared_lists(firsts: DataFrame, percent: int) -> DataFrame:
+    """The entries of all lists with several members."""
+    entries = _lists(firsts, light_limit(firsts, percent), percent)
+    several = entries.groupBy("list").agg(F.count("*").alias("members")).where("members > 1").select("list")
+    return entries.join(several, "list")
+
+
+def split_large_lists(lists: DataFrame, sets: DataFrame, work: Workspace, percent: int) -> DataFrame:
+    """Replace large lists (list, rank, row, n) by lists in which their members meet by their rarest shingles of all.
+
+    Similar sets that met in a large list are both entered anew, so they meet again.
+    """
+
+    def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            shingles = [np.frombuffer(s.as_py(), np.int64) for s in part.column("set")]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("row"), pa.array(map(len, shingles), pa.int64()), pa.array(shingles, pa.list_(pa.int64())),
+                 pa.array([[]] * len(shingles), pa.list_(pa.int64()))], ["row", "n", "counted", "rest"])
+
+    large = work.save(lists.groupBy("list").agg(F.count("*").alias("members")).where(F.col("members") > LARGE_LIST).select("list"), "large")
+    if large.isEmpty():
+        return lists
+    crowded = lists.join(large, "list", "left_semi").select("row").distinct()
+    whole = sets.join(crowded, "row", "left_semi").dropDuplicates(["row"]).select("row", "set").mapInArrow(
+        run, "row long, n long, counted array<long>, rest array<long>")
+    whole = work.save(whole, "crowded")
+    firsts = work.save(_first_shared(whole, work, percent, "shared-by-crowded"), "firsts-of-crowded")
+    anew = _shared_lists(firsts, percent).withColumn("list", F.xxhash64("list", F.lit("anew")))
+    return lists.join(large, "list", "left_anti").select("list", "rank", "row", "n").unionByName(anew)
+
+
+def _near(percent: int) -> Column:
+    """Whether two entries of a list, the second one's columns ending in 2, leave room for enough common shingles."""
+    # shingles that similar sets of these sizes share; the first of them leaves room for the others in both
+    common = F.ceil((F.col("n") + F.col("n2")) * percent / (100 + percent))
+    return (F.col("rank") + common <= F.col("n") + 1) & (F.col("rank2") + common <= F.col("n2") + 1)
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Components (a, b) of the pairs (row_a, row_b) whose whole sets are similar enough."""
 
@@ -185,13 +230,8 @@ def _merged(df: DataFrame, merged: DataFrame) -> DataFrame:
         "component", F.coalesce("into", "component")).drop("node", "into")
 
 
-def group_similar_texts(df: DataFrame, key: str, text: str, percent: int = PERCENT) -> DataFrame:
-    """Per row: key, n_shingles and component_id, the smallest key reachable by links.
-
-    Texts link when their shingle sets have ``percent`` or more of their union in common.  Empty texts and nulls link with
-    nothing.  Repeated rows are equal texts; a null key has no order and names a group only if all its keys are null.
-    """
-    work = Workspace(df.sparkSession, "shingle-join")
+def _candidates(df: DataFrame, key: str, text: str, percent: int, work: Workspace) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Rows with their set's size and digest, one row per distinct set, lists in which similar sets meet, and their whole sets."""
     texts = df.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     rows = work.save(_sets(texts, percent).withColumn("row", F.monotonically_increasing_id()), "sets")
     # one set stands for all equal ones
@@ -199,12 +239,19 @@ def group_similar_texts(df: DataFrame, key: str, text: str, percent: int = PERCE
         rows.where("n > 0").groupBy("digest").agg(F.min("row").alias("row"), F.min("key").alias("least")), "classes")
     firsts = work.save(
         _first_shared(rows, work, percent).join(classes.select("row"), "row", "left_semi"), "firsts")
-    limit = light_limit(firsts, percent)
-    entries = _lists(firsts, limit, percent)
-    several = entries.groupBy("list").agg(F.count("*").alias("members")).where("members > 1").select("list")
-    lists = work.save(entries.join(several, "list"), "lists")
+    lists = work.save(_shared_lists(firsts, percent), "lists")
     needed = rows.join(lists.select("row").distinct(), "row", "left_semi").select("row", "key", "digest")
-    sets = work.save(_whole_sets(texts, needed), "whole-sets")
+    return rows, classes, lists, work.save(_whole_sets(texts, needed), "whole-sets")
+
+
+def group_similar_texts(df: DataFrame, key: str, text: str, percent: int = PERCENT) -> DataFrame:
+    """Per row: key, n_shingles and component_id, the smallest key reachable by links.
+
+    Texts link when their shingle sets have ``percent`` or more of their union in common.  Empty texts and nulls link with
+    nothing.  Repeated rows are equal texts; a null key has no order and names a group only if all its keys are null.
+    """
+    work = Workspace(df.sparkSession, "shingle-join")
+    rows, classes, lists, sets = _candidates(df, key, text, percent, work)
 
     # a component is named by its smallest row; each round merges components and goes on with the lists that hold several
     open_lists = lists.withColumn("component", F.col("row"))
@@ -214,14 +261,14 @@ def group_similar_texts(df: DataFrame, key: str, text: str, percent: int = PERCE
             order = F.struct(F.xxhash64("row", F.lit(i)).alias("order"), "row", "n", "rank", "component")
             other = open_lists.groupBy("list").agg(F.min(order).alias("o")).select("list", "o.*")
         else:
-            other = open_lists
+            of_row = open_lists.select("row", "component").distinct()
+            open_lists = work.save(split_large_lists(open_lists.drop("component"), sets, work, percent).join(of_row, "row"), "last-lists")
+            # of two members in different components one is outside the list's largest component
+            largest = open_lists.groupBy("list", "component").agg(F.count("*").alias("members")).groupBy("list").agg(
+                F.max(F.struct("members", "component"))["component"].alias("largest"))
+            other = open_lists.join(largest, "list").where("component != largest")
         other = other.select("list", *[F.col(c).alias(f"{c}2") for c in ("row", "n", "rank", "component")])
-        # shingles that similar sets of these sizes share; the first of them leaves room for the others in both
-        common = F.ceil((F.col("n") + F.col("n2")) * percent / (100 + percent))
-        near = (
-            (F.col("component") != F.col("component2"))
-            & (F.col("rank") + common <= F.col("n") + 1) & (F.col("rank2") + common <= F.col("n2") + 1)
-        )
+        near = (F.col("component") != F.col("component2")) & _near(percent)
         ends = F.array_sort(F.array(F.struct("row", "component"), F.struct(F.col("row2").alias("row"), F.col("component2").alias("component"))))
         pairs = work.save(
             open_lists.join(other, "list").where(near).select(ends.alias("e")).select(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from mentionflow.llm import (bpe_codec, exact_dedup, line_dedup, quality_model, queries, secret_scan, sharding, shingle_join,
                              source_mixing, token_packing, vector_links)
+from mentionflow.llm.storage import Workspace
 
 WORDS = "oak elm fir ash yew box bay fig gum tea sal koa".split()
 
@@ -43,6 +44,28 @@ def test_near_duplicates(spark):
     assert groups == {1: 1, 2: 1, 3: 3, 4: 4, 5: 5, 6: 5, 7: 7}
 
 
+def quoting(n, own, shared):
+    """Made-up texts that quote one passage; every fifth one is a near copy of the one before."""
+    rows = [(i, f"{prose(100 + i, own)} {prose(99, shared)}") for i in range(n)]
+    return [(i, rows[i - 1][1] + " end" if i % 5 == 4 else t) for i, t in rows]
+
+
+def test_a_common_passage_gives_no_large_lists(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "LARGE_LIST", 10)
+    work = Workspace(spark, "test-lists")
+    _, _, lists, sets = shingle_join._candidates(docs(spark, quoting(60, 80, 40)), "doc_id", "text", 75, work)
+    largest = lambda df: df.groupBy("list").count().agg(F.max("count")).first()[0]
+    assert largest(lists) > 40
+    assert largest(shingle_join.split_large_lists(lists, sets, work, 75)) <= 10
+
+
+@pytest.mark.parametrize("own, shared", [(80, 40), (30, 90)])
+def test_near_duplicates_that_quote_one_passage(spark, monkeypatch, own, shared):
+    monkeypatch.setattr(shingle_join, "LARGE_LIST", 10)
+    out = shingle_join.group_similar_texts(docs(spark, quoting(60, own, shared)), "doc_id", "text").collect()
+    assert {r.doc_id: r.component_id for r in out} == {i: i - (i % 5 == 4) for i in range(60)}
+
+
 def test_shared_lines(spark):
     line = "x" * 40
     rows = [(i, f" {line.upper()}\nown {i}") for i in range(6)] + [(9, None), (None, line)]
