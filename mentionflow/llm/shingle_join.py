@@ -289,3 +289,21 @@ def group_similar_texts(df: DataFrame, key: str, text: str, percent: int = PERCE
         rows.select("key", "n", "digest").join(by_set, "digest", "left")
         .select(F.col("key").alias(key), F.col("n").alias("n_shingles"),
                 F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("key")).alias("component_id")))
+
+
+def link_similar_texts(df: DataFrame, key: str, text: str, percent: int = PERCENT) -> DataFrame:
+    """All links between different shingle sets, as ``low`` and ``high``: the smallest key of each set's texts.
+
+    Texts with equal sets are not linked here.  A set whose keys are all null has a null key, which comes last.
+    """
+    work = Workspace(df.sparkSession, "shingle-links")
+    _, classes, lists, sets = _candidates(df, key, text, percent, work)
+    lists = work.save(split_large_lists(lists, sets, work, percent), "small-lists")
+    other = lists.select("list", *[F.col(c).alias(f"{c}2") for c in ("row", "n", "rank")])
+    pairs = work.save(
+        lists.join(other, "list").where((F.col("row") < F.col("row2")) & _near(percent)).select(
+            F.col("row").alias("row_a"), F.col("row2").alias("row_b"), F.col("row").alias("a"), F.col("row2").alias("b")).distinct(), "pairs")
+    one, two = (classes.select(F.col("row").alias(c), F.col("least").alias(f"key_{c}")) for c in "ab")
+    keys = F.array_sort(F.array("key_a", "key_b"))
+    return work.finish(
+        _similar(pairs, sets, percent).distinct().join(one, "a").join(two, "b").select(keys[0].alias("low"), keys[1].alias("high")))

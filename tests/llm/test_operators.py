@@ -66,6 +66,18 @@ def test_near_duplicates_that_quote_one_passage(spark, monkeypatch, own, shared)
     assert {r.doc_id: r.component_id for r in out} == {i: i - (i % 5 == 4) for i in range(60)}
 
 
+def test_links_are_all_similar_pairs(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "LARGE_LIST", 10)
+    # made up: each text differs from the next by a few words, so a group holds linked and unlinked pairs
+    words = prose(7, 90).split()
+    rows = quoting(30, 60, 40) + [(100 + i, " ".join(words[4 * i:] + prose(50 + i, 4 * i).split())) for i in range(8)]
+    rows += [(200, rows[0][1]), (201, ""), (202, None)]
+    sets = {i: set(shingle_join.shingle_set(t).tolist()) for i, t in rows[:-3]}
+    want = {(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
+    out = shingle_join.link_similar_texts(docs(spark, rows), "doc_id", "text").collect()
+    assert len(out) == len(want) > 10 and {(r.low, r.high) for r in out} == want
+
+
 def test_shared_lines(spark):
     line = "x" * 40
     rows = [(i, f" {line.upper()}\nown {i}") for i in range(6)] + [(9, None), (None, line)]
