@@ -1,6 +1,6 @@
 """Pipeline stages: functions of (spark, docs, tables_dir) that return the documents to go on with.
 
-A stage keeps the columns of its input, the last one adds token ids.  Rows are told apart by doc_id.
+A stage keeps the columns of its input, the last one adds token ids.  A doc_id can repeat or be null.
 """
 
 from __future__ import annotations
@@ -10,11 +10,17 @@ from pyspark.sql import functions as F
 
 from mentionflow.llm import bpe_codec, exact_dedup, quality_model, shingle_join, source_mixing
 from mentionflow.llm.queries import tokenizer_definition
+from mentionflow.llm.storage import Workspace
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose doc_id is in ``kept``."""
-    return docs.join(kept.select(F.col("doc_id").alias("_kept")), F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with an id of each row, ``_row``.  They are written, since Spark could number them anew on each read."""
+    return Workspace(spark, "numbered-documents").save(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
+def _only(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """The numbered documents whose ``_row`` is in ``kept``."""
+    return rows.join(kept, "_row", "left_semi").drop("_row")
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -26,20 +32,30 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of documents with equal texts the one with the greatest doc_id stays."""
-    return _only(docs, exact_dedup.mark_duplicates(docs, "doc_id", "text").where("kept").withColumnRenamed("key", "doc_id"))
+    rows = _numbered(spark, docs)
+    marked = exact_dedup.mark_duplicates(rows.withColumn("_key", F.struct("doc_id", "_row")), "_key", "text")
+    return _only(rows, marked.where("kept").select("key._row"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of each group of near-duplicates the document with the smallest doc_id stays."""
-    return _only(docs, shingle_join.group_similar_texts(docs, "doc_id", "text").where("doc_id <=> component_id"))
+    rows = _numbered(spark, docs)
+    groups = shingle_join.group_similar_texts(rows, "_row", "text").join(rows.select("_row", "doc_id"), "_row")
+    # a null doc_id comes after all others
+    order = F.struct(F.col("doc_id").isNull().alias("absent"), "doc_id", "_row")
+    return _only(rows, groups.groupBy("component_id").agg(F.min(order)["_row"].alias("_row")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources have weights 1, 2, 3 in turn."""
-    mix = source_mixing.mix_sources(docs, "doc_id", "source", source_mixing.word_count(F.col("text")), [1, 2, 3])
-    copies = mix.where("copies > 0").groupBy(F.col("doc_id").alias("_taken")).agg(F.max("copies").alias("_copies"))
+    size = source_mixing.word_count(F.col("text"))
+    mix = source_mixing.mix_sources(docs, "doc_id", "source", size, [1, 2, 3])
+    # rows that agree in these three are taken equally often
+    same = ["doc_id", "source", "size"]
+    copies = mix.where("copies > 0").groupBy(*[F.col(c).alias(f"_{c}") for c in same]).agg(F.max("copies").alias("_copies"))
+    matched = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & F.col("source").eqNullSafe(F.col("_source")) & (size == F.col("_size"))
     return (
-        docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_taken")))
+        docs.join(copies, matched)
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
     )
 

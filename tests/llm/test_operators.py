@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mentionflow.llm import (bpe_codec, exact_dedup, line_dedup, quality_model, queries, secret_scan, sharding, shingle_join,
-                             source_mixing, token_packing, vector_links)
+                             source_mixing, stages, token_packing, vector_links)
 from mentionflow.llm.storage import Workspace
 
 WORDS = "oak elm fir ash yew box bay fig gum tea sal koa".split()
@@ -176,6 +176,25 @@ def test_quality_network_learns_junk():
     assert ((held_out[:100] >= 0.5) == np.repeat([True, False], 50)).mean() > 0.95 and 0 <= held_out[100] <= 1
 
 
+def test_stages_tell_repeated_and_null_ids_apart(spark):
+    # made up: repeated rows, null ids and one id with two texts
+    rows = [(1, "a b"), (1, "a b"), (None, "a b"), (None, "c d"), (None, "c d"), (2, "e f"), (2, "g h"), (None, LONG), (3, LONG), (3, LONG)]
+    found = lambda df: Counter((r.doc_id, r.text) for r in df.collect())
+    want = Counter([(1, "a b"), (None, "c d"), (2, "e f"), (2, "g h"), (3, LONG)])
+    assert found(stages.drop_exact_copies(spark, docs(spark, rows), "")) == want
+    assert found(stages.drop_near_copies(spark, docs(spark, rows), "")) == want
+
+
+def test_mixed_documents_are_those_of_the_mix(spark):
+    # made up: ids repeat with texts of different lengths, or are null
+    rows = [(i % 20 or None, "w " * (i % 7 + 1), "ab"[i % 2]) for i in range(200)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mix = source_mixing.mix_sources(df, "doc_id", "source", source_mixing.word_count(F.col("text")), [1, 2, 3]).collect()
+    taken = sum((Counter({(r.doc_id, r.source, r.size): r.copies}) for r in mix), Counter())
+    out = stages.mix_sources(spark, df, "").collect()
+    assert Counter((r.doc_id, r.source, len(r.text.split())) for r in out) == taken
+
+
 def test_empty_tables(spark):
     none = docs(spark, [])
     assert exact_dedup.mark_duplicates(none, "doc_id", "text").count() == 0
