@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionflow.llm import bpe_codec, exact_dedup, line_dedup, quality_model, secret_scan, sharding, shingle_join, source_mixing, token_packing, vector_links
+from mentionflow.llm import (bpe_codec, exact_dedup, filter_audit, line_dedup, personal_data, quality_model, secret_scan, sharding,
+                             shingle_join, source_divergence, source_mixing, token_packing, vector_links)
 
 # how the rank files of byte-level vocabularies split texts
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -102,3 +103,26 @@ def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
         ranks = f.read()
     return token_packing.pack_tokens(_table(spark, tables_dir, "documents"), "doc_id", "text", ranks, SPLIT_PATTERN)
+
+
+def compare_document_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per language and source of all documents: its difference from the other sources, and the words that set it apart."""
+    return source_divergence.compare_sources(_table(spark, tables_dir, "documents"), "lang", "source", "text")
+
+
+def scan_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, their places, and a digest of the base kinds' places."""
+    spans = personal_data.find_personal_data(F.coalesce("text", F.lit("")))
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
+    base = F.filter("found", lambda s: s["kind"].isin(*personal_data.BASE_KINDS))
+    joined = lambda found: F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return _table(spark, tables_dir, "documents").select("doc_id", spans.alias("found")).select(
+        "doc_id", *[count(k).alias(f"n_{k}") for k in personal_data.BASE_KINDS],
+        F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))
+
+
+def audit_document_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per language, what each of five filters removes from all documents at each step of every order."""
+    labels = _table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("good"), "toxic")
+    counts = filter_audit.failure_counts(_table(spark, tables_dir, "documents"), "doc_id", "text", "lang", labels)
+    return filter_audit.audit_orders(counts)
