@@ -9,8 +9,10 @@ adjacent pairs.
 
 from __future__ import annotations
 
+import os
 from array import array
-from itertools import chain
+from collections.abc import Iterable
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +24,11 @@ LEAF_CHARS = 8192
 WINDOW_CHARS = 48
 # tokens on which a window and a side must agree
 AGREEING = 2
-# distinct words remembered by one worker
-CACHED_PIECES = 500_000
+# distinct words remembered by one worker, about 130 bytes each, and the places in which their uses are counted
+KNOWN_WORDS = 250_000
+COUNTERS = 1 << 22
 # characters encoded at a time
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 1_000_000
 ID_BYTES = 4
 
 
@@ -39,18 +42,22 @@ class Codec:
     """Encoder and decoder of one tokenizer definition (the JSON text of a ``tokenizers`` file).
 
     Token ids are kept as bytes, four for each id.  ``space_splits`` says that the tokenizer drops white space, so that
-    no token spans a blank or line break; words are then encoded once and remembered.
+    no token spans a blank or line break; frequent words are then encoded once and remembered.
     """
 
     def __init__(self, definition: str, space_splits: bool, leaf_chars: int = LEAF_CHARS):
         from tokenizers import Tokenizer
 
+        if space_splits:
+            # single words are too short for the library's threads, which would take the cores of other tasks
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.space_splits = space_splits
         self.leaf_chars = leaf_chars
         self.known: dict[str, bytes] = {}
+        self.uses = np.zeros(COUNTERS, np.uint8)
         self.names = None
         if self.tokenizer.decoder is None:
             names = {i: t for t, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
@@ -64,14 +71,27 @@ class Codec:
         if not self.space_splits:
             return self._library(texts)
         pieces = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list(set(chain.from_iterable(pieces)).difference(self.known))
-        if len(self.known) + len(new) > CACHED_PIECES:
-            # start again with the words in use; frequent ones return at once
-            self.known = {}
-            new = list(set(chain.from_iterable(pieces)))
-        if new:
-            self.known.update(zip(new, self._library(new)))
-        return [b"".join(map(self.known.__getitem__, p)) for p in pieces]
+        words = list(set(chain.from_iterable(pieces)))
+        new = [w for w in words if w not in self.known]
+        self.known.update(zip(new, self._library(new)))
+        ids = [b"".join(map(self.known.__getitem__, p)) for p in pieces]
+        self._forget_rare(words)
+        return ids
+
+    def _counters(self, words: Iterable[str]) -> np.ndarray:
+        """Each word's counter; words may share one."""
+        return np.fromiter(map(hash, words), np.int64) & (COUNTERS - 1)
+
+    def _forget_rare(self, words: list[str]) -> None:
+        """Count the uses of ``words`` and keep those used before; of too many known words the more frequent half stays."""
+        at = self._counters(words)
+        self.uses[at] = np.minimum(self.uses[at], 254) + 1
+        for w in compress(words, self.uses[at] < 2):
+            del self.known[w]
+        if len(self.known) > KNOWN_WORDS:
+            uses = self.uses[self._counters(self.known)]
+            self.known = dict(compress(self.known.items(), uses > np.median(uses)))
+            self.uses >>= 1
 
     def _join(self, text: str, low: int, cut: int, high: int, left: bytes, right: bytes) -> bytes:
         """Tokens of text[low:high] from those of its parts before and after ``cut``."""

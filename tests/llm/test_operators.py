@@ -154,6 +154,15 @@ def test_tree_concatenation_equals_the_library():
     assert codec.decode(ids).to_pylist() == [whole.decode(i, skip_special_tokens=False) for i in want]
 
 
+def test_rare_words_are_forgotten(monkeypatch):
+    monkeypatch.setattr(bpe_codec, "KNOWN_WORDS", 20)
+    definition = queries.tokenizer_definition("word_bpe_49k.json")
+    codec = bpe_codec.Codec(definition, space_splits=True)
+    texts = [prose(i, 60) + " oak elm fir" for i in range(30)]
+    assert [codec.encode([t]).to_pylist()[0] for t in texts] == bpe_codec.Codec(definition, space_splits=False).encode(texts).to_pylist()
+    assert len(codec.known) <= 20 and {"oak", "elm", "fir"} <= set(codec.known)
+
+
 def test_packing_is_lossless():
     rng = np.random.default_rng(1)
     made = [(i, rng.integers(0, 99, n).astype(np.uint32)) for i, n in enumerate(rng.integers(1, 300, 200))]
