@@ -10,8 +10,9 @@ shingles of both in any common order; rare shingles come first here.  The join i
 The boundary is the size at which the two kinds of entries cost least together.
 
 Groups need links, not all pairs.  In each list all members are compared with one of them, a few times with another
-one; after that only members that are still in different groups are compared pairwise.  Similarities are
-computed on whole sets.
+one; after that only members that are still in different groups are compared: pairwise in small lists.  Lists that stay
+large hold texts which all resemble each other, linked or not.  There the members outside the largest group are looked up in an
+index of the others' shingles, block by block, so that no pairs are written.  Similarities are computed on whole sets.
 
 To save work only some shingles of a set are put in order by their frequency, so a passage that many unlike texts
 quote can be among the first.  Sets that are still to be compared in large lists are entered anew with all their shingles in
@@ -36,8 +37,10 @@ PERCENT = 75
 # share of the hash range in which shingles are counted
 COUNTED = 0.28
 STAR_ROUNDS = 3
-# lists with more members are replaced before their members are compared pairwise
+# lists with more members are replaced, and looked up in blocks where they stay large
 LARGE_LIST = 50
+# shingles of the sets that one task holds as an index, and of those it looks up
+BLOCK_SHINGLES = 4_000_000
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -94,8 +97,10 @@ def _first_shared(sets: DataFrame, work: Workspace, percent: int, name: str = "s
     """Per set, its first shingles that other sets hold too: row, n, shingles (with their counts) and ``first``."""
     entries = sets.where("n > 2").select("row", F.explode("counted").alias("shingle"), F.lit(False).alias("late")).unionByName(
         sets.where("n > 2 and size(rest) > 0").select("row", F.explode("rest").alias("shingle"), F.lit(True).alias("late")))
-    shared = entries.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
+    # saved first, so that the shuffle files of one step are gone when the next one writes its own
+    shared = work.save(entries.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1"), f"{name}-counts")
     found = work.save(entries.join(shared, "shingle"), name)
+    work.drop(f"{name}-counts")
     sizes = sets.select("row", "n", F.size("counted").alias("counted"))
     early = F.when(F.col("late"), 0).otherwise(1)
     in_order = Window.partitionBy("row").orderBy("late", "sets", "shingle")
@@ -169,6 +174,7 @@ def split_large_lists(lists: DataFrame, sets: DataFrame, work: Workspace, percen
         run, "row long, n long, counted array<long>, rest array<long>")
     whole = work.save(whole, "crowded")
     firsts = work.save(_first_shared(whole, work, percent, "shared-by-crowded"), "firsts-of-crowded")
+    work.drop("crowded", "shared-by-crowded")
     anew = _shared_lists(firsts, percent).withColumn("list", F.xxhash64("list", F.lit("anew")))
     return lists.join(large, "list", "left_anti").select("list", "rank", "row", "n").unionByName(anew)
 
@@ -199,6 +205,56 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "row_a").join(two, "row_b").select("a", "b", "one", "two").mapInArrow(run, "a long, b long")
 
 
+def find_links(table: pa.Table, percent: int) -> pa.Table:
+    """Components (a, b) of looked-up sets and indexed sets that are similar enough: component, set, looked_up -> a, b."""
+    component, looked_up = (table.column(c).to_numpy() for c in ("component", "looked_up"))
+    sets = [np.frombuffer(s.as_py(), np.uint64) for s in table.column("set")]
+    indexed = np.flatnonzero(~looked_up)
+    links = set()
+    if len(indexed):
+        size = np.array([len(sets[i]) for i in indexed])
+        shingles = np.concatenate([sets[i] for i in indexed])
+        order = np.argsort(shingles)
+        shingles, owner = shingles[order], np.repeat(np.arange(len(indexed)), size)[order]
+        for i in np.flatnonzero(looked_up):
+            start, end = (np.searchsorted(shingles, sets[i], side) for side in ("left", "right"))
+            n = end - start
+            both = np.bincount(owner[np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())], minlength=len(indexed))
+            similar = 100 * both >= percent * (size + len(sets[i]) - both)
+            links.update((component[i], c) for c in component[indexed[similar]] if c != component[i])
+    a, b = zip(*links) if links else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _crowd_links(lists: DataFrame, sets: DataFrame, percent: int, work: Workspace) -> DataFrame:
+    """Components (a, b) linked in large lists (list, row, component).
+
+    Lists with common members form a crowd, in which each set stands once.  Sets outside the crowd's largest component are
+    looked up among all of the crowd.  Both are dealt to blocks of bounded size, and every block of one meets every block of the other.
+    """
+    first = lists.groupBy("list").agg(F.min("row").alias("b"))
+    crowds = connected(lists.join(first, "list").select(F.col("row").alias("a"), "b"), work, "crowds").select(
+        F.col("node").alias("row"), F.col("component").alias("crowd"))
+    of_row = lists.select("row", "component").distinct()
+    members = work.save(
+        crowds.join(of_row, "row").join(sets.dropDuplicates(["row"]), "row").withColumn("n", F.length("set") / 8), "crowd-members")
+    parts = members.groupBy("crowd", "component").agg(F.sum("n").alias("n"))
+    largest = parts.groupBy("crowd").agg(F.max(F.struct("n", "component")).alias("most"), F.sum("n").alias("n"))
+    blocks = lambda n: F.greatest(F.ceil(n / BLOCK_SHINGLES), F.lit(1)).cast("int")
+    members = members.drop("n").join(largest.select(
+        "crowd", F.col("most.component").alias("largest"), blocks(F.col("n")).alias("blocks"),
+        blocks(F.col("n") - F.col("most.n")).alias("query_blocks")), "crowd")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    one = lambda count: F.pmod(F.xxhash64("row"), F.col(count)).cast("int")
+    columns = ["crowd", "component", "set"]
+    dealt = (
+        members.select(*columns, F.lit(False).alias("looked_up"), one("blocks").alias("block"), every("query_blocks").alias("query_block"))
+        .unionByName(members.where("component != largest").select(
+            *columns, F.lit(True).alias("looked_up"), one("query_blocks").alias("query_block"), every("blocks").alias("block")))
+    )
+    return dealt.groupBy("crowd", "block", "query_block").applyInArrow(lambda t: find_links(t, percent), "a long, b long")
+
+
 def _whole_sets(texts: DataFrame, needed: DataFrame) -> DataFrame:
     """(row, set) of the needed rows, from their texts.  Keys may repeat: the digest tells which text is meant.
 
@@ -232,14 +288,19 @@ def _merged(df: DataFrame, merged: DataFrame) -> DataFrame:
 
 def _candidates(df: DataFrame, key: str, text: str, percent: int, work: Workspace) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """Rows with their set's size and digest, one row per distinct set, lists in which similar sets meet, and their whole sets."""
+    if percent * 3 <= 200:
+        raise ValueError("similar texts must share more than two thirds of their shingles")
     texts = df.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    rows = work.save(_sets(texts, percent).withColumn("row", F.monotonically_increasing_id()), "sets")
+    first = work.save(_sets(texts, percent).withColumn("row", F.monotonically_increasing_id()), "sets")
+    rows = work.save(first.select("key", "row", "n", "digest"), "rows")
     # one set stands for all equal ones
     classes = work.save(
         rows.where("n > 0").groupBy("digest").agg(F.min("row").alias("row"), F.min("key").alias("least")), "classes")
     firsts = work.save(
-        _first_shared(rows, work, percent).join(classes.select("row"), "row", "left_semi"), "firsts")
-    lists = work.save(_shared_lists(firsts, percent), "lists")
+        _first_shared(first, work, percent).join(classes.select("row"), "row", "left_semi"), "firsts")
+    work.drop("sets", "shared")
+    lists = work.save(_shared_lists(firsts, percent), "lists-0")
+    work.drop("firsts")
     needed = rows.join(lists.select("row").distinct(), "row", "left_semi").select("row", "key", "digest")
     return rows, classes, lists, work.save(_whole_sets(texts, needed), "whole-sets")
 
@@ -247,7 +308,7 @@ def _candidates(df: DataFrame, key: str, text: str, percent: int, work: Workspac
 def group_similar_texts(df: DataFrame, key: str, text: str, percent: int = PERCENT) -> DataFrame:
     """Per row: key, n_shingles and component_id, the smallest key reachable by links.
 
-    Texts link when their shingle sets have ``percent`` or more of their union in common.  Empty texts and nulls link with
+    Texts link when their shingle sets have ``percent`` (67 at least) or more of their union in common.  Empty texts and nulls link with
     nothing.  Repeated rows are equal texts; a null key has no order and names a group only if all its keys are null.
     """
     work = Workspace(df.sparkSession, "shingle-join")
@@ -263,6 +324,9 @@ def group_similar_texts(df: DataFrame, key: str, text: str, percent: int = PERCE
         else:
             of_row = open_lists.select("row", "component").distinct()
             open_lists = work.save(split_large_lists(open_lists.drop("component"), sets, work, percent).join(of_row, "row"), "last-lists")
+            large = open_lists.groupBy("list").agg(F.count("*").alias("members")).where(F.col("members") > LARGE_LIST).select("list")
+            links = work.save(_crowd_links(open_lists.join(large, "list", "left_semi"), sets, percent, work), "crowd-links")
+            open_lists = open_lists.join(large, "list", "left_anti")
             # of two members in different components one is outside the list's largest component
             largest = open_lists.groupBy("list", "component").agg(F.count("*").alias("members")).groupBy("list").agg(
                 F.max(F.struct("members", "component"))["component"].alias("largest"))
@@ -274,12 +338,15 @@ def group_similar_texts(df: DataFrame, key: str, text: str, percent: int = PERCE
             open_lists.join(other, "list").where(near).select(ends.alias("e")).select(
                 F.col("e")[0]["row"].alias("row_a"), F.col("e")[1]["row"].alias("row_b"),
                 F.col("e")[0]["component"].alias("a"), F.col("e")[1]["component"].alias("b")).distinct(), f"pairs-{i}")
-        merged = work.save(connected(_similar(pairs, sets, percent), work, f"groups-{i}"), f"components-{i}")
+        similar = _similar(pairs, sets, percent)
+        merged = work.save(connected(similar if i < STAR_ROUNDS else similar.unionByName(links), work, f"groups-{i}"), f"components-{i}")
+        work.drop(f"pairs-{i}", *[name for name in work.paths if name.startswith(f"groups-{i}-")])
         named = _merged(named, merged)
         if i < STAR_ROUNDS:
             moved = _merged(open_lists, merged)
             mixed = moved.groupBy("list").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
             open_lists = work.save(moved.join(mixed.select("list"), "list", "left_semi"), f"lists-{i + 1}")
+            work.drop(f"lists-{i}")
             if open_lists.isEmpty():
                 break
 
