@@ -101,7 +101,10 @@ def drop_shared_lines(df: DataFrame, key: str, text: str, min_chars: int = 40, m
 
     low, high = rows.agg(F.min("key"), F.max("key")).first()
     width = ((high or 0) - (low or 0)) // batches + 1
-    batch = F.coalesce(F.floor((F.lit(high) - F.col("key")) / width), F.lit(batches - 1)).cast("int")
+    # keys can be hashes of 64 bits, whose differences no long holds
+    exact = lambda n: F.lit(n).cast("decimal(20,0)")
+    # the quotient is rounded, which can take the last key one batch too far; a null key belongs to the last batch
+    batch = F.least(F.floor((exact(high) - F.col("key")) / exact(str(width))), F.lit(batches - 1)).cast("int")
     held = work.save(
         rows.mapInArrow(digests, LINES_TYPE)
         .select(batch.alias("batch"), F.coalesce("key", F.lit(-(2**63))).alias("key"), F.explode("lines").alias("line")), "lines")

@@ -29,14 +29,15 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
         F.lit("key").alias("law"), sharding.rendezvous_shard(F.col("doc_id"), [1.0] * 8).alias("shard"),
         sharding.rendezvous_shard(F.col("doc_id"), [1.0] * 9).alias("grown_shard"))
-    return sharding.number_rows(rows, "shard", ["doc_id", "text_crc32", "size"])
+    return sharding.number_rows(rows, "shard", ["doc_id", "text_crc32", "size"]).select(
+        "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
 
 
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mix the sources of all documents with weights 1, 2, 3 in turn to the corpus's own number of words."""
     return source_mixing.mix_sources(
         _table(spark, tables_dir, "documents"), "doc_id", "source", source_mixing.word_count(F.col("text")), [1, 2, 3]
-    ).select("doc_id", "source", "size", "source_size", "target", "taken")
+    ).select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def deduplicate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,14 +13,15 @@ from mentionflow.llm.queries import tokenizer_definition
 from mentionflow.llm.storage import Workspace
 
 
-def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents with an id of each row, ``_row``.  They are written, since Spark could number them anew on each read."""
-    return Workspace(spark, "numbered-documents").save(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+def _numbered(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with an id of each row, and the name of that column, which no document column has.
 
-
-def _only(rows: DataFrame, kept: DataFrame) -> DataFrame:
-    """The numbered documents whose ``_row`` is in ``kept``."""
-    return rows.join(kept, "_row", "left_semi").drop("_row")
+    They are written, since Spark could number them anew on each read.
+    """
+    row = "_row"
+    while row in docs.columns:
+        row += "_"
+    return Workspace(spark, "numbered-documents").save(docs.withColumn(row, F.monotonically_increasing_id()), "rows"), row
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -32,18 +33,21 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of documents with equal texts the one with the greatest doc_id stays."""
-    rows = _numbered(spark, docs)
-    marked = exact_dedup.mark_duplicates(rows.withColumn("_key", F.struct("doc_id", "_row")), "_key", "text")
-    return _only(rows, marked.where("kept").select("key._row"))
+    rows, row = _numbered(spark, docs)
+    keyed = rows.select(F.struct("doc_id", F.col(row).alias("row")).alias("key"), "text")
+    kept = exact_dedup.mark_duplicates(keyed, "key", "text").where("kept").select(F.col("key.row").alias(row))
+    return rows.join(kept, row, "left_semi").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of each group of near-duplicates the document with the smallest doc_id stays."""
-    rows = _numbered(spark, docs)
-    groups = shingle_join.group_similar_texts(rows, "_row", "text").join(rows.select("_row", "doc_id"), "_row")
+    rows, row = _numbered(spark, docs)
+    keyed = rows.select(F.col(row).alias("row"), "doc_id", "text")
+    groups = shingle_join.group_similar_texts(keyed, "row", "text").join(keyed.drop("text"), "row")
     # a null doc_id comes after all others
-    order = F.struct(F.col("doc_id").isNull().alias("absent"), "doc_id", "_row")
-    return _only(rows, groups.groupBy("component_id").agg(F.min(order)["_row"].alias("_row")))
+    order = F.struct(F.col("doc_id").isNull().alias("absent"), "doc_id", "row")
+    kept = groups.groupBy("component_id").agg(F.min(order)["row"].alias(row))
+    return rows.join(kept, row, "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

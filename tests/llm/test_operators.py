@@ -86,6 +86,13 @@ def test_shared_lines(spark):
     assert out[9] == (1, 0, "") and out[None] == (1, 1, "")
 
 
+def test_shared_lines_with_keys_of_64_bits(spark):
+    line = "y" * 40
+    rows = [(i, line) for i in (-(2**63), -5, 0, 7, 2**63 - 1)]
+    out = {r.doc_id: r.n_dropped for r in line_dedup.drop_shared_lines(docs(spark, rows), "doc_id", "text").collect()}
+    assert out == {i: int(i != 2**63 - 1) for i, _ in rows}
+
+
 def test_source_mix(spark):
     rows = [(i, "w " * (i % 9 + 1), "ab"[i % 2] if i % 5 else None) for i in range(300)]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string")
