@@ -26,4 +26,6 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     for i, (_, stage) in enumerate(STAGES):
         docs = work.save(stage(spark, docs, tables_dir), f"stage-{i}")
+        if i:
+            work.drop(f"stage-{i - 1}")
     return docs
