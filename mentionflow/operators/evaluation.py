@@ -14,6 +14,28 @@ def _class_array(classes: list[str]):
     return F.array(*[F.lit(c) for c in classes])
 
 
+def valid_annotations(examples: DataFrame, classes: list[str] = USAGE_CLASSES) -> DataFrame:
+    """Annotations with a known label, trimmed and lower-cased; exact repeats count once."""
+    return examples.dropDuplicates().withColumn("label", lower_text(trim_ws(F.col("label")))).where(F.col("label").isin(*classes))
+
+
+def annotator_agreement(examples: DataFrame, classes: list[str] = USAGE_CLASSES) -> DataFrame:
+    """Per pair of annotators: instances both labelled, those they agree on, and Cohen's kappa.
+
+    An instance that an annotator gave two labels is left out for that annotator.  Kappa is null where chance alone gives full agreement.
+    """
+    labels = valid_annotations(examples, classes).groupBy("instance_id", "annotator").agg(
+        F.min("label").alias("label"), F.max("label").alias("other")).where("label = other")
+    a, b = (labels.select("instance_id", F.col("annotator").alias(f"annotator_{x}"), F.col("label").alias(x)) for x in "ab")
+    by_chance = sum((F.count_if(F.col("a") == c) * F.count_if(F.col("b") == c) for c in classes), F.lit(0))
+    n, agreed, s = F.col("n_shared"), F.col("n_agreed"), F.col("s")
+    return (
+        a.join(b, "instance_id").where("annotator_a < annotator_b").groupBy("annotator_a", "annotator_b")
+        .agg(F.count("*").alias("n_shared"), F.count_if(F.col("a") == F.col("b")).alias("n_agreed"), by_chance.alias("s"))
+        .select("annotator_a", "annotator_b", "n_shared", "n_agreed", F.when(n * n != s, (n * agreed - s) / (n * n - s)).alias("kappa"))
+    )
+
+
 def gold_labels(examples: DataFrame, classes: list[str] = USAGE_CLASSES) -> DataFrame:
     """One clean label and one representative row per annotated instance.
 
@@ -22,8 +44,7 @@ def gold_labels(examples: DataFrame, classes: list[str] = USAGE_CLASSES) -> Data
     the latest annotation (then greatest annotator, then greatest label).  term,
     template_title, embedding and context come from the latest annotation.
     """
-    clean = examples.dropDuplicates().withColumn("label", lower_text(trim_ws(F.col("label"))))
-    rows = clean.where(F.col("label").isin(*classes))
+    rows = valid_annotations(examples, classes)
     latest = F.struct("annotated_ts", "annotator", "label")
     per_label = rows.groupBy("instance_id", "label").agg(
         F.count(F.lit(1)).alias("n"),

@@ -42,9 +42,12 @@ def edge_sensitive(pattern: str) -> bool:
 
 def may_match_in_sentences(text: Column, rules: list[Rule]) -> Column:
     """A note-level test implied by any sentence-level match, used to skip notes early."""
-    if any(edge_sensitive(r.pattern) for r in rules):
-        return F.lit(True)
-    return any_rule_matches(text, rules)
+    sensitive = [r for r in rules if edge_sensitive(r.pattern)]
+    found = any_rule_matches(text, [r for r in rules if r not in sensitive])
+    for r in sensitive:
+        # an anchor can match in more places of a sentence, but the plain text that the rule needs stays the same
+        found = found | (F.lit(True) if r.literals is None else F.coalesce(_any_literal(text, r), F.lit(False)))
+    return found
 
 
 def rule_occurs(text: Column, rule: Rule) -> Column:
@@ -53,11 +56,13 @@ def rule_occurs(text: Column, rule: Rule) -> Column:
     A plain ``contains`` test of a substring every match needs runs first; the
     regular expression runs only on texts that pass it.
     """
-    lits = rule.literals
-    found = text.rlike(rule.pattern)
-    if lits is None:
-        return found
-    return reduce(lambda a, b: a | b, [text.contains(x) for x in lits]) & found
+    found = text.rlike(rule.expression)
+    return found if rule.literals is None else _any_literal(text, rule) & found
+
+
+def _any_literal(text: Column, rule: Rule) -> Column:
+    """True when the text holds a substring that every match of the rule needs."""
+    return reduce(lambda a, b: a | b, [text.contains(x) for x in rule.literals])
 
 
 def any_rule_matches(text: Column, rules: list[Rule]) -> Column:
@@ -92,8 +97,8 @@ def rule_hits(text: Column, rules: list[Rule]) -> Column:
         found = F.struct(
             F.lit(r.rule_id).cast("int").alias("rule_id"),
             F.lit(r.category).alias("category"),
-            F.regexp_extract_all(text, F.lit(r.pattern), F.lit(0)).alias("hits"),
-            F.transform(F.split(text, r.pattern, -1), lambda g: F.length(g)).alias("gaps"),
+            F.regexp_extract_all(text, F.lit(r.expression), F.lit(0)).alias("hits"),
+            F.transform(F.split(text, r.expression, -1), lambda g: F.length(g)).alias("gaps"),
         )
         items.append(F.when(rule_occurs(text, r), found))
     return F.filter(F.array(*items), lambda x: x.isNotNull())

@@ -37,15 +37,15 @@ MAX_BROADCAST_IDS = 5_000_000
 
 
 def restrict_to_ids(notes: DataFrame, ids: DataFrame, max_broadcast: int = MAX_BROADCAST_IDS) -> DataFrame:
-    """Notes rows whose doc_id is in ``ids``, filtered where the notes are read.
+    """Spare the work on notes whose doc_id is not in ``ids``, without moving any text.
 
-    The distinct ids are counted first; up to ``max_broadcast`` of them are broadcast
-    to a semi-join, so no note text is shuffled.  Above that Spark chooses the join.
+    The distinct ids are counted first; up to ``max_broadcast`` of them are broadcast to a semi-join.  Beyond that all notes
+    stay, since a join on large lists would shuffle every text.  Callers join what they derive from the notes to the ids.
     """
     distinct_ids = ids.select("doc_id").distinct()
-    if distinct_ids.count() <= max_broadcast:
-        distinct_ids = F.broadcast(distinct_ids)
-    return notes.join(distinct_ids, "doc_id", "left_semi")
+    if distinct_ids.count() > max_broadcast:
+        return notes
+    return notes.join(F.broadcast(distinct_ids), "doc_id", "left_semi")
 
 
 def current_notes(notes: DataFrame, with_versions: bool = False) -> DataFrame:

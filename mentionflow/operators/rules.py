@@ -27,12 +27,41 @@ class Rule:
     pattern: str
     category: str
 
+    @property
+    def expression(self) -> str:
+        """The pattern as Spark's regular expressions write it."""
+        return java_expression(self.pattern)
+
     @property
     def literals(self) -> tuple[str, ...] | None:
         """Plain substrings one of which every match contains, if they can be read off the pattern."""
         return required_literals(self.pattern)
 
 
+# character classes of the form [:alpha:], which stand inside brackets, and their names in Java
+_NAMED_CLASSES = {
+    "alpha": "Alpha", "digit": "Digit", "alnum": "Alnum", "upper": "Upper", "lower": "Lower", "punct": "Punct", "space": "Space",
+    "blank": "Blank", "cntrl": "Cntrl", "graph": "Graph", "print": "Print", "xdigit": "XDigit",
+}
+_PERL_ONLY = regex.compile(r"(?P<escaped>\\.)|\(\?P<(?P<group>\w+>)|(?<=\[(?:[^\]\\]|\\.|\[:\^?\w+:\])*)\[:(?P<no>\^?)(?P<name>\w+):\]", regex.S)
+
+
+def java_expression(pattern: str) -> str:
+    """Write named groups ``(?P<x>`` and classes like ``[[:alpha:]]`` as Java does; all else stays."""
+
+    def rewrite(m: regex.Match) -> str:
+        if m["group"]:
+            return f"(?<{m['group']}"
+        if m["name"] in _NAMED_CLASSES:
+            return rf"\{'P' if m['no'] else 'p'}{{{_NAMED_CLASSES[m['name']]}}}"
+        return m[0]
+
+    return _PERL_ONLY.sub(rewrite, pattern)
+
+
+# a class that holds another one or an intersection
+_NESTED_CLASS = regex.compile(r"\[\^?\]?[^\]]*(?:\[|&&)")
+
 _QUANTIFIERS = "?*+{"
 _ZERO_WIDTH_OR_CLASS = set("bBAzZGdDwWsSpPhHvVRXNkQE0123456789")
 
@@ -50,9 +79,11 @@ def required_literals(pattern: str) -> tuple[str, ...] | None:
     top-level, non-optional groups whose alternatives are all plain (any one of
     them).  Groups, classes, escapes such as ``\\d``, zero-width assertions and
     quantified characters end a run.  The candidate with the longest shortest
-    string wins.  Returns None for a top-level alternation, inline flags, or when
+    string wins.  Returns None for a top-level alternation, inline flags, nested classes, or when
     nothing is found.  Used as a cheap ``contains`` test before the expression runs.
     """
+    if _NESTED_CLASS.search(regex.sub(r"(?s)\\.", "x", pattern)):
+        return None
     runs: list[tuple[str, ...]] = []
     run = ""
     i, n = 0, len(pattern)
@@ -165,7 +196,7 @@ def parse_rule_line(spark: SparkSession, line_no: int, line: str | None) -> tupl
     pattern, category = line[:cut], line[cut + 1:].strip(" \t")
     if pattern == "":
         return None, "empty_pattern"
-    empty = matches_empty(spark, pattern)
+    empty = matches_empty(spark, java_expression(pattern))
     if empty is None:
         return None, "bad_pattern"
     if empty:

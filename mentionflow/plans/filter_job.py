@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import argparse
 import logging
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,13 +28,18 @@ MATCHED_IDS_SCHEMA = "doc_id bigint, row_id bigint, batch_lo bigint"
 JOB = "screen"
 
 
-def matched_ids(work: DataFrame, notes: DataFrame, rules, size: int = BATCH_SIZE) -> DataFrame:
-    """(doc_id, row_id, batch_lo) of work-list rows with a matching note version."""
+def matched_notes(cohort: DataFrame, notes: DataFrame, rules) -> DataFrame:
+    """Ids of the notes with a matching version.
+
+    Rules are tested where the notes are read, so only (doc_id, flag) pairs are shuffled, never text.
+    """
+    return doc_match_flags(restrict_to_ids(notes, cohort), rules).where("matched").select("doc_id")
+
+
+def matched_ids(work: DataFrame, matched: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
+    """(doc_id, row_id, batch_lo) of work-list rows whose note matched."""
     rows = work.select("doc_id", "row_id", batch_lo(F.col("row_id"), size).alias("batch_lo")).distinct()
-    # rule tests run where the notes are read (restricted to the batch's ids when they
-    # can be broadcast); only (doc_id, flag) pairs are shuffled, never note text
-    flags = doc_match_flags(restrict_to_ids(notes, rows), rules).where("matched")
-    return rows.join(flags, "doc_id").select("doc_id", "row_id", "batch_lo")
+    return rows.join(matched, "doc_id").select("doc_id", "row_id", "batch_lo")
 
 
 def run_filter_job(spark: SparkSession, cohort: DataFrame, notes: DataFrame, rule_lines: DataFrame,
@@ -45,7 +51,9 @@ def run_filter_job(spark: SparkSession, cohort: DataFrame, notes: DataFrame, rul
         log.warning("rule line %s set aside (%s): %r", line_no, reason, line)
     if invalid_rules_path is not None:
         invalid_rule_lines(rule_lines).coalesce(1).write.mode("overwrite").parquet(invalid_rules_path)
-    run_batches(cohort, JOB, lambda work: matched_ids(work, notes, rules, size),
+    # the note store is read once for all commits, and only if there is one
+    matched = cache(lambda: matched_notes(cohort, notes, rules).checkpoint())
+    run_batches(cohort, JOB, lambda work: matched_ids(work, matched(), size),
                 output_path, ledger_path, MATCHED_IDS_SCHEMA, size, batches_per_commit)
     return read_batches(spark, output_path, MATCHED_IDS_SCHEMA)
 

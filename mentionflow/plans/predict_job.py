@@ -11,6 +11,7 @@ logged in the ledger under job ``classify``.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,10 +49,14 @@ def run_predict_job(spark: SparkSession, cohort: DataFrame, notes: DataFrame, ru
     """
     rules, _ = parse_rules(rule_lines)
 
+    @cache
+    def current() -> DataFrame:
+        """Texts that can hold a mention; the note store is read once for all commits."""
+        screened = screened_current_notes(restrict_to_ids(notes, cohort), lambda t: may_match_in_sentences(t, rules))
+        return screened.where("text is not null").checkpoint()
+
     def build(work: DataFrame) -> DataFrame:
-        # only the batch's notes are read, and only texts that can hold a mention are shuffled
-        cur = screened_current_notes(restrict_to_ids(notes, work), lambda t: may_match_in_sentences(t, rules))
-        return prediction_rows(score(cohort_instances(work, notes, rules, size, current=cur)), classes)
+        return prediction_rows(score(cohort_instances(work, notes, rules, size, current=current())), classes)
 
     schema = prediction_schema(classes)
     run_batches(cohort, JOB, build, output_path, ledger_path, schema, size, batches_per_commit)

@@ -441,23 +441,24 @@ def write_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_predict_job(spark, t.cohort, t.notes, t.rule_lines, stored_scores(scores, "ends_usage_v3"), ledger, out)
 
 
-def _trained_scorer(t: Tables):
-    from mentionflow.operators.inference import SparkModelScorer
-    from mentionflow.operators.training import train_context_classifier
+def _stored_classifier(t: Tables):
+    """The step that scores instances with the stored classifier."""
+    from mentionflow.operators.inference import stored_model
+    from mentionflow.plans.predict_job import model_scores
 
-    return SparkModelScorer(train_context_classifier(evaluation.gold_labels(t.examples)))
+    return model_scores(stored_model(t.model_files, STORED_MODEL))
 
 
 def predict_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Filtered cohort notes numbered from 1, then instances scored by a classifier trained on the examples."""
-    from mentionflow.plans.predict_job import model_scores, run_predict_job
+    """Filtered cohort notes numbered from 1, then instances scored by the stored classifier."""
+    from mentionflow.plans.predict_job import run_predict_job
     from mentionflow.session import new_work_path
 
     t = Tables(spark, tables_dir)
     rules = _rules(t)
     work = batches.assign_row_ids(t.cohort, notes_ops.spread_by_doc(t.notes), rules)
     ledger, out = new_work_path(spark, "classify-ledger"), new_work_path(spark, "predictions")
-    return run_predict_job(spark, work, t.notes, t.rule_lines, model_scores(_trained_scorer(t)), ledger, out)
+    return run_predict_job(spark, work, t.notes, t.rule_lines, _stored_classifier(t), ledger, out)
 
 
 def funnel_instances(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -474,10 +475,9 @@ def funnel_instances(spark: SparkSession, tables_dir: str) -> DataFrame:
 def end_to_end_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole funnel with scoring: label and class probabilities per instance."""
     from mentionflow.plans.funnel import end_to_end_predictions as e2e
-    from mentionflow.plans.predict_job import model_scores
 
     t = Tables(spark, tables_dir)
-    scored = e2e(t.notes, t.key_terms, t.rule_lines, model_scores(_trained_scorer(t)))
+    scored = e2e(t.notes, t.key_terms, t.rule_lines, _stored_classifier(t))
     keep = ["instance_id", "doc_id", "span_start", "span_end", "term", "prediction"]
     return scored.select(*keep, *[c for c in scored.columns if c.startswith("prob_")])
 
@@ -581,11 +581,56 @@ def rule_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def usage_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per year of care and predicted usage class (example-trained scorer): instances, notes, patients."""
-    from mentionflow.plans.predict_job import model_scores
-
+    """Per year of care and predicted usage class (stored classifier): instances, notes, patients."""
     t = Tables(spark, tables_dir)
     cur = _screened(t, ["patient_id", "reference_ts"])
     inst = instances.extract_instances(cur, _rules(t))
-    scored = model_scores(_trained_scorer(t))(inst.select("instance_id", "doc_id", "sent_idx", "context"))
+    scored = _stored_classifier(t)(inst.select("instance_id", "doc_id", "sent_idx", "context"))
     return reports.usage_by_year(scored, cur)
+
+
+# --- words, spelling and patients -----------------------------------------------------------------
+
+def _written_index(spark: SparkSession, t: Tables) -> DataFrame:
+    from mentionflow.operators import word_index
+    from mentionflow.session import new_work_path
+
+    path = new_work_path(spark, "word-index")
+    word_index.write_index(_current(t), path)
+    return word_index.read_index(spark, path)
+
+
+def fulltext_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The full-text index of current notes, written by word: the notes that hold each word, with its positions."""
+    return _written_index(spark, Tables(spark, tables_dir)).select("word", "doc_id", "positions")
+
+
+def spelling_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words one typing error away from a known term word that no rule catches, with their notes and patients."""
+    from mentionflow.operators import spelling
+
+    t = Tables(spark, tables_dir)
+    patients = _screened(t, PATIENT_COLUMNS, keep=lambda text: F.lit(False)).select("doc_id", "patient_id")
+    return spelling.spelling_candidates(_written_index(spark, t), patients, term_frequencies(spark, tables_dir), _rules(t))
+
+
+def patient_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per patient, each distinct sentence with a mention, when it was first written and how many notes repeat it."""
+    from mentionflow.operators import patients
+
+    t = Tables(spark, tables_dir)
+    return patients.patient_evidence(_screened(t, ["patient_id", "reference_ts"]), _rules(t))
+
+
+def patient_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every documented change of a patient's usage status, from notes to labels of the stored classifier."""
+    from mentionflow.operators import patients
+
+    t = Tables(spark, tables_dir)
+    found = instances.extract_instances(_screened(t, ["patient_id", "reference_ts"]), _rules(t), carry=["patient_id", "reference_ts"])
+    return patients.status_history(_stored_classifier(t)(found))
+
+
+def annotator_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pair of annotators: shared instances, equal labels and Cohen's kappa."""
+    return evaluation.annotator_agreement(Tables(spark, tables_dir).examples)

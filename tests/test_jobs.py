@@ -14,7 +14,7 @@ from mentionflow.operators.instances import extract_instances
 from mentionflow.operators.notes import current_lower_notes
 from mentionflow.operators.rules import parse_rules
 from mentionflow.operators.scoring import all_class_scores, apply_activation
-from mentionflow.plans.filter_job import JOB, matched_ids, run_filter_job
+from mentionflow.plans.filter_job import JOB, matched_ids, matched_notes, run_filter_job
 from mentionflow.plans.incremental import incremental_instances
 from mentionflow.plans.predict_job import run_predict_job, stored_scores
 from mentionflow.sources.ledger import read_ledger, write_batches
@@ -43,7 +43,7 @@ def test_filter_job_result_restart_and_ledger(spark, t):
     ledger, out = fresh("ledger"), fresh("out")
     rules = parse_rules(t.rule_lines)[0]
     # a stop after writing a batch but before logging it: the rerun must not duplicate ids
-    write_batches(matched_ids(t.cohort, t.notes, rules), out, spark.createDataFrame([(1,)], "lo long"))
+    write_batches(matched_ids(t.cohort, matched_notes(t.cohort, t.notes, rules)), out, spark.createDataFrame([(1,)], "lo long"))
     got = run_filter_job(spark, t.cohort, t.notes, t.rule_lines, ledger, out)
     rows = [tuple(r) for r in got.collect()]
     assert len(rows) == len(set(rows))
@@ -210,3 +210,18 @@ def test_merge_stopped_between_its_writes_can_be_replayed(spark, monkeypatch):
 def test_funnel_instances_equal_extraction(spark, sf001):
     assert sorted(tuple(r) for r in q.funnel_instances(spark, sf001).collect()) == sorted(
         tuple(r) for r in q.extract_instances(spark, sf001).collect())
+
+
+def test_large_work_lists_move_no_note_text(spark, odd_dir, monkeypatch):
+    from mentionflow.operators import notes as notes_ops
+    from mentionflow.operators.rules import parse_rules
+    from mentionflow.sources.tables import Tables
+
+    t = Tables(spark, odd_dir)
+    rules = parse_rules(t.rule_lines)[0]
+    few = {r.doc_id for r in matched_notes(t.cohort, t.notes, rules).join(t.cohort, "doc_id", "left_semi").collect()}
+    monkeypatch.setattr(notes_ops.restrict_to_ids, "__defaults__", (0,))
+    matched = matched_notes(t.cohort, t.notes, rules)
+    plan = matched._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
+    assert {r.doc_id for r in matched.join(t.cohort, "doc_id", "left_semi").collect()} == few

@@ -2,7 +2,7 @@ import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from mentionflow.operators.rules import parse_rule_line, required_literals
+from mentionflow.operators.rules import Rule, java_expression, parse_rule_line, required_literals
 
 
 def test_split_at_last_comma_and_trim_category(spark):
@@ -21,8 +21,8 @@ def test_invalid_reasons(spark):
     assert parse_rule_line(spark, 1, ",brand")[1] == "empty_pattern"
     assert parse_rule_line(spark, 1, "(vapor)?,noun")[1] == "matches_empty"
     assert parse_rule_line(spark, 1, "(unclosed,noun")[1] == "bad_pattern"
-    # a named group as Python writes it, which Spark's expressions do not accept
-    assert parse_rule_line(spark, 1, "(?P<b>juul),brand")[1] == "bad_pattern"
+    # a named group as Perl and Python write it too
+    assert parse_rule_line(spark, 1, "(?P<b>juul),brand")[0].expression == "(?<b>juul)"
     assert parse_rule_line(spark, 1, "(?<b>juul),brand")[1] is None
 
 
@@ -50,6 +50,26 @@ def test_every_match_contains_a_required_literal(parts, text):
             assert any(x in m.group(0) for x in lits), (pattern, text, m.group(0), lits)
 
 
+CLASSES = st.sampled_from([
+    "[[:alpha:]]", "[a-z&&[^s]]", "[[ab]c]", "[ [-]]", "[^[:digit:]]", "[]x]", r"\[[:alpha:]]", "([[:space:]]|x)", "vap", "e", "(pen|s)", " "])
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(CLASSES, min_size=1, max_size=4), st.lists(st.text(alphabet="vapensx[]: -1", max_size=25), min_size=20, max_size=20))
+def test_rules_with_nested_and_named_classes_lose_no_match(spark, parts, texts):
+    """The plain substring tested first changes nothing."""
+    rule = Rule(1, "".join(parts), "c")
+    compiled = spark._jvm.java.util.regex.Pattern.compile(rule.expression)
+    for text in texts:
+        if compiled.matcher(text).find():
+            assert rule.literals is None or any(x in text for x in rule.literals), (rule.pattern, text)
+
+
+def test_named_classes_and_groups():
+    assert java_expression("[[:alpha:]_]x[^[:^digit:]]") == r"[\p{Alpha}_]x[^\P{Digit}]"
+    assert java_expression(r"\[[:foo:] (?P<a>b) \(?P<a>") == r"\[[:foo:] (?<a>b) \(?P<a>"
+
+
 def test_load_rules_reports_lines_set_aside(spark, caplog):
     import logging
 
