@@ -30,9 +30,11 @@ TARGET = re.compile(
 # a type, or another name of the same value, and the sign after it
 _TYPE = r"""(?:[\w.&*?!\]>]+|::|'\w+\x20|[\[<][^\]>=\n]{0,80}){1,12}"""
 MORE = re.compile(rf"""(?=(?P<more>{_TYPE}(?:\x20*\|\x20*{_TYPE}){{0,12}}))(?P=more)(?:\x20+:?=(?![=>])\x20*|:?=(?=["']))""")
-QUOTED = re.compile(r""""((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'""")
+QUOTED = re.compile(r"""\"{3}((?s:.*?))\"{3}|'{3}((?s:.*?))'{3}|"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'""")
 BARE = re.compile(r"""[^\s,;(){}\[\]"'<>]+""")
 NAME = re.compile(r"[A-Za-z_][\w.]*")
+# a call, an element or an attribute: code that yields the value elsewhere
+CODE = re.compile(r"[A-Za-z_][\w.]*[(\[]|[A-Za-z_]+(?:\.[A-Za-z_]+)+(?![^\s,;)}\]])")
 WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 PLACEHOLDER = re.compile(r"(?i)(.)\1*$|%\(|change.?me|example|placeholder|your.|dummy|redacted|null$|none$|true$|false$|https?://")
 # nothing but variables to fill in: $NAME, ${name}, $(command)
@@ -90,6 +92,10 @@ def assigned_literals(text: str) -> list[tuple[int, int]]:
                 if not bare:
                     continue
                 bare_end = bare.end()
+                if CODE.match(text, at):
+                    for name in names:
+                        constants.pop(name, None)
+                    continue
             span = at, bare_end
             if NAME.fullmatch(text, *span) and (name := text[at:bare_end]) in constants and not (sign == ":" and name in types):
                 span = constants[name]

@@ -139,6 +139,8 @@ def test_secret_spans():
     'db_pwd: Optional[str] = "|Zx91kQp0s8Lm|"', "const DB_PWD: &'static str = \"|Zx91kQp0s8Lm|\"", 'var dbPwd string = "|Zx91kQp0s8Lm|"',
     'K = "|Zx91kQp0s8Lm|"\ndb_pwd: str = K', 'db_pwd = x = "|Zx91kQp0s8Lm|"', "--set=db_pwd=|Zx91kQp0s8Lm|", "db_pwd=|Pa55=word12x|",
     'passphrase = "|four plain words here|"', 'db_pwd = "|$ecr3tPa55word|"',
+    'db_pwd = """|Zx91kQp0s8Lm|"""', "db_pwd=|Zx91.kQp0.s8Lm|", 'auth = request.headers.get("x")', 'db_pwd = os.environ["DB_PWD"]',
+    "private_key = load_private_key(path)", "db_pwd = settings.DATABASE_PHRASE", 'K = "Zx91kQp0s8Lm"\nK = read(path)\ndb_pwd = K',
     'db_pwd = "$DB_PWD"', 'db_pwd = "${user}:${word}"', 'f(x: str = "Zx91kQp0s8Lm", db_pwd: str)',
 ])
 def test_secrets_in_declarations_and_phrases(text):
