@@ -75,23 +75,21 @@ def assemble_features(gold: DataFrame, feature_set: str = "embedding_term_templa
     return rows.select("instance_id", "label", F.concat(*parts).alias("features"))
 
 
-# contexts that one task trains word vectors on
-WORD2VEC_ROWS = 20_000
-
-
-def word2vec_features(gold: DataFrame, vector_size: int = 50, min_count: int = 1, seed: int = 7,
-                      max_iter: int = 1) -> DataFrame:
+def word2vec_features(gold: DataFrame, vector_size: int = 50, min_count: int = 1, seed: int = 7, max_iter: int = 1,
+                      train: DataFrame | None = None, partition_rows: int = 20_000) -> DataFrame:
     """(instance_id, label, features array<double>): the mean learned word vector of each context.
 
-    MLlib's Word2Vec trains on the executors; its transform averages the word vectors
-    of a document.  Training runs in one partition per WORD2VEC_ROWS contexts, whose
-    vectors are averaged after each pass.
+    MLlib's Word2Vec trains on the executors, on the contexts of ``train`` (default: all); its transform averages the word
+    vectors of a document.  Each task trains on about ``partition_rows`` contexts, and the tasks' vectors are averaged after each
+    pass, so this number affects the vectors.
     """
-    docs = gold.select("instance_id", "label", tokens(F.col("context")).alias("words"))
-    parts = max(1, -(-docs.count() // WORD2VEC_ROWS))
+    words = tokens(F.col("context")).alias("words")
+    docs = gold.select("instance_id", "label", words)
+    basis = docs if train is None else train.select(words)
+    parts = max(1, -(-basis.count() // partition_rows))
     w2v = Word2Vec(numPartitions=parts, vectorSize=vector_size, minCount=min_count, seed=seed, maxIter=max_iter,
                    inputCol="words", outputCol="vec")
-    model = w2v.fit(docs)
+    model = w2v.fit(basis)
     return model.transform(docs).select("instance_id", "label", vector_to_array("vec").alias("features"))
 
 

@@ -2,12 +2,16 @@
 
 Key terms stand in for a full-text index search: any note containing one of them
 is a candidate for the (more expensive) regular-expression rules.  The term list is
-configuration; it is cleaned and read to the driver (with a size bound) so that
-each term is a literal ``contains`` test evaluated where the notes are read.
+configuration; it is cleaned and read to the driver.  Each term of a short list is a literal
+``contains`` test evaluated where the notes are read; the terms of a long one are found together, in one
+pass over each text, by an Aho-Corasick automaton in Arrow batches.  Both find the same terms.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +19,10 @@ from mentionflow.functions.text import lower_text, trim_ws
 from mentionflow.operators.matching import any_rule_matches, matched_rule_ids
 from mentionflow.operators.rules import Rule
 
-# Upper bound on the number of cleaned key terms; each becomes one literal test in the plan.
-MAX_KEY_TERMS = 1_000
+# Up to this many terms are literal tests in the plan.
+LITERAL_TERMS = 200
+# Characters of all terms together: an automaton takes some 50 bytes for each in every Python worker.
+MAX_TERM_CHARS = 20_000_000
 
 
 def clean_key_terms(key_terms: DataFrame) -> DataFrame:
@@ -27,16 +33,37 @@ def clean_key_terms(key_terms: DataFrame) -> DataFrame:
 
 def key_term_list(key_terms: DataFrame) -> list[str]:
     """The cleaned terms, sorted, as a driver-side list for literal expressions."""
-    rows = clean_key_terms(key_terms).limit(MAX_KEY_TERMS + 1).collect()
-    if len(rows) > MAX_KEY_TERMS:
-        raise ValueError(f"more than {MAX_KEY_TERMS} key terms")
-    return sorted(r.term for r in rows)
+    cleaned = clean_key_terms(key_terms)
+    size = cleaned.agg(F.sum(F.length("term"))).first()[0] or 0
+    if size > MAX_TERM_CHARS:
+        raise ValueError(f"key terms of {size} characters do not fit in a worker's memory")
+    return sorted(r.term for r in cleaned.collect())
+
+
+def _search_together(text: Column, terms: list[str]) -> Column:
+    """``found_terms`` for long lists."""
+
+    @F.arrow_udf("array<string>")
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        import ahocorasick
+
+        automaton = ahocorasick.Automaton()
+        for i, term in enumerate(terms):
+            automaton.add_word(term, i)
+        automaton.make_automaton()
+        for texts in batches:
+            hits = (sorted({i for _, i in automaton.iter(t)}) if t else [] for t in texts.to_pylist())
+            yield pa.array([[terms[i] for i in found] for found in hits], pa.list_(pa.string()))
+
+    return search(text)
 
 
 def found_terms(text: Column, terms: list[str]) -> Column:
     """Array of the terms that occur in ``text`` as substrings, in the order of ``terms``."""
     if not terms:
         return F.array().cast("array<string>")
+    if len(terms) > LITERAL_TERMS:
+        return _search_together(text, terms)
     hits = F.array(*[F.when(text.contains(t), F.lit(t)) for t in terms])
     return F.filter(hits, lambda x: x.isNotNull())
 
@@ -45,6 +72,8 @@ def any_term(text: Column, terms: list[str]) -> Column:
     """True when some term occurs in ``text``; false for null text."""
     if not terms:
         return F.lit(False)
+    if len(terms) > LITERAL_TERMS:
+        return F.size(_search_together(text, terms)) > 0
     hit = F.lit(False)
     for t in terms:
         hit = hit | text.contains(t)
@@ -54,8 +83,8 @@ def any_term(text: Column, terms: list[str]) -> Column:
 def found_words(text: Column, terms: list[str]) -> Column:
     """Array of the terms that occur in ``text`` as whole words (runs of letters and digits)."""
     words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
-    wanted = F.array(*[F.lit(t) for t in terms]) if terms else F.array().cast("array<string>")
-    return F.array_intersect(wanted, words)
+    # a word of the text is a substring of it, so only terms found as substrings can be words
+    return F.array_intersect(found_terms(text, terms), words)
 
 
 def keyword_prefilter(notes: DataFrame, terms: list[str], mode: str = "substring") -> DataFrame:

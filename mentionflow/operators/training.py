@@ -72,7 +72,7 @@ def _fit_predict(estimator, features: DataFrame, classes: list[str]) -> DataFram
     return pred.select("instance_id", "label", index_label(F.col("pred"), classes).alias("prediction"))
 
 
-def _one_vs_rest(reg_param: float, max_iter: int, n_classes: int) -> OneVsRest:
+def one_vs_rest(reg_param: float, max_iter: int, n_classes: int) -> OneVsRest:
     """Linear SVMs, one per class against the rest, trained concurrently."""
     svc = LinearSVC(featuresCol="features", labelCol="y", maxIter=max_iter, regParam=reg_param, tol=1e-4)
     return OneVsRest(classifier=svc, featuresCol="features", labelCol="y", predictionCol="pred",
@@ -83,7 +83,7 @@ def svm_classifier(gold: DataFrame, feature_set: str = "embedding_term_template"
                    max_iter: int = 50, classes: list[str] = USAGE_CLASSES) -> DataFrame:
     """One-against-rest linear SVMs on an assembled feature set; the largest margin wins."""
     feats = assemble_features(materialized(gold), feature_set).withColumn("features", array_to_vector("features"))
-    return _fit_predict(_one_vs_rest(reg_param, max_iter, len(classes)), feats, classes)
+    return _fit_predict(one_vs_rest(reg_param, max_iter, len(classes)), feats, classes)
 
 
 def mlp_classifier(gold: DataFrame, feature_set: str = "embedding_term_template", hidden: int = 200,
@@ -114,7 +114,7 @@ def with_tokens(df: DataFrame, text_col: str = "context") -> DataFrame:
 def tfidf_svm_classifier(gold: DataFrame, reg_param: float = 0.01, max_iter: int = 50,
                          classes: list[str] = USAGE_CLASSES) -> DataFrame:
     """One-against-rest linear SVMs on TF-IDF weights of the context tokens."""
-    ovr = _one_vs_rest(reg_param, max_iter, len(classes))
+    ovr = one_vs_rest(reg_param, max_iter, len(classes))
     return _fit_predict(tfidf_pipeline(ovr), with_tokens(materialized(gold)), classes)
 
 

@@ -1,9 +1,8 @@
 """Incremental instance table: a first load up to a cutoff, then merges of later entries.
 
 The first load writes the instances of notes entered up to the cutoff (or with no
-entry time); each later merge upserts the notes entered after it, replacing the
-instances of every note whose current version changed and leaving other notes'
-buckets unwritten.
+entry time).  Each later merge writes only the notes whose current version changed;
+the rows of all other notes stay as they are.
 """
 
 from __future__ import annotations
@@ -14,24 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mentionflow.operators.rules import Rule
-from mentionflow.streaming.upsert import read_instances, upsert_notes
+from mentionflow.streaming.upsert import InstanceTable
 
 
-def first_load(notes: DataFrame, rules: list[Rule], cutoff: dt.datetime, versions_path: str, instances_path: str,
-               n_buckets: int = 64) -> None:
-    early = notes.where(F.col("entry_ts").isNull() | (F.col("entry_ts") <= F.lit(cutoff)))
-    upsert_notes(early, rules, versions_path, instances_path, n_buckets)
-
-
-def merge_later(notes: DataFrame, rules: list[Rule], cutoff: dt.datetime, versions_path: str, instances_path: str,
-                n_buckets: int = 64) -> None:
-    later = notes.where(F.col("entry_ts") > F.lit(cutoff))
-    upsert_notes(later, rules, versions_path, instances_path, n_buckets)
-
-
-def incremental_instances(spark: SparkSession, notes: DataFrame, rules: list[Rule], cutoff: dt.datetime,
-                          versions_path: str, instances_path: str, n_buckets: int = 64) -> DataFrame:
-    """First load, then one merge; returns the merged instance table."""
-    first_load(notes, rules, cutoff, versions_path, instances_path, n_buckets)
-    merge_later(notes, rules, cutoff, versions_path, instances_path, n_buckets)
-    return read_instances(spark, instances_path)
+def incremental_instances(spark: SparkSession, notes: DataFrame, rules: list[Rule], cutoff: dt.datetime, path: str) -> DataFrame:
+    """First load, then one merge into the table at ``path``; returns the merged instances."""
+    table = InstanceTable(spark, path)
+    later = F.col("entry_ts") > F.lit(cutoff)
+    table.merge(notes.where(F.col("entry_ts").isNull() | ~later), rules, notes)
+    table.merge(notes.where(later), rules, notes)
+    return table.instances()

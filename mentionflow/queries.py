@@ -416,6 +416,17 @@ def mlp_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mlp(_gold(Tables(spark, tables_dir)), "embedding_term_template")
 
 
+def train_compared_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out predictions of all compared models and feature sets, trained in one run; also writes their metrics."""
+    from mentionflow.operators import comparison
+    from mentionflow.operators.inference import stored_model
+    from mentionflow.session import new_work_path
+
+    t = Tables(spark, tables_dir)
+    return comparison.train_compared_models(_gold(t), stored_model(t.model_files, STORED_MODEL),
+                                            new_work_path(spark, "model-predictions"), new_work_path(spark, "model-metrics"))
+
+
 # --- jobs: batch runs, sinks, the funnel and classifier scoring ------------------------------------
 
 def filter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -542,11 +553,13 @@ def stream_extract_instances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming instance table kept current as newer note versions arrive."""
     from mentionflow.session import new_work_path
     from mentionflow.streaming import jobs
+    from mentionflow.streaming.upsert import InstanceTable
 
-    changes, ckpt = new_work_path(spark, "instance-changes"), new_work_path(spark, "instances-ckpt")
+    table, ckpt = new_work_path(spark, "instances"), new_work_path(spark, "instances-ckpt")
     stream = jobs.read_note_stream(spark, tables_dir, file_glob="notes.parquet")
-    jobs.run_to_end(jobs.start_extract_instances(stream, _rules(Tables(spark, tables_dir)), changes, ckpt))
-    return jobs.current_instances(spark, changes)
+    arrived = lambda session: Tables(session, tables_dir).notes
+    jobs.run_to_end(jobs.start_extract_instances(stream, _rules(Tables(spark, tables_dir)), table, ckpt, arrived))
+    return InstanceTable(spark, table).instances()
 
 
 def incremental_instance_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -557,8 +570,8 @@ def incremental_instance_merge(spark: SparkSession, tables_dir: str) -> DataFram
     from mentionflow.session import new_work_path
 
     t = Tables(spark, tables_dir)
-    versions, inst = new_work_path(spark, "note-versions"), new_work_path(spark, "instances")
-    return incremental_instances(spark, t.notes, _rules(t), dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc), versions, inst)
+    cutoff = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
+    return incremental_instances(spark, t.notes, _rules(t), cutoff, new_work_path(spark, "instances"))
 
 
 def patient_usage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@
   table, and the smallest entry time of their matching versions.
 * ``stream_mentions_by_day``: per day of care, notes and rule-matching notes; late
   rows update the counts of their (earlier) day, and no row is dropped for lateness.
-* ``stream_extract_instances``: instances of each note's current version, replaced
-  when a newer version arrives; the current versions live in the state store.
+* ``stream_extract_instances``: instances of each note's current version, merged into
+  a table whenever a newer version arrives.
 
 Every job keeps its progress in a checkpoint folder and resumes after a stop; the
 sinks are idempotent per micro-batch, so a replayed batch changes nothing.
@@ -13,6 +13,8 @@ sinks are idempotent per micro-batch, so a replayed batch changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,7 +25,7 @@ from mentionflow.operators.matching import any_rule_matches, matched_rule_ids
 from mentionflow.operators.rules import Rule
 from mentionflow.sources.ledger import read_or_empty
 from mentionflow.sources.tables import SCHEMAS
-from mentionflow.operators.instances import INSTANCE_COLUMNS, extract_instances
+from mentionflow.streaming.upsert import InstanceTable
 
 DAY_DOCS_SCHEMA = "day date, doc_id bigint, matched boolean, month date"
 
@@ -146,49 +148,21 @@ def daily_counts(spark: SparkSession, day_docs_path: str) -> DataFrame:
 
 # --- instances ---------------------------------------------------------------------------------
 
-CHANGED_SCHEMA = "doc_id bigint, batch_id bigint"
-INSTANCE_CHANGE_SCHEMA = ("instance_id string, doc_id bigint, sent_idx int, span_start int, span_end int, "
-                          "term string, terms array<string>, context string, batch_id bigint")
-
-
-def start_extract_instances(notes_stream: DataFrame, rules: list[Rule], changes_path: str, checkpoint_path: str,
-                            available_now: bool = True) -> StreamingQuery:
+def start_extract_instances(notes_stream: DataFrame, rules: list[Rule], table_path: str, checkpoint_path: str,
+                            history: Callable[[SparkSession], DataFrame], available_now: bool = True) -> StreamingQuery:
     """Keep the instances of each note's current version as notes arrive, in any order.
 
-    A streaming aggregation keeps each note's current version in the state store:
-    the greatest (entry_ts, text, other columns), nulls lowest, which is a plain
-    ``max`` of a struct and runs in the JVM.  In update mode every micro-batch emits
-    the notes it touched with their current version; it then extracts their instances
-    and appends, under its batch id, the touched note ids and their instances (none
-    when the current version has none).  A replayed batch overwrites its own
-    partition, so the changelog is exact.
+    Every micro-batch is merged into an ``upsert.InstanceTable``, which then holds the instances of current
+    versions only.  A replayed batch changes nothing.  ``history`` reads all notes that have arrived, to compare two texts
+    of one entry time; neither the table nor the stream's state keeps texts.
     """
-    rest = [c for c in notes_stream.columns if c not in ("doc_id", "entry_ts", "text")]
-    best = F.max(F.struct("entry_ts", "text", *rest)).alias("_best")
-    changes = notes_stream.groupBy("doc_id").agg(best).select("doc_id", F.col("_best.text").alias("text"))
+    def merge(batch: DataFrame, _: int) -> None:
+        InstanceTable(batch.sparkSession, table_path).merge(batch, rules, history(batch.sparkSession))
 
-    def write_changes(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.checkpoint()  # one evaluation of the state update feeds both writes
-        tag = F.lit(batch_id).cast("bigint").alias("batch_id")
-        inst = extract_instances(batch.select("doc_id", lower_text(F.col("text")).alias("text")), rules)
-        for df, sub in ((batch.select("doc_id", tag), "changed"), (inst.select(*INSTANCE_COLUMNS, tag), "instances")):
-            (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-             .parquet(f"{changes_path.rstrip('/')}/{sub}"))
-
-    writer = (changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path)
-              .foreachBatch(write_changes))
+    writer = notes_stream.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(merge)
     return _trigger(writer, available_now).start()
 
 
-def current_instances(spark: SparkSession, changes_path: str) -> DataFrame:
-    """Instances of each note's latest change: the current instance table."""
-    root = changes_path.rstrip("/")
-    changed = read_or_empty(spark, f"{root}/changed", CHANGED_SCHEMA)
-    latest = changed.groupBy("doc_id").agg(F.max("batch_id").alias("batch_id"))
-    inst = read_or_empty(spark, f"{root}/instances", INSTANCE_CHANGE_SCHEMA)
-    return inst.join(latest, ["doc_id", "batch_id"]).select(*INSTANCE_COLUMNS)
-
-
 def run_to_end(query):
     """Wait for ``availableNow`` queries to process everything present, raising an error if any."""
     for one in (query if isinstance(query, list) else [query]):

@@ -18,8 +18,9 @@ from mentionflow.plans.filter_job import JOB, matched_ids, matched_notes, run_fi
 from mentionflow.plans.incremental import incremental_instances
 from mentionflow.plans.predict_job import run_predict_job, stored_scores
 from mentionflow.sources.ledger import read_ledger, write_batches
-from mentionflow.sources.tables import Tables
+from mentionflow.sources.tables import SCHEMAS, Tables
 from mentionflow.streaming import jobs
+from mentionflow.streaming.upsert import InstanceTable
 from tests import brute
 
 
@@ -127,18 +128,19 @@ def test_stream_extract_instances_any_order_and_restart(spark, odd):
     rules = parse_rules(odd.rule_lines)[0]
     expected = sorted(tuple(r) for r in extract_instances(current_lower_notes(odd.notes), rules).collect())
     folder = split_notes(spark, odd.notes, 3, seed=5)
-    changes, ckpt = fresh("changes"), fresh("c")
+    table, ckpt = fresh("instances"), fresh("c")
     src = tempfile.mkdtemp(prefix="mentionflow-src-")
+    arrived = lambda session: session.read.schema(SCHEMAS["notes"]).parquet(src + "/*")
     parts = part_paths(folder)
     # first run sees two files, then stops; the third arrives and the job resumes
     for p in parts[:2]:
         os.symlink(p, os.path.join(src, os.path.basename(p)))
     stream = jobs.read_note_stream(spark, src + "/*", max_files_per_trigger=1)
-    jobs.run_to_end(jobs.start_extract_instances(stream, rules, changes, ckpt))
+    jobs.run_to_end(jobs.start_extract_instances(stream, rules, table, ckpt, arrived))
     os.symlink(parts[2], os.path.join(src, os.path.basename(parts[2])))
     stream = jobs.read_note_stream(spark, src + "/*", max_files_per_trigger=1)
-    jobs.run_to_end(jobs.start_extract_instances(stream, rules, changes, ckpt))
-    got = sorted(tuple(r) for r in jobs.current_instances(spark, changes).collect())
+    jobs.run_to_end(jobs.start_extract_instances(stream, rules, table, ckpt, arrived))
+    got = sorted(tuple(r) for r in InstanceTable(spark, table).instances().collect())
     assert got == expected
 
 
@@ -180,33 +182,10 @@ def test_stream_rule_filter_and_daily_counts(spark, odd):
 def test_incremental_merge_equals_full_extraction(spark, odd):
     rules = parse_rules(odd.rule_lines)[0]
     expected = sorted(tuple(r) for r in extract_instances(current_lower_notes(odd.notes), rules).collect())
-    got = incremental_instances(spark, odd.notes, rules, dt.datetime(2015, 1, 1), fresh("v"), fresh("i"), n_buckets=8)
+    got = incremental_instances(spark, odd.notes, rules, dt.datetime(2015, 1, 1), fresh("i"))
     assert sorted(tuple(r) for r in got.collect()) == expected
 
 
-def test_merge_stopped_between_its_writes_can_be_replayed(spark, monkeypatch):
-    # a made-up amendment of one note
-    from mentionflow.streaming import upsert
-    from tests.conftest import notes_frame
-
-    rules = parse_rules(spark.createDataFrame([(1, "vape,noun")], "line_no int, line string"))[0]
-    versions, instances = fresh("v"), fresh("i")
-    upsert.upsert_notes(notes_frame(spark, [(1, "Has a vape."), (2, "A vape.")]), rules, versions, instances, 2)
-    later = notes_frame(spark, [(1, "No vape now.")]).withColumn("entry_ts", F.lit(dt.datetime(2021, 1, 1)))
-    write = upsert._overwrite
-
-    def stop_after_one(df, path):
-        write(df, path)
-        raise InterruptedError
-
-    with monkeypatch.context() as m:
-        m.setattr(upsert, "_overwrite", stop_after_one)
-        with pytest.raises(InterruptedError):
-            upsert.upsert_notes(later, rules, versions, instances, 2)
-    upsert.upsert_notes(later, rules, versions, instances, 2)
-    assert {r.doc_id: r.context for r in upsert.read_instances(spark, instances).collect()} == {1: "no vape now.", 2: "a vape."}
-
-
 def test_funnel_instances_equal_extraction(spark, sf001):
     assert sorted(tuple(r) for r in q.funnel_instances(spark, sf001).collect()) == sorted(
         tuple(r) for r in q.extract_instances(spark, sf001).collect())
