@@ -12,13 +12,14 @@ from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WIDTH, STRIDE, FILTERS, HIDDEN = 6, 2, 24, 16
 BLOCK = 128
-# labelled texts used for training at most, and passes over them
+# labelled texts used for training at most, their bytes at most, and passes over them
 TRAINING_ROWS = 3000
+TRAINING_BYTES = 100_000_000
 EPOCHS = 12
 
 
@@ -96,13 +97,22 @@ def score_texts(net: Network, texts: list[bytes]) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip((judged @ net.out + net.out_bias).astype(float), -30, 30)))
 
 
+def _strongest(net: Network, stream: np.ndarray, slab: int = 512) -> tuple[np.ndarray, np.ndarray]:
+    """Greatest response of each filter in each block, and the byte at which it begins."""
+    count = (len(stream) - WIDTH) // BLOCK
+    pooled, where = np.empty((count, FILTERS), np.float32), np.empty((count, FILTERS), np.int64)
+    for low in range(0, count, slab):
+        high = min(count, low + slab)
+        responses = (_windows(stream, low, high) @ net.filters).reshape(high - low, -1, FILTERS)
+        where[low:high] = responses.argmax(1)
+        pooled[low:high] = np.take_along_axis(responses, where[low:high, None], 1)[:, 0]
+    return pooled + net.filter_bias, where * STRIDE + np.arange(count)[:, None] * BLOCK
+
+
 def _gradients(net: Network, texts: list[bytes], good: np.ndarray) -> list[np.ndarray]:
     stream, starts = _stream(texts)
     count = (len(stream) - WIDTH) // BLOCK
-    windows = _windows(stream, 0, count)
-    responses = (windows @ net.filters).reshape(count, -1, FILTERS)
-    where = responses.argmax(1)
-    pooled = np.take_along_axis(responses, where[:, None], 1)[:, 0] + net.filter_bias
+    pooled, where = _strongest(net, stream)
     after = _chunks(pooled, starts)
     second = pooled[after] > pooled
     chunk = np.maximum(0, np.where(second, pooled[after], pooled))
@@ -114,8 +124,8 @@ def _gradients(net: Network, texts: list[bytes], good: np.ndarray) -> list[np.nd
     to_chunk = (to_hidden @ net.chunk.T) * (chunk > 0)
     to_pooled = np.where(second, 0, to_chunk)
     np.add.at(to_pooled, after, np.where(second, to_chunk, 0))
-    rows = where + np.arange(count)[:, None] * (BLOCK // STRIDE)
-    filters = np.column_stack([windows[rows[:, f]].T @ to_pooled[:, f] for f in range(FILTERS)])
+    seen = lambda f: CODES[stream[where[:, f, None] + np.arange(WIDTH)]].reshape(count, -1)
+    filters = np.column_stack([seen(f).T @ to_pooled[:, f] for f in range(FILTERS)])
     return [filters, to_pooled.sum(0), chunk.T @ to_hidden, to_hidden.sum(0), judged.T @ error, error.sum(keepdims=True)]
 
 
@@ -137,18 +147,19 @@ def train(texts: list[bytes], good: np.ndarray, epochs: int = EPOCHS, batch: int
     return net
 
 
-def train_on_labels(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Network:
-    """Fit on at most ``rows`` labelled texts, chosen by a hash of the id.
+def train_on_labels(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, max_bytes: int = TRAINING_BYTES) -> Network:
+    """Fit on at most ``rows`` labelled texts of ``max_bytes`` bytes together, chosen by a hash of the id.
 
     ``docs``: doc_id, text.  ``labels``: doc_id, good (0 or 1).  Rows with nulls are left out; an id with several
     labels counts by their mean, one with several texts by one of them.
     """
-    chosen = (
-        labels.dropna(subset=["doc_id", "good"]).groupBy("doc_id").agg(F.avg("good").alias("good"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    )
+    by_hash = F.xxhash64("doc_id"), F.col("doc_id")
+    chosen = labels.dropna(subset=["doc_id", "good"]).groupBy("doc_id").agg(F.avg("good").alias("good")).orderBy(*by_hash).limit(rows)
     # the labels are few by the limit, so texts need not move
-    sample = docs.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id").collect()
+    sizes = docs.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "good").agg(F.max(F.octet_length("text")).alias("size"))
+    total = F.sum(F.coalesce("size", F.lit(0))).over(Window.orderBy(*by_hash))
+    fitting = sizes.withColumn("total", total).where(F.col("total") <= max_bytes).select("doc_id", "good")
+    sample = docs.join(F.broadcast(fitting), "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id").collect()
     return train([(r.text or "").encode("utf-8", "surrogatepass") for r in sample], np.array([r.good for r in sample], np.float32))
 
 

@@ -62,11 +62,12 @@ def _digit(level: int) -> Column:
     return F.shiftrightunsigned("hash", shift).bitwiseAND(F.lit((1 << DIGIT_BITS) - 1))
 
 
-def hash_thresholds(rows: DataFrame, budgets: DataFrame) -> DataFrame:
+def hash_thresholds(rows: DataFrame, budgets: DataFrame, work: Workspace, name: str) -> DataFrame:
     """Threshold per source: rows with a smaller hash prefix fit the budget, the next one would not.
 
     ``rows``: source, hash, size.  ``budgets``: source, budget.  Returns source and ``threshold``,
-    to compare with the first DIGITS * DIGIT_BITS bits of the hash.
+    to compare with the first DIGITS * DIGIT_BITS bits of the hash.  The thresholds of each level are saved
+    in ``work``: Spark then knows how small they are and sends them to the rows, so that a large source is not shuffled.
     """
     state = budgets.select("source", "budget", F.lit(0).cast("long").alias("threshold"))
     running = Window.partitionBy("source").orderBy("digit")
@@ -86,9 +87,9 @@ def hash_thresholds(rows: DataFrame, budgets: DataFrame) -> DataFrame:
         )
         # where all rows fit, the last of them belongs to the mix too
         last = (F.col("b.below") + F.col("b.mass") <= F.col("budget")).cast("long") if level == DIGITS - 1 else F.lit(0)
-        state = step.select(
+        state = work.save(step.select(
             "source", (F.col("budget") - F.col("b.below")).alias("budget"),
-            (F.col("threshold") * (1 << DIGIT_BITS) + F.col("b.digit") + last).alias("threshold"))
+            (F.col("threshold") * (1 << DIGIT_BITS) + F.col("b.digit") + last).alias("threshold")), f"{name}-{level}")
     return state.select("source", "threshold")
 
 
@@ -108,20 +109,22 @@ def mix_sources(df: DataFrame, key: str, source: str, size: Column, weights: Seq
     # a target is whole repeats of the source plus a part of it
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     targets = source_targets(sizes, weights, max_repeats).withColumn("whole", F.least(whole, F.lit(max_repeats)).cast("long"))
+    targets = work.save(targets, "targets")
     mix = work.save(
         rows.alias("r").join(targets.alias("t"), F.col("r.source").eqNullSafe(F.col("t.source")))
         .select("r.*", "t.source_size", "t.target", "t.whole", F.lit(False).alias("more")), "mix-0")
     prefix = F.shiftrightunsigned("m.hash", 64 - DIGITS * DIGIT_BITS)
     for i in range(1, PASSES + 1):
         copies = F.col("whole") + F.col("more").cast("long")
-        budgets = mix.groupBy("source").agg((F.max("target") - F.sum(copies * F.col("size"))).alias("budget"))
+        budgets = work.save(
+            mix.groupBy("source").agg((F.max("target") - F.sum(copies * F.col("size"))).alias("budget")), f"budgets-{i}")
         fitting = (
             mix.alias("m").join(budgets.alias("b"), F.col("m.source").eqNullSafe(F.col("b.source")))
             .where(~F.col("more") & (F.col("whole") < max_repeats) & F.col("size").between(F.lit(1), F.col("budget")))
             .select("m.source", "m.hash", "m.size")
         )
         cuts = work.save(
-            budgets.alias("b").join(hash_thresholds(fitting, budgets).alias("h"), F.col("b.source").eqNullSafe(F.col("h.source")))
+            budgets.alias("b").join(hash_thresholds(fitting, budgets, work, f"levels-{i}").alias("h"), F.col("b.source").eqNullSafe(F.col("h.source")))
             .select("b.source", "b.budget", "h.threshold"), f"thresholds-{i}")
         taken = (F.col("m.whole") < max_repeats) & F.col("m.size").between(F.lit(1), F.col("c.budget")) & (prefix < F.col("c.threshold"))
         mix = work.save(
