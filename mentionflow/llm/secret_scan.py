@@ -1,7 +1,8 @@
 """Secrets in texts: well-known shapes, and literals assigned to names that sound secret.
 
 The second part lexes assignments as source code and configuration files write them
-(``name = "literal"``, ``name: type = "literal"``, ``"name": "literal"``, ``name: literal``, ``name = OTHER``) into names and value.  A value that
+(``name = "literal"``, ``name: type = "literal"``, ``"name": "literal"``, ``name: literal``, ``name = "lit" + "eral"``, ``name = OTHER``,
+indented blocks after ``name: |`` and ``<name>literal</name>``) into names and value.  A value that
 is a name stands for the literal assigned to that name earlier in the text.  A literal counts
 as a secret when the name's words and the literal's look score high enough together.
 """
@@ -31,6 +32,13 @@ TARGET = re.compile(
 _TYPE = r"""(?:[\w.&*?!\]>]+|::|'\w+\x20|[\[<][^\]>=\n]{0,80}){1,12}"""
 MORE = re.compile(rf"""(?=(?P<more>{_TYPE}(?:\x20*\|\x20*{_TYPE}){{0,12}}))(?P=more)(?:\x20+:?=(?![=>])\x20*|:?=(?=["']))""")
 QUOTED = re.compile(r"""\"{3}((?s:.*?))\"{3}|'{3}((?s:.*?))'{3}|"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'""")
+# the sign between parts of one literal
+PLUS = re.compile(r"\s*[+.]\s*")
+# an indented block of lines: its indentation and text
+BLOCK = re.compile(r"[|>][+\-\d]{0,2}\x20*\n(\x20+)(\S[^\n]*(?:\n\1[^\n]*)*)")
+# an element: its tag, its name if an attribute gives one, and its text
+ELEMENT = re.compile(
+    r"""<([A-Za-z_][\w.:\-]{0,80})(?:\s[^<>]{0,200}?\b(?:name|key)=["']([^"'<>]{1,80})["'])?[^<>]{0,200}>([^<>]*)</\1>""")
 BARE = re.compile(r"""[^\s,;(){}\[\]"'<>]+""")
 NAME = re.compile(r"[A-Za-z_][\w.]*")
 # a call, an element or an attribute: code that yields the value elsewhere
@@ -68,7 +76,8 @@ def assigned_literals(text: str) -> list[tuple[int, int]]:
 
     In ``a: b = "literal"`` b can be a type or a name, so both count.  Of nested spans the outermost is given.
     """
-    constants: dict[str, tuple[int, int]] = {}
+    # span, value and whether it is quoted; between the parts of a joined literal the text has signs that its value lacks
+    constants: dict[str, tuple[tuple[int, int], str, bool]] = {}
     types = set()
     found = set()
     at = bare_end = 0
@@ -83,8 +92,14 @@ def assigned_literals(text: str) -> list[tuple[int, int]]:
                 types.add(more["more"])
             sign, at = "=", more.end()
         if value := QUOTED.match(text, at):
-            span = value.span(value.lastindex)
+            span, literal, quoted = value.span(value.lastindex), value[value.lastindex], True
             at = value.end()
+            while (plus := PLUS.match(text, at)) and (value := QUOTED.match(text, plus.end())):
+                span, literal = (span[0], value.end(value.lastindex)), literal + value[value.lastindex]
+                at = value.end()
+        elif sign == ":" and (block := BLOCK.match(text, at)) and len(block[1]) > m.start() - text.rfind("\n", 0, m.start()) - 1:
+            span, literal, quoted = block.span(2), block[2], True
+            at = block.end()
         else:
             # the search goes on at the start of a bare value, which can hold assignments too
             if at >= bare_end:
@@ -96,16 +111,22 @@ def assigned_literals(text: str) -> list[tuple[int, int]]:
                     for name in names:
                         constants.pop(name, None)
                     continue
-            span = at, bare_end
-            if NAME.fullmatch(text, *span) and (name := text[at:bare_end]) in constants and not (sign == ":" and name in types):
-                span = constants[name]
-        constants.update(dict.fromkeys(names, span))
+            span, literal, quoted = (at, bare_end), text[at:bare_end], False
+            if NAME.fullmatch(text, *span) and literal in constants and not (sign == ":" and literal in types):
+                span, literal, quoted = constants[literal]
+        constants.update(dict.fromkeys(names, (span, literal, quoted)))
         score = max(map(name_score, names))
         if last[0] <= span[0] and span[1] <= last[1]:
             continue
-        if score and (value := literal_score(text[span[0]:span[1]], text[span[0] - 1] in "\"'")) and score + value >= LEAST_SCORE:
+        if score and (value := literal_score(literal, quoted)) and score + value >= LEAST_SCORE:
             found.add(span)
             last = span
+    for m in ELEMENT.finditer(text) if "</" in text else ():
+        literal = m[3].strip()
+        score = max(map(name_score, filter(None, m.groups()[:2])))
+        if score and (value := literal_score(literal)) and score + value >= LEAST_SCORE:
+            start = text.index(literal, m.start(3))
+            found.add((start, start + len(literal)))
     outer, end = [], 0
     for span in sorted(found, key=lambda s: (s[0], -s[1])):
         if span[1] > end:
@@ -121,7 +142,7 @@ def secret_spans(text: str) -> list[tuple[str, int, int]]:
     """
     spans = [("access", *m.span()) for m in ACCESS.finditer(text) if m.end() - m.start() >= LEAST_ACCESS]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
-    if "=" in text or ":" in text:
+    if "=" in text or ":" in text or "</" in text:
         spans += [("assign", *m.span()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= LEAST_VALUE]
         spans += [("literal", a, b) for a, b in assigned_literals(text) if not any(s <= a and b <= e for _, s, e in spans)]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))

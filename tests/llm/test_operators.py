@@ -141,6 +141,9 @@ def test_secret_spans():
     'passphrase = "|four plain words here|"', 'db_pwd = "|$ecr3tPa55word|"',
     'db_pwd = """|Zx91kQp0s8Lm|"""', "db_pwd=|Zx91.kQp0.s8Lm|", 'auth = request.headers.get("x")', 'db_pwd = os.environ["DB_PWD"]',
     "private_key = load_private_key(path)", "db_pwd = settings.DATABASE_PHRASE", 'K = "Zx91kQp0s8Lm"\nK = read(path)\ndb_pwd = K',
+    'db_pwd = "|Zx91" + "kQp0s8Lm|"', 'K = "|Zx91k" +\n  "Qp0" + "s8Lm|"\ndb_pwd = K', 'db_pwd = "Zx91" + word', 'db_pwd = "" + ""',
+    "app:\n  db_pwd: >-\n    |Zx91kQp0\n    s8Lm|\n  port: 80", "app:\n  db_pwd: >\n  region: Zx91kQp0s8Lm",
+    "<db_pwd>|Zx91kQp0s8Lm|</db_pwd>", '<entry name="db.pwd" final="1"> |Zx91kQp0s8Lm| </entry>', "<region>Zx91kQp0s8Lm</region>", "<db_pwd>Zx91kQp0s8Lm",
     'db_pwd = "$DB_PWD"', 'db_pwd = "${user}:${word}"', 'f(x: str = "Zx91kQp0s8Lm", db_pwd: str)',
 ])
 def test_secrets_in_declarations_and_phrases(text):
@@ -163,6 +166,17 @@ def test_tree_concatenation_equals_the_library():
     assert codec.decode(ids).to_pylist() == [whole.decode(i, skip_special_tokens=False) for i in want]
 
 
+def test_odd_words_equal_the_library():
+    from tokenizers import Tokenizer
+
+    definition = queries.tokenizer_definition("word_bpe_49k.json")
+    whole, codec = Tokenizer.from_str(definition), bpe_codec.Codec(definition, space_splits=True)
+    rng = random.Random(5)
+    parts = [*"aEsSt'.,|<>$ \t7éÀßªşİ\u0301\u0338_-", "<|endoftext|>", "'ll", "|>", "endoftext", "日"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(3000)]
+    assert codec.encode(texts).to_pylist() == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_rare_words_are_forgotten(monkeypatch):
     monkeypatch.setattr(bpe_codec, "KNOWN_WORDS", 20)
     definition = queries.tokenizer_definition("word_bpe_49k.json")
