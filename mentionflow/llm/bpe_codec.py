@@ -9,7 +9,9 @@ adjacent pairs.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from array import array
 from collections.abc import Iterable
 from itertools import chain, compress
@@ -22,6 +24,9 @@ from pyspark.sql import functions as F
 
 LEAF_CHARS = 8192
 WINDOW_CHARS = 48
+LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# between a letter and ASCII punctuation
+WORD_END = re.compile(r"(?<=[A-Za-zÀ-ÖØ-öø-ÿ])(?=[!-/:-@\[-`{-~])")
 # tokens on which a window and a side must agree
 AGREEING = 2
 # distinct words remembered by one worker, about 130 bytes each, and the places in which their uses are counted
@@ -41,8 +46,9 @@ def _common(a: array, b: array) -> int:
 class Codec:
     """Encoder and decoder of one tokenizer definition (the JSON text of a ``tokenizers`` file).
 
-    Token ids are kept as bytes, four for each id.  ``space_splits`` says that the tokenizer drops white space, so that
-    no token spans a blank or line break; frequent words are then encoded once and remembered.
+    Token ids are kept as bytes, four for each id.  ``space_splits`` says that the tokenizer drops white space and cuts
+    words where letters meet punctuation after them, so that no token spans either; frequent words are then encoded
+    once and remembered.
     """
 
     def __init__(self, definition: str, space_splits: bool, leaf_chars: int = LEAF_CHARS):
@@ -58,22 +64,51 @@ class Codec:
         self.leaf_chars = leaf_chars
         self.known: dict[str, bytes] = {}
         self.uses = np.zeros(COUNTERS, np.uint8)
+        if space_splits:
+            self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+            # what the model reads for each letter, and the model without the steps that prepare a text for it
+            self.symbols = str.maketrans({c: self._prepared(c) for c in map(chr, range(256)) if LETTERS.fullmatch(c)})
+            self.model = Tokenizer.from_str(json.dumps(json.loads(definition) | {"normalizer": None, "pre_tokenizer": None}))
         self.names = None
         if self.tokenizer.decoder is None:
             names = {i: t for t, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
             self.names = pa.array([names.get(i) for i in range(max(names, default=-1) + 1)], pa.string())
 
-    def _library(self, texts: list[str]) -> list[bytes]:
-        return [array("i", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _prepared(self, text: str) -> str:
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        if self.tokenizer.pre_tokenizer:
+            text = "".join(piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
+        return text
+
+    def _library(self, texts: list[str], tokenizer=None) -> list[bytes]:
+        found = (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)
+        return [array("i", e.ids).tobytes() for e in found]
+
+    def _words(self, words: list[str]) -> list[bytes]:
+        """Encode words without blanks.  Those of letters alone go straight to the model, which takes half the time."""
+        plain = [LETTERS.fullmatch(w) is not None for w in words]
+        if not any(plain):
+            return self._library(words)
+        letters = "\n".join(compress(words, plain)).translate(self.symbols).split("\n")
+        found = iter(self._library(letters, self.model))
+        others = iter(self._library([w for w, p in zip(words, plain) if not p]))
+        return [next(found if p else others) for p in plain]
+
+    def _pieces(self, text: str) -> list[str]:
+        """Cut a text at blanks and after words, unless it holds a special token, whose name would be cut too."""
+        if not any(t in text for t in self.special):
+            text = WORD_END.sub(" ", text)
+        return text.replace("\n", " ").split(" ")
 
     def _plain(self, texts: list[str]) -> list[bytes]:
         """Encode short texts as they are."""
         if not self.space_splits:
             return self._library(texts)
-        pieces = [t.replace("\n", " ").split(" ") for t in texts]
+        pieces = [self._pieces(t) for t in texts]
         words = list(set(chain.from_iterable(pieces)))
         new = [w for w in words if w not in self.known]
-        self.known.update(zip(new, self._library(new)))
+        self.known.update(zip(new, self._words(new)))
         ids = [b"".join(map(self.known.__getitem__, p)) for p in pieces]
         self._forget_rare(words)
         return ids
