@@ -6,13 +6,19 @@ one folder, and of its files only the parts that can hold the word.  A frequent
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 INDEX_SCHEMA = "word string, doc_id bigint, positions array<int>, slot int"
 SLOTS = 64
+# notes whose words are grouped at a time
+NOTES_AT_ONCE = 1000
 
 
 def words(text: Column) -> Column:
@@ -20,11 +26,34 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0))
 
 
+def _grouped(notes: pa.RecordBatch) -> pa.RecordBatch:
+    """(doc_id, words) -> word, doc_id, positions: the places of each distinct word of each note, ascending."""
+    sizes = pc.fill_null(pc.list_value_length(notes.column("words")), 0).to_numpy(zero_copy_only=False)
+    note = np.repeat(np.arange(len(sizes)), sizes)
+    at = np.arange(len(note)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    coded = notes.column("words").flatten().dictionary_encode()
+    key = note * len(coded.dictionary) + coded.indices.to_numpy(zero_copy_only=False)
+    order = np.argsort(key, kind="stable")
+    starts = np.flatnonzero(np.diff(key[order], prepend=-1))
+    first = order[starts]
+    positions = pa.ListArray.from_arrays(pa.array(np.append(starts, len(order)), pa.int32()), pa.array(at[order], pa.int32()))
+    return pa.RecordBatch.from_arrays(
+        [coded.dictionary.take(coded.indices.take(pa.array(first))), notes.column("doc_id").take(pa.array(note[first])), positions],
+        ["word", "doc_id", "positions"])
+
+
 def word_positions(current: DataFrame) -> DataFrame:
-    """(word, doc_id, positions) of current, lower-cased notes (doc_id, text); words are numbered from 0 in each note."""
-    found = current.select("doc_id", F.posexplode(words(F.col("text"))).alias("at", "word"))
-    # notes are partitioned by doc_id already, so this needs no exchange
-    return found.groupBy("doc_id", "word").agg(F.sort_array(F.collect_list("at")).alias("positions")).select("word", "doc_id", "positions")
+    """(word, doc_id, positions) of current, lower-cased notes (doc_id, text); words are numbered from 0 in each note.
+
+    A note is one row, so its words are grouped where it is read: no word is sorted or shuffled for it.
+    """
+
+    def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            for start in range(0, part.num_rows, NOTES_AT_ONCE):
+                yield _grouped(part.slice(start, NOTES_AT_ONCE))
+
+    return current.select("doc_id", words(F.col("text")).alias("words")).mapInArrow(run, "word string, doc_id bigint, positions array<int>")
 
 
 def _slot(word: Column, slots: int) -> Column:

@@ -53,6 +53,17 @@ def test_looking_up_words_and_phrases(spark, tmp_path):
     assert phrase("über éa") == {} and len(phrase("the")) == 294
 
 
+def test_words_are_grouped_where_their_note_is_read(spark, monkeypatch):
+    monkeypatch.setattr(word_index, "NOTES_AT_ONCE", 2)
+    # made up: repeats within and between notes, and notes without words
+    notes = [(1, "a vape, a pen"), (2, None), (3, "pen a"), (4, "..."), (5, "a")]
+    found = word_index.word_positions(spark.createDataFrame(notes, "doc_id long, text string").coalesce(1))
+    assert sorted(map(tuple, found.collect())) == [
+        ("a", 1, [0, 2]), ("a", 3, [1]), ("a", 5, [0]), ("pen", 1, [3]), ("pen", 3, [0]), ("vape", 1, [1])]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not regex.search("Aggregate|Sort|Exchange", plan)
+
+
 def distance_is_one(a, b):
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b)) == 1
