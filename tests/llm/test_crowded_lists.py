@@ -42,6 +42,22 @@ def test_groups_in_crowded_lists(spark, monkeypatch, block):
     assert {r.id: r.component_id for r in shingle_join.group_similar_texts(df, "id", "text").collect()} == want
 
 
+def test_shingles_are_counted_in_parts(spark, monkeypatch):
+    rows, save = {}, shingle_join.Workspace.save
+
+    def counted(self, df, name):
+        saved = save(self, df, name)
+        if name.startswith("shared") and "counts" not in name:
+            rows[name] = saved.count()
+        return saved
+
+    monkeypatch.setattr(shingle_join.Workspace, "save", counted)
+    texts = resembling(20, 200, 2, 12)
+    df = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    assert {r.id: r.component_id for r in shingle_join.group_similar_texts(df, "id", "text").collect()} == groups(texts)
+    assert max(rows.values()) < 0.8 * sum(rows.values())
+
+
 def test_low_similarities_are_rejected(spark):
     df = spark.createDataFrame([(1, "a b c d e f")], "id long, text string")
     with pytest.raises(ValueError):
