@@ -58,6 +58,14 @@ def test_shingles_are_counted_in_parts(spark, monkeypatch):
     assert max(rows.values()) < 0.8 * sum(rows.values())
 
 
+def test_sets_are_made_of_a_few_texts_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "TEXTS_AT_ONCE", 3)
+    texts = resembling(20, 50, 1, 4)
+    df = spark.createDataFrame(list(enumerate(texts)), "key long, text string").coalesce(1)
+    got = {r.key: r.n for r in shingle_join._sets(df, 75).collect()}
+    assert got == {i: len(shingle_join.shingle_set(t)) for i, t in enumerate(texts)}
+
+
 def test_low_similarities_are_rejected(spark):
     df = spark.createDataFrame([(1, "a b c d e f")], "id long, text string")
     with pytest.raises(ValueError):
