@@ -109,8 +109,9 @@ def top_class_score(scored: DataFrame) -> DataFrame:
     pos = argmax(F.col("scores"))
     return scored.select(
         "instance_id", "model_name",
-        F.element_at("labels", pos).alias("prediction"),
-        F.element_at("scores", pos).alias("score"),
+        # get() gives null past the end: Spark may work out the label of a row before it drops the row as invalid
+        F.get("labels", pos - 1).alias("prediction"),
+        F.get("scores", pos - 1).alias("score"),
     )
 
 
@@ -121,8 +122,8 @@ def all_class_scores(scored: DataFrame, classes: list[str] = USAGE_CLASSES) -> D
     pos = argmax(F.col("scores"))
     return rows.select(
         "instance_id", "model_name",
-        F.element_at("labels", pos).alias("prediction"),
-        *[F.element_at("scores", i + 1).alias(prob_column(c)) for i, c in enumerate(classes)],
+        F.get("labels", pos - 1).alias("prediction"),
+        *[F.get("scores", F.lit(i)).alias(prob_column(c)) for i, c in enumerate(classes)],
     )
 
 

@@ -84,3 +84,10 @@ def test_prediction_class_counts_include_zero_labels(spark):
     assert got[("usage", "active-user")] == (1, 0.5)
     assert got[("usage", "former-user")] == (0, 0.0)
     assert got[("binary", "ends-mention")] == (0, None)
+
+
+def test_prediction_class_counts_skip_rows_with_too_many_logits(spark):
+    # the greatest value stands where the model has no label
+    lg = logits(spark, [("a", "usage", [5.0, 0.0, 0.0, 0.0, 0.0]), ("b", "usage", [0.0, 0.0, 0.0, 0.0, 0.0, 9.0])])
+    got = {r.label: (r.n_rows, r.share) for r in prediction_class_counts(lg, labels(spark)).collect() if r.model_name == "usage"}
+    assert got == {c: (1, 1.0) if c == "active-user" else (0, 0.0) for c in USAGE_CLASSES}
