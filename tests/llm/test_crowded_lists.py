@@ -58,6 +58,23 @@ def test_shingles_are_counted_in_parts(spark, monkeypatch):
     assert max(rows.values()) < 0.8 * sum(rows.values())
 
 
+def test_whole_sets_are_made_in_parts(spark, monkeypatch):
+    rows, save = {}, shingle_join.Workspace.save
+
+    def counted(self, df, name):
+        saved = save(self, df, name)
+        if name.startswith("whole-sets"):
+            rows[name] = saved.count()
+        return saved
+
+    monkeypatch.setattr(shingle_join.Workspace, "save", counted)
+    texts = resembling(20, 50, 1, 2)
+    df = spark.createDataFrame([*enumerate(texts[1:]), (None, texts[0])], "id long, text string")
+    *_, sets = shingle_join._candidates(df, "id", "text", 75, shingle_join.Workspace(spark, "parts"))
+    assert sorted(bytes(r.set) for r in sets.collect()) == sorted(shingle_join.shingle_set(t).tobytes() for t in texts)
+    assert sum(rows.values()) == 20 and max(rows.values()) < 16
+
+
 def test_sets_are_made_of_a_few_texts_at_a_time(spark, monkeypatch):
     monkeypatch.setattr(shingle_join, "TEXTS_AT_ONCE", 3)
     texts = resembling(20, 50, 1, 4)
