@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from mentionflow.functions.scores import argmax, softmax
 from mentionflow.operators.evaluation import class_metrics
 from mentionflow.operators.features import FEATURE_SETS, assemble_features, encoder_features, word2vec_features
+from mentionflow.operators.networks import NetworkClassifier
 from mentionflow.operators.scoring import USAGE_CLASSES
 from mentionflow.operators.training import (
     cached_for_training, label_index, materialized, one_vs_rest, split, tfidf_pipeline, with_tokens,
@@ -80,8 +80,7 @@ def train_compared_models(gold: DataFrame, encoder, predictions_path: str, metri
         full, taken, widths = _with_blocks(gold, features)
         for name in FEATURE_SETS:
             data = full.select("instance_id", "label", array_to_vector(taken[name]).alias("features"))
-            network = MultilayerPerceptronClassifier(labelCol="y", predictionCol="pred", layers=[widths[name], hidden, len(classes)],
-                                                     maxIter=max_iter, seed=11)
+            network = NetworkClassifier([widths[name], hidden, len(classes)], max_iter)
             fits[f"{base}_svm", name] = svm(), "rawPrediction", data
             fits[f"{base}_dnn", name] = network, "probability", data
     with ThreadPoolExecutor(parallelism) as pool:

@@ -9,7 +9,7 @@ after fitting.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LinearSVC, LogisticRegression, MultilayerPerceptronClassifier, OneVsRest
+from pyspark.ml.classification import LinearSVC, LogisticRegression, OneVsRest
 from pyspark.ml.feature import IDF, CountVectorizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from mentionflow.functions.text import instance_doc_number
 from mentionflow.operators.features import assemble_features, tokens
+from mentionflow.operators.networks import NetworkClassifier
 from mentionflow.operators.scoring import USAGE_CLASSES
 
 
@@ -92,9 +93,7 @@ def mlp_classifier(gold: DataFrame, feature_set: str = "embedding_term_template"
     feats = assemble_features(materialized(gold), feature_set)
     width = len(feats.select("features").first()[0]) if feats.take(1) else 0
     feats = feats.withColumn("features", array_to_vector("features"))
-    mlp = MultilayerPerceptronClassifier(featuresCol="features", labelCol="y", predictionCol="pred",
-                                         layers=[width, hidden, len(classes)], maxIter=max_iter, seed=seed)
-    return _fit_predict(mlp, feats, classes)
+    return _fit_predict(NetworkClassifier([width, hidden, len(classes)], max_iter, seed), feats, classes)
 
 
 def tfidf_pipeline(estimator, text_col: str = "context") -> Pipeline:
